@@ -111,3 +111,17 @@ class StagedRun:
 
     def _state(self, stage: str) -> dict[str, Any]:
         return files.read_json(self.spark, self._state_file(stage)) or {}
+
+
+def run_staged(
+    spark: SparkSession,
+    lines: str,
+    new_customers: str,
+    playbook: str,
+    output: str,
+    settings: RunSettings = DEFAULTS,
+    stage: str | None = None,
+) -> DataFrame:
+    """Run all stages that are not yet finished in `output`, or only the one named."""
+    run = StagedRun(spark, lines, new_customers, playbook, output, settings)
+    return run.run_stage(stage) if stage else run.run_all()

@@ -6,3 +6,20 @@ Each takes `(spark, data_dir)` and returns a DataFrame. Queries that run a job w
 Where SQL can state a result, a `*_SQL` constant after the query does so in DuckDB's dialect. It is a second,
 independent definition that the tests compare the query with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patronage.queries import customers, lines, runs, scoring, selection, streams, tiering, training
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    return {
+        name: function
+        for module in (lines, customers, selection, training, scoring, tiering, runs, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,9 +1,15 @@
 """The tables of a data folder, and the steps that many queries start from, each also as SQL."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.models.value_model import MANIFEST
 from patronage.operators import cleaning, features, tiers
 from patronage.operators.target import usable_customers
+from patronage.plans.modelling import train_model
+from patronage.session import session_folder
+from patronage.sources import files
 from patronage.sources.schemas import CUSTOMER_METRICS, CUSTOMER_SCORES, INVOICE_LINES, TableSpec
 from patronage.sources.tables import read_table, table_path
 from patronage.vocabulary import METRICS
@@ -109,3 +115,17 @@ tier_names AS (SELECT unnest(['High Value', 'Medium Value', 'Low Value']) AS clv
 scores AS (SELECT customer_id, if(isfinite(predicted_clv), predicted_clv, NULL) AS score FROM customer_scores),
 thresholds AS (SELECT {THRESHOLDS_TEMPLATE.format(score="score")} FROM scores),
 tiered AS (SELECT scores.*, {TIER_TEMPLATE.format(score="score")} AS clv_segment FROM scores, thresholds)"""
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> str:
+    """Where `train_save_predict_job` has saved the data folder's model. If it has not yet, the model is trained now."""
+    model = model_location(spark, data_dir)
+    if not files.exists(spark, files.join(model, MANIFEST)):
+        train_model(spark, location(data_dir, CUSTOMER_METRICS), model)
+    return model
+
+
+def model_location(spark: SparkSession, data_dir: str) -> str:
+    """One place per Spark application and state of the training table, so a model is never stale."""
+    signature = files.signature(spark, location(data_dir, CUSTOMER_METRICS))
+    return session_folder(spark, f"model-{hashlib.sha256(signature.encode()).hexdigest()[:32]}")

@@ -1,12 +1,9 @@
 """Queries that score customers with the saved value model, and that examine scores."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.models.evaluation import errors
-from patronage.models.value_model import MANIFEST
 from patronage.operators import charts, moments, profiling, scores
 from patronage.plans import modelling
 from patronage.plans.incremental import update_scores
@@ -14,12 +11,13 @@ from patronage.queries.inputs import (
     TIERED_SCORES_CTE,
     USABLE_CUSTOMERS_CTE,
     location,
+    model_location,
+    saved_model,
     table,
     tiered_scores,
     usable_store_customers,
 )
-from patronage.session import fresh_folder, session_folder
-from patronage.sources import files
+from patronage.session import fresh_folder
 from patronage.sources.schemas import (
     ANONYMOUS_INPUT,
     CUSTOMER_METRICS,
@@ -30,24 +28,10 @@ from patronage.sources.schemas import (
 from patronage.vocabulary import FEATURES, MODEL_INPUTS
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> str:
-    """Where `train_save_predict_job` has saved the data folder's model. If it has not yet, the model is trained now."""
-    model = _model_location(spark, data_dir)
-    if not files.exists(spark, files.join(model, MANIFEST)):
-        modelling.train_model(spark, location(data_dir, CUSTOMER_METRICS), model)
-    return model
-
-
-def _model_location(spark: SparkSession, data_dir: str) -> str:
-    """One place per Spark application and state of the training table, so a model is never stale."""
-    signature = files.signature(spark, location(data_dir, CUSTOMER_METRICS))
-    return session_folder(spark, f"model-{hashlib.sha256(signature.encode()).hexdigest()[:32]}")
-
-
 def train_save_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the value model, save it, reload and validate it, and store its predictions for the new customers."""
     customers, arrivals = location(data_dir, CUSTOMER_METRICS), location(data_dir, SCORING_INPUT)
-    model, output = _model_location(spark, data_dir), fresh_folder(spark, "training")
+    model, output = model_location(spark, data_dir), fresh_folder(spark, "training")
     return modelling.train_and_predict(spark, customers, arrivals, model, output).table
 
 
