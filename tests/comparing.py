@@ -5,6 +5,8 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,6 +28,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
+def assert_tiered_by_thresholds(tiered: pd.DataFrame, high: float, low: float) -> None:
+    score = tiered.predicted_clv
+    expected = np.select([score >= high, score >= low], ["High Value", "Medium Value"], "Low Value")
+    assert (tiered.clv_segment == expected).all()
+
+
+def assert_tiered_by_quantiles(tiered: pd.DataFrame, high: float = 0.8, low: float = 0.3) -> None:
+    assert_tiered_by_thresholds(tiered, *tiered.predicted_clv.quantile([high, low]))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [
         [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column.to_pylist()]

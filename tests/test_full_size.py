@@ -1,0 +1,119 @@
+"""Held-out accuracy of the queries that train ensembles of 100 or 200 trees. Run with `pytest -m full_size`."""
+
+from functools import cache
+from math import sqrt
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from patronage import queries
+from tests.comparing import assert_tiered_by_quantiles, assert_tiered_by_thresholds
+
+pytestmark = pytest.mark.full_size
+
+
+@pytest.fixture(scope="module")
+def result(spark, medium_dir):
+    return cache(lambda name: queries.catalogue()[name](spark, medium_dir).toPandas())
+
+
+@pytest.fixture(scope="module")
+def table(medium_dir):
+    return lambda name: pd.read_parquet(f"{medium_dir}/{name}.parquet")
+
+
+def rank_correlation(predicted, actual):
+    known = np.isfinite(actual)
+    return predicted[known].rank().corr(actual[known].rank())
+
+
+def formula(rows):
+    return rows.avg_order_value * rows.number_of_orders * rows.tenure / rows.recency.replace(0, 1)
+
+
+def assert_scores_follow_the_formula(scored, customers, at_least):
+    assert sorted(scored.customer_id.fillna(-1)) == sorted(customers.customer_id.fillna(-1))
+    assert np.isfinite(scored.predicted_clv).all()
+    paired = scored.drop_duplicates("customer_id", keep=False).merge(customers)
+    assert rank_correlation(paired.predicted_clv, formula(paired)) >= at_least
+
+
+@pytest.mark.parametrize("model", ["forest", "boosted"])
+def test_tree_models_beat_the_mean_on_held_out_customers(result, model):
+    rows = result(f"{model}_holdout_predictions")
+    tested, trained = rows[rows.is_test], rows[~rows.is_test]
+    assert rank_correlation(tested.predicted_clv, tested.clv) >= 0.6
+    assert (tested.predicted_clv - tested.clv).abs().mean() < (trained.clv.mean() - tested.clv).abs().mean()
+    assert model == "boosted" or rows.predicted_clv.between(trained.clv.min(), trained.clv.max()).all()
+
+
+def test_comparison_agrees_with_the_separate_fits(result):
+    compared, folds = result("model_comparison_job").set_index("model"), result("cross_validated_r2").groupby("model")
+    for model, row in compared.iterrows():
+        tested = result(f"{model}_holdout_predictions").query("is_test")
+        assert row.mae == pytest.approx((tested.predicted_clv - tested.clv).abs().mean(), rel=1e-9)
+        assert row.cv_r2_mean == pytest.approx(folds.r2.mean()[model], rel=1e-9)
+    clv = result("holdout_split").clv
+    assert (folds.mae.mean()[["forest", "boosted"]] < (clv - clv.mean()).abs().mean()).all()
+
+
+def test_recency_matters_to_both_tree_models(result):
+    importances = result("tree_feature_importance")
+    assert len(importances) == 10
+    assert (importances.query("feature == 'recency'").importance >= 0.05).all()
+
+
+def test_selection_job_drops_what_the_elimination_shows(result):
+    dropped = result("recursive_feature_elimination").query("dropped").sort_values("round_no").feature.tolist()
+    assert "recency" not in dropped
+    assert result("feature_selection_job").set_index("feature").rfe_rank[dropped].tolist() == [3, 2]
+
+
+def test_tuning_marks_the_highest_cross_validated_score(result, table):
+    trials = result("tune_boosted_model")
+    assert sorted(trials.config_id) == sorted(table("run_configs").config_id)
+    assert trials[trials.is_best].cv_r2_mean.tolist() == [trials.cv_r2_mean.max()]
+    assert (trials.problem.isna() == trials.cv_r2_mean.notna()).all()
+
+
+def test_intervals_are_calibrated_and_narrow(result):
+    rows = result("prediction_intervals")
+    tested = rows[rows.is_test]
+    coverage = tested.clv.between(tested.lower_clv, tested.upper_clv).mean()
+    assert coverage == pytest.approx(0.9, abs=0.02 + 2 / sqrt(len(tested)))
+    assert (rows.upper_clv - rows.lower_clv).median() < rows.clv.quantile(0.95) - rows.clv.quantile(0.05)
+
+
+def test_forecast_has_skill_on_held_out_customers(result):
+    tested = result("forecast_future_spend").query("is_test")
+    assert rank_correlation(tested.predicted_spend, tested.future_spend) >= 0.1
+
+
+def test_saved_model_serves_batch_stream_and_anonymous_scoring(result, table):
+    trained, streamed = result("train_save_predict_job"), result("stream_score_customers")
+    assert_scores_follow_the_formula(trained, table("new_customers"), 0.6)
+    assert_scores_follow_the_formula(result("batch_scoring_job"), table("customer_metrics"), 0.6)
+    assert sorted(streamed.predicted_clv) == sorted(trained.predicted_clv)
+    assert_tiered_by_thresholds(streamed, *result("tier_thresholds").iloc[0, 1:])
+    assert result("validate_saved_model").set_index("subset").r2["train"] > 0.5
+
+    rows = result("score_without_ids").merge(table("anonymous_customers"))
+    value = rows.avg_order_value * rows.number_of_orders**2 / rows.frequency / rows.recency.clip(lower=1)
+    assert rank_correlation(rows.predicted_clv, value) >= 0.6
+
+
+def test_end_to_end_run(result, table):
+    tiered, (summary,) = result("end_to_end_value_job"), result("end_to_end_run_summary").itertuples()
+    assert_scores_follow_the_formula(tiered, table("new_customers"), 0.25)
+    assert_tiered_by_quantiles(tiered)
+    assert summary.n_high + summary.n_medium + summary.n_low == summary.n_predicted == len(tiered)
+    assert summary.n_high >= 0.2 * len(tiered) - 1
+    assert summary.n_low <= 0.3 * len(tiered) + 1
+
+
+def test_staged_run(result, table):
+    segmented = result("staged_run_with_restart")
+    assert_scores_follow_the_formula(segmented, table("new_customers"), 0.5)
+    assert_tiered_by_quantiles(segmented)
+    assert segmented.kmeans_segment.nunique() == 3
