@@ -11,10 +11,10 @@ from patronage.functions.numeric import finite_or_null
 # The ways in which CSV exports spell a missing value.
 MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None", "<NA>")
 
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_NOT_IN_A_DECIMAL = "[^-+. eE0123456789]"
 _WHOLE_NUMBER = r"\A *+([+-]?+\d++)(?:\.0*+)?+ *+\z"
-_YEAR_FIRST = r"\A *+(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *+\z"
-_MONTH_FIRST = r"\A *+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d) *+\z"
+_YEAR_FIRST = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
 
 
 def null_if_missing(text: Column) -> Column:
@@ -23,7 +23,7 @@ def null_if_missing(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite double from a decimal number with optional sign, exponent and surrounding spaces."""
-    return finite_or_null(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    return finite_or_null(F.when(~text.rlike(_NOT_IN_A_DECIMAL), text).try_cast("double"))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -33,7 +33,8 @@ def parse_whole_number(text: Column) -> Column:
 
 def parse_utc_time(text: Column) -> Column:
     """A timestamp from `yyyy-MM-dd HH:mm:ss` or `M/d/yyyy H:mm`, read as UTC in any session time zone."""
-    year_first = F.when(text.rlike(_YEAR_FIRST), F.trim(text)).when(
+    text = F.trim(text)
+    year_first = F.when(text.rlike(_YEAR_FIRST) & ~text.startswith("0000"), text).when(
         text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00")
     )
     return F.concat(year_first, F.lit("Z")).try_cast("timestamp")

@@ -19,4 +19,5 @@ def forecast_spend(kept: DataFrame, settings: RunSettings = DEFAULTS, horizon_da
     customers = splits.with_split(split_at_cutoff(kept, horizon_days), settings)
     learnable = splits.training_rows(customers).where(all_finite([*MODEL_INPUTS, "future_spend"]))
     model = ValueModel.fit(learnable, MODEL_INPUTS, BoostedTrees.of(settings), label="future_spend")
-    return model.predict(customers, "predicted_spend").select("customer_id", "is_test", "future_spend", "predicted_spend")
+    predicted = model.predict(customers, "predicted_spend")
+    return predicted.select("customer_id", "is_test", "future_spend", "predicted_spend")

@@ -23,7 +23,7 @@ MAX_GRID_CELLS = 50_000
 _CELLS_PER_UNIT_VOLUME = 256
 _MAX_STEPS = 300
 # Iteration ends when a step gains less than this share of the summed squared distance.
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-4
 # A grid is laid again, finer, when the clusters turn out this much tighter than it assumed.
 _REGRID_RATIO = 8
 

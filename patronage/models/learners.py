@@ -25,7 +25,7 @@ PREDICTION = "predicted_clv"
 
 _VECTOR = "_inputs"
 _NOTHING_TO_LEARN = "There are no usable customers to learn from"
-_MAX_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_LARGE_TASK = 2_000_000
 _ROW_VISITS_WORTH_A_TASK = 50_000
 
 
@@ -156,13 +156,14 @@ def _training_set(rows: DataFrame, inputs: Sequence[str], label: str, trees_per_
 
     Spark's trees draw their random numbers per partition and position, so this is what makes a model repeatable
     across clusters and input layouts. Every partition sends its histograms at every tree level; their number
-    therefore grows with the square root of the work, until the size of a task sets the limit.
+    therefore grows with the square root of the work, until the size of a task sets the limit. It is a power of
+    two, which fills the cores evenly.
     """
     n_rows = rows.count()
     if n_rows == 0:
         raise EmptyInputError(_NOTHING_TO_LEARN)
     balanced = math.sqrt(n_rows * trees_per_pass / _ROW_VISITS_WORTH_A_TASK)
-    n_partitions = math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK))
+    n_partitions = 2 ** round(math.log2(max(1, balanced, n_rows / _ROWS_PER_LARGE_TASK)))
     columns = ["customer_id", label, *inputs]
     laid_out = rows.select(columns).repartition(n_partitions, "customer_id").sortWithinPartitions(columns)
     return checkpoint(_assemble(laid_out, inputs).select(label, _VECTOR))

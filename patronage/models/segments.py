@@ -75,7 +75,8 @@ def with_behaviour_segments(customers: DataFrame, k: int = len(TIERS), seed: int
     """Add `kmeans_segment` to usable customers: clusters of standardized `BEHAVIOUR`, ranked by their mean `clv`."""
     coordinates = [f"{name}_z" for name in BEHAVIOUR]
     points = standardize(customers, BEHAVIOUR, suffix="_z")
-    clustered = points.withColumn("cluster", nearest_centre(coordinates, fit_centres(points, coordinates, k, seed=seed)))
+    centres = fit_centres(points, coordinates, k, seed=seed)
+    clustered = points.withColumn("cluster", nearest_centre(coordinates, centres))
     values = clustered.groupBy("cluster").agg(F.avg("clv").alias("mean_clv")).collect()
     best_first = [row.cluster for row in sorted(values, key=lambda row: (-row.mean_clv, row.cluster))]
     rank = F.array_position(F.lit(best_first).cast("array<int>"), F.col("cluster")).cast("int")

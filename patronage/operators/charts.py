@@ -47,20 +47,19 @@ def histogram(tiered: DataFrame, shared_range: bool, n_bins: int = 30) -> DataFr
     if shared_range and ranges:
         lows, highs = zip(*ranges.values(), strict=True)
         ranges = dict.fromkeys(ranges, (min(lows), max(highs)))
-    widths = {tier: (high - low) / n_bins for tier, (low, high) in ranges.items()}
 
     placed = valid.withColumns(
         {
             "low": lookup("clv_segment", {tier: low for tier, (low, _) in ranges.items()}),
-            "width": lookup("clv_segment", widths),
+            "span": lookup("clv_segment", {tier: high - low for tier, (low, high) in ranges.items()}),
         }
     )
-    index = _bin_index(score, F.col("low"), F.col("width"), n_bins)
+    index = _bin_index(score, F.col("low"), F.col("span"), n_bins)
     counts = {(tier, at): n for tier, at, n in placed.groupBy("clv_segment", index).count().collect()}
 
     rows = []
     for tier, (low, high) in ranges.items():
-        edges = [low + at * widths[tier] for at in range(n_bins)] + [high]
+        edges = [low + (high - low) * at / n_bins for at in range(n_bins)] + [high]
         rows += [(tier, at + 1, edges[at], edges[at + 1], counts.get((tier, at), 0)) for at in range(n_bins)]
     ddl = "clv_segment string, bin_no int, bin_low double, bin_high double, n_customers bigint"
     return small_table(tiered.sparkSession, rows, ddl)
@@ -85,32 +84,28 @@ def sample_per_tier(tiered: DataFrame, size: int = 200, seed: int = DEFAULT_SEED
     """A simple random sample of `size` rows from each tier, with the tier's `n_population`.
 
     Every row draws an exponential waiting time and the shortest win; each task passes on only its own `size`
-    best. Copies of a row must draw independently, yet there may be billions of them. So a distinct row draws
-    just its `size` shortest times, in order: with c copies left, the gap to the next is exponential with rate c.
+    best. Copies of a row must draw independently, yet there may be billions of them. So their times are drawn in
+    order: with c copies left, the gap to the next is exponential with rate c. Only a row whose first copy is
+    among the winners can have further copies there.
     """
     columns = tiered.columns
     distinct = checkpoint(tiered.groupBy(*columns).agg(F.count("*").alias("copies")))
     populations = distinct.groupBy("clv_segment").agg(F.sum("copies").alias("n_population"))
 
-    gaps = F.transform(
-        F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1),
-        lambda drawn: -F.log(uniform_draw("sample", seed, drawn, *columns)) / (F.col("copies") - drawn),
-    )
-    waiting_time = F.aggregate(F.slice("gaps", 1, F.col("copy_no")), F.lit(0.0), lambda total, gap: total + gap)
-    shortest_first = Window.partitionBy("clv_segment").orderBy("waiting_time", *columns)
-    return (
-        distinct.withColumn("gaps", gaps)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.size("gaps"))))
-        .select(*columns, waiting_time.alias("waiting_time"))
-        .withColumn("place", F.row_number().over(shortest_first))
-        .where(F.col("place") <= size)
-        .join(F.broadcast(populations), "clv_segment")
-        .select("clv_segment", "n_population", *[name for name in columns if name != "clv_segment"])
-    )
+    def shortest(rows: DataFrame, waiting_time: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("clv_segment").orderBy("waiting_time", *columns))
+        return rows.withColumn("waiting_time", waiting_time).withColumn("place", place).where(F.col("place") <= size)
+
+    gap = -F.log(uniform_draw("sample", seed, "copy_no", *columns)) / (F.col("copies") - F.col("copy_no"))
+    first_copies = shortest(distinct.withColumn("copy_no", F.lit(0).cast("bigint")), gap)
+    copies = first_copies.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+    drawn = shortest(copies, F.sum(gap).over(Window.partitionBy(*columns).orderBy("copy_no")))
+    others = [name for name in columns if name != "clv_segment"]
+    return drawn.join(F.broadcast(populations), "clv_segment").select("clv_segment", "n_population", *others)
 
 
-def _bin_index(value: Column, low: Column, width: Column, n_bins: int) -> Column:
+def _bin_index(value: Column, low: Column, span: Column, n_bins: int) -> Column:
     """The zero-based bin. The division only finds the nearest edge; comparing with that edge decides."""
-    nearest_edge = F.rint(F.try_divide(value - low, width))
-    index = nearest_edge - (value < low + nearest_edge * width).cast("int")
+    nearest_edge = F.rint(F.try_divide(value - low, span) * n_bins)
+    index = nearest_edge - (value < low + span * nearest_edge / n_bins).cast("int")
     return F.least(F.coalesce(index.cast("int"), F.lit(0)), F.lit(n_bins - 1))

@@ -1,4 +1,4 @@
-"""Judge raw invoice lines: keep valid purchases and account for everything else."""
+"""Clean raw invoice lines: keep valid purchases and account for everything else."""
 
 from functools import reduce
 from operator import or_
@@ -28,7 +28,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return kept.withColumns(typed).select(*lines.columns, amount.alias("total_amount"))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its `reason` (one of `OUTCOMES`) and the `parsed_*` form of date, quantity and price."""
     require_columns(lines, LINE_HEADERS, "the invoice lines")
     rules = _identity_rules() | _value_rules()
@@ -38,12 +38,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that `clean_lines` drops, unchanged and with their `reason`."""
-    return judge_lines(lines).where(F.col("reason") != KEPT).select(*lines.columns, "reason")
+    return classify_lines(lines).where(F.col("reason") != KEPT).select(*lines.columns, "reason")
 
 
 def count_outcomes(lines: DataFrame) -> DataFrame:
     """`n_lines` for each `reason` that occurs."""
-    return judge_lines(lines).groupBy("reason").agg(F.count("*").alias("n_lines"))
+    return classify_lines(lines).groupBy("reason").agg(F.count("*").alias("n_lines"))
 
 
 def waterfall(outcomes: DataFrame) -> DataFrame:

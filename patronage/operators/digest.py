@@ -23,14 +23,14 @@ class LineDigest:
     @classmethod
     def of(cls, lines: DataFrame) -> "LineDigest":
         keys = ["customer_id", "invoice", "stock_code", "country"]
-        judged = cleaning.judge_lines(lines).select(
+        classified = cleaning.classify_lines(lines).select(
             "reason",
             *[F.when(F.col("reason") == cleaning.KEPT, F.col(key)).alias(key) for key in keys],
             F.col("parsed_invoice_date").alias("invoice_date"),
             (F.col("parsed_quantity") * F.col("parsed_price")).alias("total_amount"),
         )
-        grouped = judged.groupingSets([["reason", "customer_id", "invoice"], ["stock_code", "country"]], "reason", *keys)
-        return cls(checkpoint(grouped.agg(*features.line_totals())))
+        groups = [["reason", "customer_id", "invoice"], ["stock_code", "country"]]
+        return cls(checkpoint(classified.groupingSets(groups, "reason", *keys).agg(*features.line_totals())))
 
     def outcomes(self) -> DataFrame:
         """Line counts by `reason`, for `cleaning.waterfall`."""

@@ -16,6 +16,7 @@ from patronage.vocabulary import FEATURES, METRICS
 
 DAYS_PER_YEAR = 365.25
 
+TOTALS = ("total_purchase_amount", "total_transactions", "first_purchase", "last_purchase")
 TOTALS_DDL = (
     "total_purchase_amount double, total_transactions bigint, first_purchase timestamp, last_purchase timestamp"
 )

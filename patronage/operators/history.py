@@ -7,7 +7,7 @@ from patronage.functions.numeric import sum_or_zero
 from patronage.functions.utc import MICROS_PER_DAY, micros_between, utc_month
 from patronage.operators import features
 from patronage.operators.target import with_target
-from patronage.session import checkpoint
+from patronage.session import checkpoint, small_table
 from patronage.vocabulary import METRICS
 
 HORIZON_DAYS = 90
@@ -20,11 +20,10 @@ def split_at_cutoff(kept: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFr
     """
     purchases = checkpoint(features.invoice_totals(kept, "invoice_date"))
     is_past = micros_between("invoice_date", features.latest_purchase(purchases)) >= horizon_days * MICROS_PER_DAY
-    known = ["invoice", "total_purchase_amount", "total_transactions", "first_purchase", "last_purchase"]
     totals = (
         purchases.select(
             "customer_id",
-            *[F.when(is_past, F.col(name)).alias(name) for name in known],
+            *[F.when(is_past, F.col(name)).alias(name) for name in ("invoice", *features.TOTALS)],
             F.when(~is_past, F.col("total_purchase_amount")).alias("future_spend"),
             F.when(~is_past, F.col("total_transactions")).alias("future_lines"),
         )
@@ -47,27 +46,35 @@ def monthly_snapshots(kept: DataFrame) -> DataFrame:
     the quiet months after them, so the work follows the size of the result and not lines × months.
     """
     activity = checkpoint(_monthly_activity(kept))
-    # Years have four digits, which bounds the calendar at 120,000 rows.
-    calendar = F.broadcast(
-        activity.groupBy(F.col("month").alias("snapshot_month")).agg(F.max("last_purchase").alias("as_of"))
-    )
-    last_month = F.lit(activity.agg(F.max("month").cast("string")).first()[0]).cast("date")
-    so_far = Window.partitionBy("customer_id").orderBy("month")
-    running = activity.select(
+    calendar = _calendar(activity)
+    month_no, so_far = F.col("month_no"), Window.partitionBy("customer_id").orderBy("month_no")
+    running = activity.join(calendar, "month").select(
         "customer_id",
-        "month",
+        "month_no",
         "last_purchase",
         F.min("first_purchase").over(so_far).alias("first_purchase"),
         *[
             F.sum(name).over(so_far).alias(name)
             for name in ("total_purchase_amount", "total_transactions", "number_of_orders")
         ],
-        F.coalesce(F.add_months(F.lead("month").over(so_far), -1), last_month).alias("valid_through"),
+        F.coalesce(F.lead(month_no).over(so_far) - 1, "n_months").alias("valid_through"),
     )
-    valid_in = F.explode(F.sequence("month", "valid_through", F.expr("INTERVAL 1 MONTH")))
-    snapshots = running.withColumn("snapshot_month", valid_in).join(calendar, "snapshot_month")
-    customers = with_target(features.with_metrics(snapshots, as_of=F.col("as_of")))
-    return customers.select("snapshot_month", "customer_id", *METRICS, "clv")
+    repeated = running.withColumn("month_no", F.explode(F.sequence(month_no, "valid_through")))
+    customers = with_target(features.with_metrics(repeated.join(calendar, "month_no"), as_of=F.col("as_of")))
+    return customers.select(F.col("month").alias("snapshot_month"), "customer_id", *METRICS, "clv")
+
+
+def _calendar(activity: DataFrame) -> DataFrame:
+    """The months that have a line, numbered without gaps so that a stray date centuries away adds only one.
+
+    Years have four digits, which bounds this broadcast table at 120,000 rows.
+    """
+    ends = activity.groupBy("month").agg(F.max(F.unix_micros("last_purchase")).alias("end"))
+    in_order = sorted(row.end for row in ends.select("end").collect())
+    rows = [(month_no, len(in_order), end) for month_no, end in enumerate(in_order, start=1)]
+    numbered = small_table(activity.sparkSession, rows, "month_no int, n_months int, end bigint")
+    as_of = F.timestamp_micros("end")
+    return F.broadcast(numbered.withColumns({"as_of": as_of, "month": utc_month(as_of)}))
 
 
 def _monthly_activity(kept: DataFrame) -> DataFrame:
@@ -77,12 +84,11 @@ def _monthly_activity(kept: DataFrame) -> DataFrame:
         .groupingSets([["customer_id", "month"], ["customer_id", "invoice"]], "customer_id", "month", "invoice")
         .agg(*features.line_totals())
     )
-    of_a_month = ["total_purchase_amount", "total_transactions", "first_purchase", "last_purchase"]
     return (
         totals.select(
             "customer_id",
             "invoice",
-            *[F.when(F.col("month").isNotNull(), F.col(name)).alias(name) for name in of_a_month],
+            *[F.when(F.col("month").isNotNull(), F.col(name)).alias(name) for name in features.TOTALS],
             F.coalesce("month", utc_month("first_purchase")).alias("month"),
         )
         .groupBy("customer_id", "month")

@@ -25,16 +25,17 @@ def with_row_numbers(df: DataFrame, name: str, order_by: str | None = None) -> D
 
 
 def with_previous_value(events: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
-    """Add each event's predecessor's `value` under `name`, for events that are unique by key and time.
+    """Each event's key, time and value, with the value before it under `name`. Key and time must be unique.
 
     An event without a time is its key's starting value and is not returned. Events are linked within the hour,
     and only each hour's last value is linked across hours, so a key with a third of all events is still spread.
     """
-    hourly = events.withColumn("_hour", epoch_hour(time))
-    closing = hourly.groupBy(key, "_hour").agg(F.max(F.struct(time, value))[value].alias("_closing"))
-    opening = closing.select(
-        key, "_hour", F.lag("_closing").over(Window.partitionBy(key).orderBy("_hour")).alias("_opening")
+    hourly = events.select(key, time, value, epoch_hour(time).alias("_hour"))
+    closing = hourly.groupBy(key, "_hour").agg(F.max_by(value, F.coalesce(F.unix_micros(time), F.lit(0))).alias(value))
+    opening = closing.withColumn(value, F.lag(value).over(Window.partitionBy(key).orderBy("_hour")))
+    within_hour = Window.partitionBy(key, "_hour").orderBy(F.asc_nulls_first(time))
+    return (
+        hourly.unionByName(opening, allowMissingColumns=True)
+        .select(key, time, value, F.lag(value).over(within_hour).alias(name))
+        .where(F.col(time).isNotNull())
     )
-    within_hour = F.lag(value).over(Window.partitionBy(key, "_hour").orderBy(time))
-    linked = hourly.withColumn(name, within_hour).join(opening, [key, "_hour"])
-    return linked.select(*events.columns, F.coalesce(name, "_opening").alias(name))

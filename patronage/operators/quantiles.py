@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import as_column, is_finite
+from patronage.operators.joins import broadcast_if_small
 from patronage.session import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -28,7 +29,6 @@ QUARTILES = (0.25, 0.5, 0.75)
 CELLS_PER_LOG_UNIT = 32
 FANOUT = 4096
 MAX_CELLS_PER_PASS = 128
-MAX_BROADCAST_CELLS = 100_000
 
 
 class Quantiles(NamedTuple):
@@ -115,7 +115,7 @@ def quantiles_by_group(df: DataFrame, key: str, value: str, probabilities: Mappi
 
     is_open = F.col("low") < F.col("high")
     while n_open := holders.where(is_open).count():
-        open_cells = holders.where(is_open).hint("broadcast" if n_open <= MAX_BROADCAST_CELLS else "merge")
+        open_cells = broadcast_if_small(holders.where(is_open), n_open)
         parts = (
             values.join(open_cells, ["group", "magnitude"])
             .where(F.col("value").between(F.col("low"), F.col("high")))

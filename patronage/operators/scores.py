@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import double, finite_or_null, is_finite, percent
 from patronage.operators import tiers
+from patronage.operators.joins import lookup_join
 from patronage.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
 from patronage.operators.target import usable_customers
 from patronage.session import checkpoint
@@ -38,7 +39,7 @@ def attributable(scores: DataFrame) -> DataFrame:
 
 def paired_with_target(scores: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every finite score next to the `clv` of its customer, where that customer is usable."""
-    return attributable(scores).join(usable_customers(metrics).select("customer_id", "clv"), "customer_id")
+    return lookup_join(attributable(scores), usable_customers(metrics).select("customer_id", "clv"), "customer_id")
 
 
 def top_customers(scores: DataFrame, n: int = 100) -> DataFrame:

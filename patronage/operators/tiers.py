@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import double, finite_or_null
-from patronage.operators.quantiles import MAX_BROADCAST_CELLS, exact_quantiles, quantiles_by_group
+from patronage.operators.joins import broadcast_if_small
+from patronage.operators.quantiles import exact_quantiles, quantiles_by_group
 from patronage.session import checkpoint
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.vocabulary import HIGH_TIER, LOW_TIER, MEDIUM_TIER
@@ -59,8 +60,7 @@ def with_tiers_per_group(customers: DataFrame, key: str, score: str, settings: R
     """Add `clv_segment` from the exact thresholds of each row's own group. Null is a group like any other."""
     named = {"high_threshold": settings.high_percentile, "low_threshold": settings.low_percentile}
     thresholds = checkpoint(quantiles_by_group(customers, key, score, named).withColumnRenamed(key, "tier_group"))
-    # With too many groups to broadcast, adaptive execution splits the dominant ones of the merge join.
-    thresholds = thresholds.hint("broadcast" if thresholds.count() <= MAX_BROADCAST_CELLS else "merge")
+    thresholds = broadcast_if_small(thresholds, thresholds.count())
     tier = tier_of(score, F.col("high_threshold"), F.col("low_threshold"))
     joined = customers.join(thresholds, F.col(key).eqNullSafe(F.col("tier_group")), "left")
     return joined.select(*customers.columns, tier.alias("clv_segment"))

@@ -39,8 +39,8 @@ _SUMMARY_TYPES = {
 def run_end_to_end(
     spark: SparkSession,
     lines: str,
-    new_customers: str,
     output: str,
+    new_customers: str | None = None,
     settings: RunSettings = DEFAULTS,
     strict: bool = False,
     run_time: datetime | None = None,
@@ -48,11 +48,12 @@ def run_end_to_end(
     """Clean, roll up, select features, train, score, tier and export. Any step that fails stops the run.
 
     The model is saved in `<output>/model`, and the tiered customers are exported with their summary under the
-    run's time. With `strict`, an unparsable date or number is an error instead of a dropped line.
+    run's time. Without `new_customers`, the customers of the lines themselves are scored. With `strict`, an
+    unparsable date or number is an error instead of a dropped line.
     """
     stamp = run_stamp(run_time)
     raw = read_table(spark, lines, INVOICE_LINES)
-    arrivals = read_table(spark, new_customers, SCORING_INPUT)
+    arrivals = read_table(spark, new_customers, SCORING_INPUT) if new_customers else None
     if strict:
         cleaning.require_parsable(raw)
 
@@ -60,13 +61,14 @@ def run_end_to_end(
     require_kept_lines(customers, lines)
     split = splits.labelled_split(customers, settings)
     ranking = rank_by_f_score(split, FEATURES, settings.n_features)
-    require_columns(arrivals, ranking.selected, new_customers)
+    to_score = customers if arrivals is None else arrivals
+    require_columns(to_score, ranking.selected, "the customers to score")
 
     model = ValueModel.fit(splits.training_rows(split), ranking.selected, BoostedTrees.of(settings))
     model_path = files.join(output, "model")
     model.save(spark, model_path)
 
-    predictions = checkpoint(model.score(arrivals))
+    predictions = checkpoint(model.score(to_score))
     thresholds = tiers.exact_thresholds(predictions, settings=settings)
     tiered = tiers.with_tiers(predictions, thresholds=thresholds)
     statistics, quality, outcome = run_concurrently(

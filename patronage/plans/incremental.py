@@ -1,5 +1,7 @@
 """Keep stored customer features and scores current without recomputing them."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,25 +42,25 @@ class FeatureStore:
         `load_key` must rise with `loaded_at`. Each load reads only its own range of `loaded_at`.
         """
         self._merge_landed_loads()
-        loads = self._not_applied(lines).groupBy([] if load_key is None else [load_key])
-        marks = [row.mark for row in loads.agg(F.max(F.unix_micros("loaded_at")).alias("mark")).dropna().collect()]
-        for mark in sorted(marks):
-            load = self._not_applied(lines).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(mark)))
-            self._invoices.commit(mark, features.invoice_totals(cleaning.clean_lines(load)))
+        applied = self._invoices.latest_version()
+        loads = lines.where(_loaded_after(applied)).groupBy([] if load_key is None else [load_key])
+        ends = loads.agg(F.max(F.unix_micros("loaded_at")).alias("mark")).dropna()
+        marks = sorted(row.mark for row in ends.collect())
+        kept = cleaning.clean_lines(lines)
+        for previous, mark in pairwise([applied, *marks]):
+            load = kept.where(_loaded_after(previous) & ~_loaded_after(mark))
+            self._invoices.commit(mark, features.invoice_totals(load))
             self._merge_landed_loads()
         return len(marks)
 
-    def _not_applied(self, lines: DataFrame) -> DataFrame:
-        mark = self._invoices.latest_version()
-        return lines if mark is None else lines.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
-
     def _merge_landed_loads(self) -> None:
         """Bring the customers up to the invoices. This also completes a run that stopped between the two."""
         landed = self._invoices.commits()
         for pending in self._invoices.commits_after(self._customers.latest_version()):
             load = self._invoices.read_commits([pending])
             earlier = self._invoices.read_commits(landed[: landed.index(pending)])
-            # The history is only probed with the load, which Spark broadcasts if its files are small enough.
+            # An invoice that continues from an earlier load takes its order back. The history is only probed
+            # with the load, which Spark broadcasts if its files are small enough.
             continued = earlier.join(load, _INVOICE, "left_semi").select(_INVOICE).distinct()
             changes = load.withColumn("number_of_orders", F.col("invoice").isNotNull().cast("bigint")).unionByName(
                 continued.withColumn("number_of_orders", F.lit(-1)), allowMissingColumns=True
@@ -112,6 +114,10 @@ def update_scores(spark: SparkSession, baseline: str, updates: str, output: str)
     return finish("update_scores", output, current, changes=changes)
 
 
+def _loaded_after(mark: int | None) -> Column:
+    return F.lit(True) if mark is None else F.col("loaded_at") > F.timestamp_micros(F.lit(mark))
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     orders = F.sum("number_of_orders").alias("number_of_orders")
     return totals.groupBy("customer_id").agg(orders, *features.merged_totals())

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.deliveries import check_headers, unpack_records
+from patronage.operators.joins import broadcast_if_small
 from patronage.plans.report import JobResult, finish
+from patronage.session import checkpoint
 from patronage.sources import files
 from patronage.sources.schemas import INVOICE_FILES
 from patronage.sources.tables import read_table
@@ -37,10 +39,16 @@ def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult
     delivered = read_table(spark, deliveries, INVOICE_FILES)
     checks, lines = file_checks(spark, output), raw_lines(spark, output)
 
-    checks.commit(checks.next_version(), check_headers(delivered).join(checks.read(), "file_id", "left_anti"))
-    for pending in checks.commits_after(lines.latest_version()):
-        accepted = checks.read_commits([pending]).where("accepted")
-        lines.commit(pending.version, unpack_records(delivered.join(accepted, "file_id", "left_semi")))
+    for unfinished in checks.commits_after(lines.latest_version()):
+        listed = checks.read_commits([unfinished]).select("file_id")
+        lines.commit(unfinished.version, unpack_records(_files_among(delivered, listed)))
+
+    version, arrived = checks.next_version(), delivered
+    if version > 0:
+        unseen = delivered.select("file_id").join(checks.read(), "file_id", "left_anti")
+        arrived = _files_among(delivered, checkpoint(unseen))
+    checks.commit(version, check_headers(arrived))
+    lines.commit(version, unpack_records(arrived))
 
     checked, landed = checks.read(), lines.read()
     return finish(
@@ -52,6 +60,13 @@ def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult
     )
 
 
+def _files_among(delivered: DataFrame, ids: DataFrame) -> DataFrame:
+    """Pick deliveries by id. The range of the ids lets the scan skip old content, and a broadcast keeps it in place."""
+    n_ids, lowest, highest = ids.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    in_range = delivered.where(F.col("file_id").between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(broadcast_if_small(ids, n_ids), "file_id", "left_semi")
+
+
 def _refusals(checked: DataFrame) -> DataFrame:
     """Refused files by what they lack, which has at most 255 answers."""
     refused = checked.where(~F.col("accepted"))

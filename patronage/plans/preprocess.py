@@ -58,7 +58,7 @@ def backfill_snapshots(spark: SparkSession, lines: str, output: str, months: Seq
     if months:
         snapshots = snapshots.where(F.col("snapshot_month").isin([day.replace(day=1) for day in months]))
     path = table_path(output, "feature_snapshots")
-    writer = snapshots.hint("rebalance", "snapshot_month").write.partitionBy("snapshot_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    by_month = snapshots.write.partitionBy("snapshot_month").option("partitionOverwriteMode", "dynamic")
+    by_month.mode("overwrite").parquet(path)
     stored = spark.read.schema(snapshots.schema).parquet(path).select(snapshots.columns)
     return finish("snapshots", output, stored, months=list(months) or "all")

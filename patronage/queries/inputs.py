@@ -41,7 +41,7 @@ numbers AS (
 parsed AS (
     SELECT * REPLACE (if(year(t) > 0, t, NULL) AS t, if(isfinite(q), q, NULL) AS q, if(isfinite(p), p, NULL) AS p)
     FROM numbers),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN starts_with(invoice, 'C') THEN 'cancelled'
              WHEN customer_id IS NULL THEN 'null_customer'
@@ -53,7 +53,7 @@ judged AS (
 kept AS (
     SELECT invoice, stock_code, description, q AS quantity, t AS invoice_date, p AS price, customer_id, country,
         loaded_at, q * p AS total_amount
-    FROM judged WHERE reason = 'kept')"""
+    FROM classified WHERE reason = 'kept')"""
 
 
 def web_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ steps(reason, step_no) AS (
     VALUES ('cancelled', 1), ('null_customer', 2), ('invalid_date', 3), ('invalid_numeric', 4),
         ('non_positive', 5), ('kept', 6)),
 counted AS (
-    SELECT steps.reason, step_no, count(judged.reason) AS n_lines
-    FROM steps LEFT JOIN judged ON steps.reason = judged.reason GROUP BY ALL)
+    SELECT steps.reason, step_no, count(classified.reason) AS n_lines
+    FROM steps LEFT JOIN classified ON steps.reason = classified.reason GROUP BY ALL)
 SELECT *,
     (sum(n_lines) OVER () - sum(if(reason = 'kept', 0, n_lines)) OVER (ORDER BY step_no))::BIGINT AS n_remaining,
     100 * n_lines / nullif(sum(n_lines) OVER (), 0) AS pct_of_input
@@ -53,7 +53,10 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(spark, location(data_dir, INVOICE_LINES), fresh_folder(spark, "quarantine")).table
 
 
-QUARANTINE_REJECTED_LINES_SQL = f"WITH {KEPT_LINES_CTE} SELECT * EXCLUDE (t, q, p) FROM judged WHERE reason <> 'kept'"
+QUARANTINE_REJECTED_LINES_SQL = f"""
+WITH {KEPT_LINES_CTE}
+SELECT * EXCLUDE (t, q, p) FROM classified WHERE reason <> 'kept'
+"""
 
 
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRICT_INPUT_CHECK_SQL = f"""
 WITH {KEPT_LINES_CTE},
-candidates AS (SELECT * FROM judged WHERE reason NOT IN ('cancelled', 'null_customer')),
+candidates AS (SELECT * FROM classified WHERE reason NOT IN ('cancelled', 'null_customer')),
 offences(column_name, raw_value, loaded_at) AS (
     SELECT 'invoice_date', invoice_date, loaded_at FROM candidates WHERE t IS NULL
     UNION ALL SELECT 'quantity', quantity, loaded_at FROM candidates WHERE q IS NULL

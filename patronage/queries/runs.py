@@ -29,4 +29,4 @@ def staged_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _end_to_end(spark: SparkSession, data_dir: str, settings: RunSettings) -> JobResult:
     lines, arrivals = location(data_dir, INVOICE_LINES), location(data_dir, SCORING_INPUT)
-    return run_end_to_end(spark, lines, arrivals, fresh_folder(spark, "run"), settings)
+    return run_end_to_end(spark, lines, fresh_folder(spark, "run"), arrivals, settings)

@@ -134,7 +134,8 @@ def score_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAIRS_CTE = f"""{USABLE_CUSTOMERS_CTE},
-pairs AS (SELECT predicted_clv, clv FROM customer_scores JOIN usable USING (customer_id) WHERE isfinite(predicted_clv))"""
+pairs AS (
+    SELECT predicted_clv, clv FROM customer_scores JOIN usable USING (customer_id) WHERE isfinite(predicted_clv))"""
 
 SCORE_ERROR_METRICS_SQL = f"""
 WITH {PAIRS_CTE}

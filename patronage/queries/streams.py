@@ -43,7 +43,7 @@ WITH {KEPT_LINES_CTE}
 SELECT loaded_at::DATE AS load_date, count(*) AS n_lines,
     {", ".join(f"count(*) FILTER (reason = '{outcome}') AS n_{outcome}" for outcome in OUTCOMES)},
     100 * n_kept / n_lines AS retention_pct
-FROM judged GROUP BY load_date
+FROM classified GROUP BY load_date
 """
 
 

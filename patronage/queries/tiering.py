@@ -158,8 +158,8 @@ def tier_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTOGRAM_TEMPLATE = """
 ranges AS (SELECT clv_segment, {low} AS low, {high} AS high FROM tiered WHERE score IS NOT NULL GROUP BY clv_segment),
 bins AS (
-    SELECT clv_segment, bin_no::INT AS bin_no, low + (bin_no - 1) * ((high - low) / 30) AS bin_low,
-        if(bin_no = 30, high, low + bin_no * ((high - low) / 30)) AS bin_high,
+    SELECT clv_segment, bin_no::INT AS bin_no, low + (high - low) * (bin_no - 1) / 30 AS bin_low,
+        if(bin_no = 30, high, low + (high - low) * bin_no / 30) AS bin_high,
         bin_no = if(low = high, 1, 30) AS is_closed
     FROM ranges, range(1, 31) AS numbers(bin_no))
 SELECT bins.clv_segment, bin_no, bin_low, bin_high, count(score) AS n_customers

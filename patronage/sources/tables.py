@@ -1,7 +1,7 @@
 """Read tables against their declared schema, and write results.
 
 A location is `table:<name>` for a catalog table, a path or glob ending in `.csv` or `.csv.gz` for CSV with
-a header, and Parquet otherwise.
+a header, and Parquet otherwise. Of a folder that a job keeps as a `VersionedTable`, the finished commits are read.
 """
 
 import re
@@ -14,6 +14,7 @@ from patronage.errors import InvalidSettingsError, MissingInputError, require_co
 from patronage.functions.parsing import null_if_missing, parse_whole_number
 from patronage.sources import files
 from patronage.sources.schemas import TableSpec
+from patronage.sources.versioned import list_commits, since_last_full
 
 CATALOG_PREFIX = "table:"
 FILE_FORMATS = ("parquet", "csv")
@@ -101,7 +102,8 @@ def _read_as_stored(spark: SparkSession, location: str, spec: TableSpec) -> Data
     if not files.exists(spark, location):
         raise MissingInputError(f"There is no table at {location}")
     if not _is_csv(location):
-        return spark.read.parquet(location)
+        commits = since_last_full(list_commits(spark, location))
+        return spark.read.parquet(*[commit.folder for commit in commits] or [location])
     reader = spark.read.options(**_csv_options(spec))
     as_text = StructType([StructField(name, StringType()) for name in reader.csv(location).columns])
     return reader.schema(as_text).csv(location)

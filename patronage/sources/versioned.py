@@ -20,6 +20,21 @@ class Commit(NamedTuple):
     folder: str
 
 
+def list_commits(spark: SparkSession, path: str) -> list[Commit]:
+    """The finished commits at `path` in order; none if there is no versioned table."""
+    found = []
+    for marker in files.glob(spark, files.join(path, "*_{full,changes}_*", _MARKER)):
+        folder = marker.rpartition("/")[0]
+        version, kind, _ = folder.rpartition("/")[2].split("_")
+        found.append(Commit(int(version), kind == "full", folder))
+    return sorted(found)
+
+
+def since_last_full(commits: list[Commit]) -> list[Commit]:
+    """The commits that make up the table now. Folders before them can be cleared by a retention policy."""
+    return commits[max((index for index, commit in enumerate(commits) if commit.is_full), default=0) :]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table made of numbered folders, each of which counts only once it holds a commit marker.
@@ -39,12 +54,7 @@ class VersionedTable:
     rewrite_every: int = 1
 
     def commits(self) -> list[Commit]:
-        found = []
-        for marker in files.glob(self.spark, files.join(self.path, "*", _MARKER)):
-            folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/")[2].split("_")
-            found.append(Commit(int(version), kind == "full", folder))
-        return sorted(found)
+        return list_commits(self.spark, self.path)
 
     def commits_after(self, version: int | None) -> list[Commit]:
         return [commit for commit in self.commits() if version is None or commit.version > version]
@@ -57,9 +67,7 @@ class VersionedTable:
         return 0 if latest is None else latest + 1
 
     def live_commits(self) -> list[Commit]:
-        """The last full copy and the changes after it. Other folders can be cleared by a retention policy."""
-        commits = self.commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.is_full), default=0) :]
+        return since_last_full(self.commits())
 
     def read_commits(self, commits: list[Commit]) -> DataFrame:
         """The rows of some commits as they were stored, not combined."""
@@ -80,10 +88,8 @@ class VersionedTable:
         columns = StructType.fromDDL(self.ddl).names
         rows = changes.select(columns)
         is_full = self.combine is not None and not 0 < len(live) < self.rewrite_every
-        if is_full and live:
-            rows = self.read_commits(live).unionByName(rows)
-        if self.combine:
-            rows = self.combine(rows).select(columns)
+        if is_full:
+            rows = self.combine(self.read_commits(live).unionByName(rows)).select(columns)
         folder = files.join(self.path, f"{version}_{'full' if is_full else 'changes'}_{uuid.uuid4().hex}")
         rows.write.parquet(folder)
         files.write_json(self.spark, files.join(folder, _MARKER), {"version": version})

@@ -9,13 +9,19 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.session import is_local
 from patronage.sources import files
 from patronage.sources.schemas import TableSpec
 from patronage.sources.tables import stream_table
 from patronage.sources.versioned import VersionedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _starting = threading.Lock()
 
@@ -67,22 +73,27 @@ class StreamJob(ABC):
 
     @contextmanager
     def _state_store(self) -> Iterator[None]:
-        """Choose RocksDB for large state unless the session has made a choice. A stream copies it as it starts."""
-        if not self.has_large_state or self.spark.conf.get(_STATE_STORE_SETTING, None):
-            yield
-            return
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        """Lend the session the state settings that it has not chosen itself. A stream copies them as it starts."""
+        wanted = dict(_LARGE_STATE_SETTINGS) if self.has_large_state else {}
+        if is_local(self.spark):
+            # Each partition opens a store of its own, and the default of 200 is meant for a cluster.
+            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        conf = self.spark.conf
+        lent = [key for key in wanted if conf.get(key, None) is None]
+        for key in lent:
+            conf.set(key, wanted[key])
         try:
             yield
         finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+            for key in lent:
+                conf.unset(key)
 
 
 def update_sink(aggregated: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Commit the groups that each batch updates to `table`, under the batch's number."""
 
     def commit(updated: DataFrame, batch_id: int) -> None:
-        if not table.commit(batch_id, updated):
+        if not table.commit(batch_id, table.combine(updated)):
             # The batch was stored before a stop. It still has to run, or the stream's state would not advance.
             updated.write.format("noop").mode("append").save()
 

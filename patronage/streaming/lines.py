@@ -77,7 +77,7 @@ class FileLoader(StreamJob):
 def _log_entries(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     is_kept = F.col("reason") == cleaning.KEPT
     figures = (
-        cleaning.judge_lines(records)
+        cleaning.classify_lines(records)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_records"),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronage.errors import require_columns
 from patronage.models.value_model import ValueModel
 from patronage.operators import scores, tiers
+from patronage.operators.joins import lookup_join
 from patronage.operators.ordering import with_previous_value
 from patronage.sources import files
 from patronage.sources.schemas import CUSTOMER_SCORES, SCORE_UPDATES, SCORING_INPUT
@@ -62,7 +63,8 @@ class TierHistory(StreamJob):
         return self._table("score_timeline", ddl, _latest_rows)
 
     def read(self) -> DataFrame:
-        return self.timeline.read().where(F.col("from_segment") != F.col("to_segment")).drop("batch_id")
+        updates = self.timeline.read().where(F.col("scored_at").isNotNull())
+        return updates.where(F.col("from_segment") != F.col("to_segment")).drop("batch_id")
 
     def _writer(self) -> DataStreamWriter:
         updates = scores.update_entries(self._stream(SCORE_UPDATES)).select(_SCORE)
@@ -74,11 +76,12 @@ class TierHistory(StreamJob):
 
     def _store(self, thresholds: tiers.Thresholds, updates: DataFrame, batch_id: int) -> None:
         earliest = updates.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
-        stored = self.timeline.read_commits(self.timeline.live_commits()).join(earliest, "customer_id")
+        stored = self.timeline.read_commits(self.timeline.live_commits()).select(_SCORE)
         # Of the scores before `since` only the last matters. They share a null instant and collapse into it.
         instant = F.when(F.col("scored_at") >= F.col("since"), F.col("scored_at"))
         affected = (
-            stored.select(*_SCORE, instant.alias("instant"))
+            lookup_join(stored, earliest, "customer_id")
+            .select(*_SCORE, instant.alias("instant"))
             .unionByName(updates.withColumn("instant", F.col("scored_at")))
             .groupBy("customer_id", "instant")
             .agg(F.max(F.struct("scored_at", "predicted_clv"))["predicted_clv"].alias("predicted_clv"))

@@ -39,7 +39,7 @@ class RejectionMonitor(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         counts = [F.count_if(F.col("reason") == outcome).alias(f"n_{outcome}") for outcome in cleaning.OUTCOMES]
-        per_day = cleaning.judge_lines(self._stream(LOADED_LINES)).groupBy(utc_date("loaded_at").alias("load_date"))
+        per_day = cleaning.classify_lines(self._stream(LOADED_LINES)).groupBy(utc_date("loaded_at").alias("load_date"))
         return update_sink(per_day.agg(F.count("*").alias("n_lines"), *counts), self.days)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from patronage.sources import schemas
 from patronage.sources.schemas import TableSpec
-from patronage.vocabulary import FEATURES, LINE_HEADERS, MODEL_INPUTS
+from patronage.vocabulary import FEATURES, HIGH_TIER, LINE_HEADERS, LOW_TIER, MODEL_INPUTS
 
 HEADER = ",".join(LINE_HEADERS.values())
 
@@ -150,10 +150,10 @@ def awkward_tables() -> dict[str, pa.Table]:
     ]
     percentiles = [(None, None), (0.6, 0.6), (1.0, 0.0), (0.2, 0.7), (nan, 0.1), (80.0, 30.0), (None, 0.1)]
     configs = [
-        {"config_id": number, "high_percentile": high, "low_percentile": low}
+        {"config_id": number, "n_estimators": 3, "high_percentile": high, "low_percentile": low}
         for number, (high, low) in enumerate(percentiles)
     ]
-    playbook = [(1, "High Value", "Call"), (2, "High Value", "Visit"), (3, "low value", "Mail"), (4, "Low Value", "Wait")]
+    playbook = [(1, HIGH_TIER, "Call"), (2, HIGH_TIER, "Visit"), (3, "low value", "Mail"), (4, LOW_TIER, "Wait")]
     scoring_input = arrow_table(arrivals, schemas.SCORING_INPUT)
     return {
         "invoice_lines": arrow_table(awkward_lines(), schemas.INVOICE_LINES),
@@ -166,3 +166,29 @@ def awkward_tables() -> dict[str, pa.Table]:
         "tier_playbook": arrow_table(playbook, schemas.TIER_PLAYBOOK),
         "run_configs": arrow_table(configs, schemas.RUN_CONFIGS),
     }
+
+
+def learnable_tables() -> dict[str, pa.Table]:
+    """The awkward tables, joined by enough regular customers for a model to learn from."""
+    rng = random.Random(11)
+    metrics, lines = [], []
+    for customer_id in range(1_000, 2_500):
+        orders, tenure, value = rng.randint(1, 12), rng.randint(20, 300), rng.uniform(5, 50)
+        count = orders * rng.randint(1, 5)
+        metrics.append((customer_id, value * count, value, count, orders, rng.randint(0, 20), tenure, orders / tenure))
+        for number in range(orders):
+            time = f"{utc(2023, 9, 1) + timedelta(days=rng.uniform(0, 270)):%Y-%m-%d %H:%M:%S}"
+            lines.append(line(customer_id=customer_id, invoice=str(number), invoice_date=time, price=f"{value:.2f}"))
+    arrivals = [(row[0] * 100, *row, row[6] / row[4], row[7] * 365.25, row[1]) for row in metrics[:300]]
+    configs = [{"config_id": 10 + trees, "n_estimators": trees, "max_depth": 2} for trees in (0, 2)]
+    regular = {
+        "invoice_lines": arrow_table(lines, schemas.INVOICE_LINES),
+        "customer_metrics": arrow_table(metrics[300:], schemas.CUSTOMER_METRICS),
+        "new_customers": arrow_table(arrivals, schemas.SCORING_INPUT),
+        "anonymous_customers": arrow_table(arrivals, schemas.SCORING_INPUT),
+        "run_configs": arrow_table(configs, schemas.RUN_CONFIGS),
+    }
+    return {
+        name: pa.concat_tables([table, regular[name].select(table.column_names)]) if name in regular else table
+        for name, table in awkward_tables().items()
+    }

@@ -7,7 +7,7 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from patronage import build_session
-from tests.builders import awkward_tables, store
+from tests.builders import awkward_tables, learnable_tables, store
 
 settings.register_profile("spark", deadline=None, max_examples=5, derandomize=True, database=None)
 settings.load_profile("spark")
@@ -51,6 +51,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("learnable")
+    for name, table in learnable_tables().items():
+        store(folder, name, table)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A data folder in which only the playbook and the configurations have rows."""

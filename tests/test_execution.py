@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators import features
+from patronage.operators.joins import lookup_join
 from patronage.operators.ordering import with_previous_value
 from patronage.queries import inputs, lines, scoring, tiering
 
@@ -76,7 +77,16 @@ def test_an_account_with_a_third_of_all_invoices_overloads_no_task(large_scale):
 
 
 def test_a_key_with_a_third_of_all_events_overloads_no_task(large_scale):
-    events = large_scale.range(N_ROWS).selectExpr("if(id % 3 = 0, -1, id) AS k", "timestamp_seconds(id * 60) AS t", "id")
+    events = large_scale.range(N_ROWS).selectExpr(
+        "if(id % 3 = 0, -1, id) AS k", "timestamp_seconds(id * 60) AS t", "id"
+    )
     linked = with_previous_value(events, "k", "t", "id", "previous")
     assert max(shuffle_imbalances(executed(linked).executedPlan())) < 1.3
     assert linked.where(F.col("previous") == F.col("id") - 3).count() == N_ROWS // 3 - 1
+
+
+def test_a_key_with_a_third_of_all_rows_is_spread_in_a_lookup_and_loses_no_row(large_scale):
+    rows = large_scale.range(0, N_ROWS, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS x")
+    joined = lookup_join(rows, large_scale.range(N_ROWS).selectExpr("id AS k", "id + 1 AS found"), "k")
+    assert max(shuffle_imbalances(executed(joined).executedPlan())) < 2
+    assert joined.where(F.col("found") == F.col("k") + 1).count() == joined.count() == N_ROWS

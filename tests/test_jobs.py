@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 
 from patronage import cli
 from patronage.errors import MissingColumnsError, MissingInputError, UnparsableInputError
-from patronage.plans import end_to_end, modelling, preprocess, segmentation, staged
+from patronage.operators.cleaning import clean_lines
+from patronage.plans import end_to_end, ingest, modelling, preprocess, segmentation, staged
 from patronage.plans.incremental import FeatureStore, ScoreStore
 from patronage.queries import customers, inputs, lines, scoring, selection
 from patronage.settings import RunSettings
@@ -60,6 +61,14 @@ def test_a_snapshot_month_can_be_replaced_alone(spark, tmp_path):
     ]
 
 
+def test_dates_at_the_ends_of_the_calendar_add_one_snapshot_month_each(spark, tmp_path):
+    strays = [line(invoice_date="0001-01-03 00:00:00"), line(invoice_date="12/30/9999 23:59")]
+    raw = store(tmp_path, "lines", arrow_table([*strays, *(line(customer_id=at) for at in range(999))], INVOICE_LINES))
+    stored = preprocess.backfill_snapshots(spark, raw, str(tmp_path)).table
+    sizes = dict(stored.groupBy("snapshot_month").count().collect())
+    assert sizes == {date(1, 1, 1): 1, date(2024, 1, 1): 999, date(9999, 12, 1): 999}
+
+
 def test_feature_selection_stores_both_choices_and_all_customers(spark, awkward_dir, tmp_path):
     result = modelling.select_features(spark, *paths(awkward_dir, "customer_metrics"), str(tmp_path), QUICK)
     choices = result.table.toPandas().set_index("feature")
@@ -107,8 +116,8 @@ def test_exports_are_in_cents_with_halves_to_even_and_never_replace_each_other(s
 
 
 def test_end_to_end_summary_describes_what_was_exported(spark, sample_dir, tmp_path):
-    sources = paths(sample_dir, "invoice_lines", "new_customers")
-    run = end_to_end.run_end_to_end(spark, *sources, str(tmp_path), replace(QUICK, high_percentile=0.9))
+    raw, arrivals = paths(sample_dir, "invoice_lines", "new_customers")
+    run = end_to_end.run_end_to_end(spark, raw, str(tmp_path), arrivals, replace(QUICK, high_percentile=0.9))
     summary, tiered = end_to_end.summary_table(run).first(), run.table.toPandas()
     ranking = run_sql(selection.SELECT_BEST_FEATURES_SQL, sample_dir).sort_by("feature_rank")["feature"].to_pylist()
     saved = json.loads((tmp_path / "model" / "features.json").read_text())
@@ -121,10 +130,15 @@ def test_end_to_end_summary_describes_what_was_exported(spark, sample_dir, tmp_p
     assert summary.median_clv == tiered.predicted_clv.median()
 
 
+def test_landed_exports_feed_a_run_that_scores_their_own_customers(spark, awkward_dir, tmp_path):
+    landed = ingest.ingest_files(spark, *paths(awkward_dir, "invoice_files"), str(tmp_path)).table
+    run = end_to_end.run_end_to_end(spark, str(tmp_path / "raw_lines"), str(tmp_path / "run"), settings=QUICK)
+    assert_same_rows(run.table.select("customer_id"), clean_lines(landed).select("customer_id").distinct())
+
+
 def test_a_strict_run_stops_at_unparsable_values(spark, awkward_dir, tmp_path):
-    sources = paths(awkward_dir, "invoice_lines", "new_customers")
     with pytest.raises(UnparsableInputError):
-        end_to_end.run_end_to_end(spark, *sources, str(tmp_path), strict=True)
+        end_to_end.run_end_to_end(spark, *paths(awkward_dir, "invoice_lines"), str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
 
 

@@ -1,4 +1,4 @@
-"""Splitting, learning, selecting and comparing, with small ensembles. `test_full_size.py` has the real ones."""
+"""Splitting, learning, selecting and comparing, with small ensembles. `test_tree_queries.py` has the real ones."""
 
 from math import inf, nan, sqrt
 
@@ -34,8 +34,8 @@ def exact_fit(rows):
 
 
 @pytest.fixture(scope="module")
-def split(spark, medium_dir):
-    return splits.labelled_split(inputs.table(spark, medium_dir, CUSTOMER_METRICS))
+def split(spark, learnable_dir):
+    return splits.labelled_split(inputs.table(spark, learnable_dir, CUSTOMER_METRICS))
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def model(split):
     return ValueModel.fit(splits.training_rows(split), MODEL_INPUTS, BoostedTrees(n_trees=3))
 
 
-def test_split_is_even_in_every_half_and_independent_of_the_layout(spark, medium_dir, rows):
+def test_split_is_even_in_every_half_and_independent_of_the_layout(spark, learnable_dir, rows):
     for ordered in (rows, rows.sort_values("clv")):
         for part in (ordered, ordered.iloc[: len(rows) // 2], ordered.iloc[len(rows) // 2 :]):
             folds = part.fold_no.value_counts()
@@ -57,21 +57,21 @@ def test_split_is_even_in_every_half_and_independent_of_the_layout(spark, medium
             assert (abs(folds - folds.mean()) <= 2 * sqrt(folds.sum())).all()
     assert (rows.is_test == rows.fold_no.isna()).all()
 
-    assigned = training.holdout_split(spark, medium_dir)
-    shuffled = splits.labelled_split(inputs.table(spark, medium_dir, CUSTOMER_METRICS).repartition(7))
+    assigned = training.holdout_split(spark, learnable_dir)
+    shuffled = splits.labelled_split(inputs.table(spark, learnable_dir, CUSTOMER_METRICS).repartition(7))
     assert_same_rows(shuffled.select(assigned.columns), assigned)
 
 
-def test_linear_coefficients_are_the_exact_least_squares_solution(spark, medium_dir, rows):
-    found = training.linear_model_coefficients(spark, medium_dir).toPandas()
+def test_linear_coefficients_are_the_exact_least_squares_solution(spark, learnable_dir, rows):
+    found = training.linear_model_coefficients(spark, learnable_dir).toPandas()
     exact = exact_fit(rows)
     assert found.term.tolist() == ["intercept", *INPUTS]
     assert found.coefficient.tolist() == pytest.approx(exact, rel=1e-8)
     assert found.std_coefficient.tolist() == pytest.approx([rows.clv.mean(), *exact[1:] * rows[INPUTS].std(ddof=0)])
 
 
-def test_linear_predictions_come_from_the_training_rows_only(spark, medium_dir, rows):
-    found = training.linear_holdout_predictions(spark, medium_dir).toPandas().sort_values("customer_id")
+def test_linear_predictions_come_from_the_training_rows_only(spark, learnable_dir, rows):
+    found = training.linear_holdout_predictions(spark, learnable_dir).toPandas().sort_values("customer_id")
     expected = design(rows) @ exact_fit(rows[~rows.is_test])
     assert found.predicted_clv.tolist() == pytest.approx(expected, abs=1e-9 * rows.clv.std())
 
@@ -88,7 +88,9 @@ def test_r2_is_undefined_for_a_constant_target(spark):
     assert errors(predicted).first() == pytest.approx((30, 2.0, 2.0, None))
 
 
-@pytest.mark.parametrize("learner", [RandomForest(n_trees=20, max_depth=4), BoostedTrees(n_trees=2, max_depth=3)], ids=repr)
+@pytest.mark.parametrize(
+    "learner", [RandomForest(n_trees=100, max_depth=4), BoostedTrees(n_trees=2, max_depth=3)], ids=["forest", "boosted"]
+)
 def test_tree_models_ignore_the_layout_and_the_test_rows(split, learner):
     spoiled = split.withColumn("clv", F.when(F.col("is_test"), 1e12).otherwise(F.col("clv"))).repartition(5)
     first, second = (comparison.holdout_predictions(rows, learner).drop("clv") for rows in (split, spoiled))
@@ -152,8 +154,8 @@ def test_elimination_drops_useless_features_first_and_the_later_of_equals(spark)
 
 def test_tuning_scores_a_short_ensemble_as_if_it_were_fitted_alone(split):
     config = Row("config_id", *tuning.TUNED_SETTINGS)
-    configs = [config(1, 1, 2, 0.5, None), config(2, 3, 2, 0.5, None), config(3, 3, 2, 0.5, 42), config(4, 0, 2, 9.0, 1)]
-    outcome = tuning.tune(split, configs, splits.N_FOLDS)
+    typed = [(1, 1, 2, 0.5, None), (2, 3, 2, 0.5, None), (3, 3, 2, 0.5, 42), (4, 0, 2, 9.0, 1)]
+    outcome = tuning.tune(split, [config(*values) for values in typed], splits.N_FOLDS)
     trials = outcome.trials.toPandas().set_index("config_id")
     alone = comparison.cross_validate(split, {"short": BoostedTrees(1, max_depth=2, learning_rate=0.5)})
 
@@ -171,7 +173,8 @@ def test_intervals_cover_nine_in_ten_unseen_customers(split):
 
 
 def test_forecast_learns_the_spend_that_the_backtest_measures(spark, awkward_dir):
-    forecast = forecast_spend(inputs.kept_lines(spark, awkward_dir), RunSettings(n_estimators=2, max_depth=2)).toPandas()
+    kept = inputs.kept_lines(spark, awkward_dir)
+    forecast = forecast_spend(kept, RunSettings(n_estimators=2, max_depth=2)).toPandas()
     backtest = run_sql(tiering.TIER_BACKTEST_SQL, awkward_dir).to_pandas()
     assert (len(forecast), forecast.future_spend.sum()) == (backtest.n_customers.sum(), backtest.future_revenue.sum())
     assert np.isfinite(forecast.predicted_spend).all()
@@ -205,8 +208,8 @@ def test_scoring_names_the_missing_features(split, model):
         model.score(split.drop("recency", "avg_order_value"))
 
 
-def test_rows_without_ids_are_numbered_by_their_offset(spark, model, medium_dir):
-    path = f"{medium_dir}/anonymous_customers.parquet"
+def test_rows_without_ids_are_numbered_by_their_offset(spark, model, learnable_dir):
+    path = f"{learnable_dir}/anonymous_customers.parquet"
     scored = model.score(spark.read.parquet(path).repartition(3)).toPandas().sort_values("customer_id")
     assert scored.customer_id.tolist() == list(range(len(scored)))
     assert scored.byte_offset.tolist() == sorted(pd.read_parquet(path).byte_offset)

@@ -1,6 +1,9 @@
 """Reading numbers and times. The malformed texts are made up for the tests."""
 
+import math
+import re
 from datetime import date
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -23,6 +26,13 @@ def test_decimals(spark):
     assert parsed(spark, parse_decimal, expected) == expected
 
 
+def test_every_short_text_is_a_number_exactly_when_the_grammar_says_so(spark):
+    grammar = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    texts = ["".join(letters) for length in range(6) for letters in product("9.+-e d", repeat=length)]
+    numbers = {text: float(text) for text in texts if grammar.fullmatch(text) and math.isfinite(float(text))}
+    assert parsed(spark, parse_decimal, texts) == dict.fromkeys(texts) | numbers
+
+
 def test_whole_numbers_keep_every_digit(spark):
     readable = {"17": 17, "17.0": 17, "17.": 17, "-3.00": -3, " 5 ": 5, "9007199254740993.0": 9007199254740993}
     expected = readable | dict.fromkeys([None, "", "17.5", "walk-in", "9" * 20])

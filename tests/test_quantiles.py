@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from patronage.operators import quantiles, tiers
+from patronage.operators import joins, quantiles, tiers
 from tests.builders import frame
 
 PROBABILITIES = (0.0, 0.3, 0.5, 0.8, 1.0)
@@ -51,9 +51,9 @@ def test_values_at_whole_ranks_are_exact_to_the_last_bit(spark, monkeypatch, nam
     assert found.values == np.sort(values)[[0, 120, 200, 320, 400]].tolist()
 
 
-@pytest.mark.parametrize("broadcast_limit", [quantiles.MAX_BROADCAST_CELLS, 0])
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
 def test_quantiles_by_group(samples, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(quantiles, "MAX_BROADCAST_CELLS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     with_null_group = samples.withColumn("name", F.nullif("name", F.lit("long tail")))
     named = {f"p{at}": probability for at, probability in enumerate(PROBABILITIES)}
     rows = quantiles.quantiles_by_group(with_null_group, "name", "x", named).collect()

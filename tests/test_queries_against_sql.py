@@ -11,7 +11,9 @@ from tests.comparing import assert_same_rows, run_sql
 
 CATALOGUE = queries.catalogue()
 STATEMENTS = {
-    name: sql for name, query in CATALOGUE.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
+    name: sql
+    for name, query in CATALOGUE.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", ""))
 }
 
 # Reports with a fixed set of rows keep them when there is no input. All other results are then empty.

@@ -85,9 +85,9 @@ def test_a_grid_with_too_many_cells_is_coarsened_and_no_point_is_lost(spark, mon
     assert centres == pytest.approx(np.array([blob.mean(axis=0) for blob in blobs]))
 
 
-def test_behaviour_segments_are_a_converged_clustering_named_by_value(spark, medium_dir):
-    segmented = tiering.behaviour_kmeans_segments(spark, medium_dir).toPandas()
-    customers = segmented.merge(pd.read_parquet(f"{medium_dir}/customer_metrics.parquet"))
+def test_behaviour_segments_are_a_converged_clustering_named_by_value(spark, data_dir):
+    segmented = tiering.behaviour_kmeans_segments(spark, data_dir).toPandas()
+    customers = segmented.merge(pd.read_parquet(f"{data_dir}/customer_metrics.parquet"))
     points = customers[list(segments.BEHAVIOUR)]
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(customers.kmeans_segment).mean()

@@ -21,7 +21,8 @@ from tests.comparing import assert_same_rows
 
 
 def test_invoice_csv_in_latin_1_with_quotes_line_breaks_and_missing_values(spark, tmp_path):
-    typed = [line(description='Café "crème",\nback\\slash', quantity=" 2 ", customer_id="17.0"), line(customer_id="NA")]
+    description = 'Café "crème",\nback\\slash'
+    typed = [line(description=description, quantity=" 2 ", customer_id="17.0"), line(customer_id="NA")]
     with open(tmp_path / "lines.csv", "w", encoding="latin-1", newline="") as export:
         writer = csv.writer(export)
         writer.writerow(reversed(LINE_HEADERS.values()))

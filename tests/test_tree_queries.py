@@ -1,5 +1,10 @@
-"""Held-out accuracy of the queries that train ensembles of 100 or 200 trees. Run with `pytest -m full_size`."""
+"""Held-out accuracy and mutual agreement of the queries that train tree ensembles.
 
+Every test runs twice: on hand-made tables with the ensembles cut to three trees, and under `-m full_size` on the
+sample data with all their 100 or 200 trees.
+"""
+
+from dataclasses import replace
 from functools import cache
 from math import sqrt
 
@@ -8,19 +13,31 @@ import pandas as pd
 import pytest
 
 from patronage import queries
+from patronage.models.learners import BoostedTrees, RandomForest
 from tests.comparing import assert_tiered_by_quantiles, assert_tiered_by_thresholds
 
-pytestmark = pytest.mark.full_size
+
+def with_three_trees(fit):
+    return lambda learner, *arguments: fit(replace(learner, n_trees=min(learner.n_trees, 3)), *arguments)
+
+
+@pytest.fixture(scope="module", params=["learnable", pytest.param("medium", marks=pytest.mark.full_size)])
+def data_dir(request):
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "learnable":
+            for learner in (RandomForest, BoostedTrees):
+                patch.setattr(learner, "fit", with_three_trees(learner.fit))
+        yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module")
-def result(spark, medium_dir):
-    return cache(lambda name: queries.catalogue()[name](spark, medium_dir).toPandas())
+def result(spark, data_dir):
+    return cache(lambda name: queries.catalogue()[name](spark, data_dir).toPandas())
 
 
 @pytest.fixture(scope="module")
-def table(medium_dir):
-    return lambda name: pd.read_parquet(f"{medium_dir}/{name}.parquet")
+def table(data_dir):
+    return lambda name: pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
 def rank_correlation(predicted, actual):
