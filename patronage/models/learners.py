@@ -26,7 +26,9 @@ PREDICTION = "predicted_clv"
 _VECTOR = "_inputs"
 _NOTHING_TO_LEARN = "There are no usable customers to learn from"
 _ROWS_PER_LARGE_TASK = 2_000_000
-_ROW_VISITS_WORTH_A_TASK = 50_000
+# Rows that cost about as much to visit as one task's histograms cost to send. A forest visits a row once per tree.
+_FOREST_BREAK_EVEN_ROWS = 700
+_BOOSTING_BREAK_EVEN_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ class RandomForest:
             featureSubsetStrategy="all",
             seed=self.seed,
         )
-        return TreeModel(forest.fit(_training_set(rows, inputs, label, self.n_trees)), tuple(inputs))
+        return TreeModel(forest.fit(_training_set(rows, inputs, label, _FOREST_BREAK_EVEN_ROWS)), tuple(inputs))
 
 
 @dataclass(frozen=True)
@@ -138,10 +140,9 @@ class BoostedTrees:
             maxBins=self.max_bins,
             # Spark fits each tree to twice the residual, so half the step corrects `learning_rate` of the error.
             stepSize=self.learning_rate / 2,
-            checkpointInterval=5,
             seed=self.seed,
         )
-        return TreeModel(boosting.fit(_training_set(rows, inputs, label, trees_per_pass=1)), tuple(inputs))
+        return TreeModel(boosting.fit(_training_set(rows, inputs, label, _BOOSTING_BREAK_EVEN_ROWS)), tuple(inputs))
 
 
 Learner = LeastSquares | RandomForest | BoostedTrees
@@ -151,7 +152,7 @@ def _assemble(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR).transform(df)
 
 
-def _training_set(rows: DataFrame, inputs: Sequence[str], label: str, trees_per_pass: int) -> DataFrame:
+def _training_set(rows: DataFrame, inputs: Sequence[str], label: str, break_even_rows: int) -> DataFrame:
     """Lay the rows out in a way that depends on the rows alone, and checkpoint them.
 
     Spark's trees draw their random numbers per partition and position, so this is what makes a model repeatable
@@ -162,8 +163,8 @@ def _training_set(rows: DataFrame, inputs: Sequence[str], label: str, trees_per_
     n_rows = rows.count()
     if n_rows == 0:
         raise EmptyInputError(_NOTHING_TO_LEARN)
-    balanced = math.sqrt(n_rows * trees_per_pass / _ROW_VISITS_WORTH_A_TASK)
-    n_partitions = 2 ** round(math.log2(max(1, balanced, n_rows / _ROWS_PER_LARGE_TASK)))
+    balanced = math.sqrt(n_rows / break_even_rows)
+    n_partitions = 2 ** round(math.log2(max(2, balanced, n_rows / _ROWS_PER_LARGE_TASK)))
     columns = ["customer_id", label, *inputs]
     laid_out = rows.select(columns).repartition(n_partitions, "customer_id").sortWithinPartitions(columns)
     return checkpoint(_assemble(laid_out, inputs).select(label, _VECTOR))

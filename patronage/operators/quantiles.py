@@ -6,7 +6,8 @@ and counted again, until the value at the rank is known. Each pass is one scan w
 ties and dominant groups cost nothing extra. The first cells are 3% wide and each split is 4096-fold: millions
 of rows take two or three passes, and the precision of a double is used up after five.
 
-Quantiles are interpolated linearly at the zero-based position p × (n − 1). Null and NaN are skipped.
+Quantiles are interpolated linearly at the zero-based position p × (n − 1). Null and NaN are skipped. The
+input is read once per pass, so it has to be stored or checkpointed.
 """
 
 import math
@@ -191,6 +192,8 @@ def _split_cells(
     counted = _count_cells(values, F.coalesce(*owners), F.coalesce(*parts, value))
     holders = {}
     for index, (label, cell, ranks) in enumerate(open_cells):
+        if sum(row["size"] for row in counted[index]) != cell.size:
+            raise RuntimeError("The values changed between two passes; checkpoint them before taking quantiles")
         holders |= _locate(label, ranks, counted[index], cell.first_rank)
     return holders
 

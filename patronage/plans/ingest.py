@@ -8,8 +8,7 @@ from patronage.operators.joins import broadcast_if_small
 from patronage.plans.report import JobResult, finish
 from patronage.session import checkpoint
 from patronage.sources import files
-from patronage.sources.schemas import INVOICE_FILES
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_deliveries
 from patronage.sources.versioned import VersionedTable
 
 _CHECKS_DDL = (
@@ -36,7 +35,7 @@ def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult
     A run first commits its list of files and then their lines under the same version. If it stops in between,
     the next run lands those lines; no file is ever landed twice. Returns the whole raw table.
     """
-    delivered = read_table(spark, deliveries, INVOICE_FILES)
+    delivered = read_deliveries(spark, deliveries)
     checks, lines = file_checks(spark, output), raw_lines(spark, output)
 
     for unfinished in checks.commits_after(lines.latest_version()):

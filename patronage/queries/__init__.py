@@ -12,14 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.queries import customers, lines, runs, scoring, selection, streams, tiering, training
+from patronage.queries import customers, lines, loyalty, runs, scoring, selection, streams, tiering, training
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries by name."""
     return {
         name: function
-        for module in (lines, customers, selection, training, scoring, tiering, runs, streams)
+        for module in (lines, customers, selection, training, scoring, tiering, loyalty, runs, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import features, profiling
 from patronage.operators.target import with_bounded_target, with_target
 from patronage.plans.incremental import update_features
+from patronage.plans.ingest import ingest_files, raw_lines
 from patronage.plans.preprocess import backfill_snapshots, preprocess
 from patronage.queries.inputs import (
     KEPT_LINES_CTE,
@@ -17,7 +18,7 @@ from patronage.queries.inputs import (
     web_customers,
 )
 from patronage.session import fresh_folder
-from patronage.sources.schemas import CUSTOMER_METRICS, INVOICE_LINES
+from patronage.sources.schemas import CUSTOMER_METRICS, INVOICE_FILES, INVOICE_LINES
 from patronage.vocabulary import METRICS
 
 
@@ -32,6 +33,13 @@ SELECT * EXCLUDE (total_orders_per_tenure, recency_adjusted, clv) FROM featured
 """
 
 
+def outlet_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same stored table for the outlet shops' customers: land their CSV exports, then preprocess the lines."""
+    output = fresh_folder(spark, "outlets")
+    ingest_files(spark, location(data_dir, INVOICE_FILES), output)
+    return preprocess(spark, raw_lines(spark, output).path, output).table
+
+
 def customer_features_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, straight from raw lines: ten features and the value target per customer."""
     return features.training_table(kept_lines(spark, data_dir))

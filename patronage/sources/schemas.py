@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from patronage.vocabulary import FEATURES
+from patronage.vocabulary import DERIVED_FEATURES
 
 
 @dataclass(frozen=True)
@@ -75,11 +75,18 @@ CUSTOMER_METRICS = TableSpec(
     },
 )
 
+# The metrics together with whichever derived features the table has.
+CUSTOMER_FEATURES = replace(
+    CUSTOMER_METRICS,
+    columns={**CUSTOMER_METRICS.columns, **dict.fromkeys(DERIVED_FEATURES, DoubleType())},
+    optional=DERIVED_FEATURES,
+)
+
 # Customers to score. Days can be fractional here, and the model decides which features must be present.
 SCORING_INPUT = TableSpec(
     "new_customers",
-    {"byte_offset": LongType(), "customer_id": LongType(), **dict.fromkeys(FEATURES, DoubleType())},
-    optional=("byte_offset", "customer_id", *FEATURES),
+    {"byte_offset": LongType(), **CUSTOMER_FEATURES.columns, "recency": DoubleType(), "tenure": DoubleType()},
+    optional=("byte_offset", *CUSTOMER_FEATURES.columns),
 )
 
 ANONYMOUS_INPUT = replace(SCORING_INPUT, name="anonymous_customers")

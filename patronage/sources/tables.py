@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructField, S
 from patronage.errors import InvalidSettingsError, MissingInputError, require_columns
 from patronage.functions.parsing import null_if_missing, parse_whole_number
 from patronage.sources import files
-from patronage.sources.schemas import TableSpec
+from patronage.sources.schemas import INVOICE_FILES, TableSpec
 from patronage.sources.versioned import list_commits, since_last_full
 
 CATALOG_PREFIX = "table:"
@@ -35,11 +35,24 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """The declared columns of a table, with their declared types.
 
+    The declaration is checked against a file's footer or header and not just handed to the reader, which would
+    fill an absent column with nulls. No type is ever guessed from the data.
+
     Raises `MissingInputError` if there is no such table, and `MissingColumnsError` if it lacks required columns.
     """
     return _conform(_read_as_stored(spark, location, spec), spec, location)
 
 
+def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """One row per delivered export, from a table of them or from CSV files, whose path and time make the id."""
+    if not _is_csv(location):
+        return read_table(spark, location, INVOICE_FILES)
+    _require_exists(spark, location)
+    exports = spark.read.format("binaryFile").load(location)
+    file_id = F.xxhash64("path", "modificationTime")
+    return exports.select(file_id.alias("file_id"), F.col("path").alias("file_name"), "content")
+
+
 def stream_table(spark: SparkSession, location: str, spec: TableSpec, max_files_per_batch: int) -> DataFrame:
     """Like `read_table`, as a stream of the files that arrive. Columns are checked before the stream starts."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -96,11 +109,15 @@ def _catalog_name(spark: SparkSession, location: str) -> str:
     return name
 
 
+def _require_exists(spark: SparkSession, location: str) -> None:
+    if not files.exists(spark, location):
+        raise MissingInputError(f"There is no table at {location}")
+
+
 def _read_as_stored(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(spark, location))
-    if not files.exists(spark, location):
-        raise MissingInputError(f"There is no table at {location}")
+    _require_exists(spark, location)
     if not _is_csv(location):
         commits = since_last_full(list_commits(spark, location))
         return spark.read.parquet(*[commit.folder for commit in commits] or [location])

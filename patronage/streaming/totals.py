@@ -4,7 +4,8 @@ Each is a single streaming aggregate in update mode: lines are combined before t
 only the state of its own groups. Running totals never fall, so the current one is the largest ever stored.
 
 Streams cannot count distinct values directly. The aggregate therefore also has a group for each counted value,
-which remembers the time of the batch that first brought it. A batch adds up the values that are new to it.
+which remembers the first and the last batch that brought it. Where the two are the same, the value is new
+and adds 1 to the stored count.
 """
 
 from collections.abc import Sequence
@@ -106,11 +107,10 @@ def _running_totals(stream: DataFrame, key: str, totals: Sequence[Column], disti
     aggregated = (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupingSets(groups, key, *distinct.values())
-        .agg(*totals, F.min("batch_time").alias("first_seen"))
+        .agg(*totals, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    is_new = F.col("first_seen") == F.current_timestamp()
     return aggregated.withColumns(
-        {name: (is_new & F.col(column).isNotNull()).cast("bigint") for name, column in distinct.items()}
+        {name: (F.col("is_new") & F.col(column).isNotNull()).cast("bigint") for name, column in distinct.items()}
     )
 
 

@@ -23,8 +23,10 @@ METRICS = (
     "frequency",
 )
 
+DERIVED_FEATURES = ("avg_days_between_orders", "total_orders_per_tenure", "monetary_value")
+
 # The candidates of automatic feature selection.
-FEATURES = (*METRICS, "avg_days_between_orders", "total_orders_per_tenure", "monetary_value")
+FEATURES = (*METRICS, *DERIVED_FEATURES)
 
 # What the value models learn from, unless features are selected automatically.
 MODEL_INPUTS = ("total_purchase_amount", "avg_order_value", "number_of_orders", "recency", "frequency")

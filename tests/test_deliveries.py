@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 from patronage.functions.parsing import MISSING_SPELLINGS
 from patronage.operators.deliveries import check_headers, unpack_records
 from patronage.plans import ingest
-from patronage.queries import lines as line_queries
-from patronage.sources.schemas import INVOICE_FILES
+from patronage.queries import customers, lines
+from patronage.sources.schemas import INVOICE_FILES, INVOICE_LINES
 from patronage.vocabulary import LINE_HEADERS
 from tests.builders import HEADER, arrow_table, awkward_files, frame, store
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 TITLES = list(LINE_HEADERS.values())
 
@@ -58,11 +58,25 @@ def test_header_checks(spark, data_dir, deliveries):
         header, _ = read_csv(content)
         missing = [title for title in TITLES if title not in header]
         expected.append((file_id, file_name, not missing, missing, [title for title in header if title not in TITLES]))
-    assert sorted(line_queries.check_file_columns(spark, data_dir).collect()) == sorted(expected)
+    assert sorted(lines.check_file_columns(spark, data_dir).collect()) == sorted(expected)
 
 
 def test_landed_records(spark, data_dir, deliveries):
-    assert_unpacked(line_queries.ingest_invoice_files_job(spark, data_dir), deliveries)
+    assert_unpacked(lines.ingest_invoice_files_job(spark, data_dir), deliveries)
+
+
+def test_outlet_customers_are_the_roll_up_of_the_records(spark, data_dir, deliveries, tmp_path):
+    store(tmp_path, "invoice_lines", arrow_table(expected_lines(deliveries), INVOICE_LINES))
+    expected = run_sql(customers.PREPROCESS_TRANSACTIONS_JOB_SQL, str(tmp_path))
+    assert_same_rows(customers.outlet_customer_features(spark, data_dir), expected)
+
+
+def test_a_folder_of_csv_files_is_landed_like_a_table_of_them(spark, tmp_path):
+    for file_id, _, content in awkward_files():
+        (tmp_path / f"{file_id}.csv").write_bytes(content or b"")
+    for _ in range(2):
+        landed = ingest.ingest_files(spark, str(tmp_path / "*.csv"), str(tmp_path / "out")).table
+    assert_unpacked(landed.drop("file_id"), awkward_files())
 
 
 @st.composite
