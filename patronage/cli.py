@@ -15,7 +15,7 @@ from patronage.plans import end_to_end, incremental, ingest, modelling, preproce
 from patronage.plans.report import JobResult
 from patronage.session import build_session
 from patronage.settings import RunSettings
-from patronage.sources.tables import FILE_FORMATS, write_table
+from patronage.sources.tables import FILE_FORMATS, read_config, write_table
 from patronage.streaming import lines, scores, totals
 from patronage.streaming.job import StreamJob
 
@@ -70,6 +70,7 @@ _SPECIAL_OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="patronage", description="Customer value analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
@@ -90,8 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, interval = COMMANDS[options.pop("command")], options.pop("interval", None)
     try:
         if "settings" in inspect.signature(job).parameters:
-            typed = {field.name: options.pop(field.name) for field in fields(RunSettings)}
-            options["settings"] = RunSettings.from_overrides(typed)
+            options["settings"] = _take_settings(options)
         match job(build_session(), **options):
             case StreamJob() as stream:
                 stream.start(interval).awaitTermination()
@@ -104,11 +104,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _take_settings(options: dict) -> RunSettings:
+    """Remove the settings from `options`. Single ones win over a stored configuration, and that over the defaults."""
+    typed = {field.name: value for field in fields(RunSettings) if (value := options.pop(field.name)) is not None}
+    table, config_id = options.pop("config_table"), options.pop("config_id")
+    if (table is None) != (config_id is None):
+        raise InvalidSettingsError("Give both --config-table and --config-id, or neither")
+    stored = read_config(build_session(), table, config_id) if table else {}
+    return RunSettings.from_overrides(stored | typed)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "settings":
         group = command.add_argument_group("settings")
         for field in fields(RunSettings):
             group.add_argument(_flag(field.name), type=field.type, help=f"default: {field.default}")
+        group.add_argument("--config-table", help="a table of run configurations to take the other settings from")
+        group.add_argument("--config-id", type=int, help="the row of that table")
         return
     details = _SPECIAL_OPTIONS.get(parameter.name, {"type": int if parameter.annotation is int else str})
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}

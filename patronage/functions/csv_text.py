@@ -24,6 +24,7 @@ def raw_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field's text without its enclosing quotes, doubled quotes made single."""
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

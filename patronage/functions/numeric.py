@@ -25,10 +25,12 @@ def is_finite(value: Column | str) -> Column:
 
 
 def all_finite(columns: Sequence[str]) -> Column:
+    """Whether all these columns of a row are finite."""
     return reduce(and_, map(is_finite, columns))
 
 
 def finite_or_null(value: Column | str) -> Column:
+    """The number itself if it is finite. Aggregates skip the null that stands for NaN and infinity."""
     return F.when(is_finite(value), as_column(value))
 
 

@@ -18,6 +18,7 @@ _MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
 
 
 def null_if_missing(text: Column) -> Column:
+    """Null for any of the `MISSING_SPELLINGS`, otherwise the text unchanged."""
     return F.when(~text.isin(*MISSING_SPELLINGS), text)
 
 

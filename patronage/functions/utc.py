@@ -21,10 +21,12 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_hour(time: Column | str) -> Column:
+    """The number of the hour since the epoch in which an instant falls."""
     return _floor_divide(F.unix_micros(time), MICROS_PER_HOUR)
 
 
 def utc_date(time: Column | str) -> Column:
+    """The instant's calendar day."""
     return F.date_from_unix_date(_floor_divide(F.unix_micros(time), MICROS_PER_DAY))
 
 

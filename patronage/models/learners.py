@@ -39,6 +39,7 @@ class LinearModel:
     weights: dict[Scale, float]
 
     def predict(self, df: DataFrame, output: str = PREDICTION) -> DataFrame:
+        """Add the prediction, which is a plain column expression."""
         terms = (scale.standardized() * weight for scale, weight in self.weights.items())
         return df.withColumn(output, sum(terms, F.lit(self.mean_label)))
 
@@ -58,6 +59,7 @@ class TreeModel:
     inputs: tuple[str, ...]
 
     def predict(self, df: DataFrame, output: str = PREDICTION) -> DataFrame:
+        """Add the prediction to rows whose inputs are finite. `ValueModel` scores any row."""
         predicted = self.ensemble.transform(_assemble(df, self.inputs))
         return predicted.drop(_VECTOR).withColumnRenamed(self.ensemble.getPredictionCol(), output)
 
@@ -129,6 +131,7 @@ class BoostedTrees:
 
     @classmethod
     def of(cls, settings: RunSettings) -> "BoostedTrees":
+        """The learner of the value model under these settings."""
         return cls(settings.n_estimators, settings.random_state, settings.max_depth, settings.learning_rate)
 
     def fit(self, rows: DataFrame, inputs: Sequence[str], label: str = "clv") -> TreeModel:

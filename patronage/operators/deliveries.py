@@ -1,7 +1,4 @@
-"""Check and unpack CSV exports that are delivered as rows of (file_id, file_name, content).
-
-Everything here works row by row without a shuffle, on tables and on streams alike.
-"""
+"""Check and unpack CSV exports that are delivered as rows of (file_id, file_name, content)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +8,8 @@ from patronage.functions.parsing import null_if_missing, parse_whole_number
 from patronage.sources.schemas import INVOICE_LINES
 from patronage.vocabulary import LINE_HEADERS
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Per file: whether it is `accepted`, and its `missing_columns` and `extra_columns`."""
@@ -25,24 +24,35 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def unpack_records(deliveries: DataFrame) -> DataFrame:
-    """The data records of the accepted files as raw invoice lines, each with its `file_id`."""
+    """The data records of the accepted files as raw invoice lines, each with its `file_id`.
+
+    Ordinary files are unpacked where they are read. A large file is only cut into records there, and those are
+    spread over all tasks for the costlier work on their fields.
+    """
+    is_large = F.length("content") > LARGE_FILE_BYTES
+    spread = _records(deliveries.where(is_large)).repartition("file_id", "number")
+    records = _records(deliveries.where(~is_large)).union(spread)
+    records = records.withColumn("fields", csv_text.raw_fields(F.col("record")))
+    values = {
+        name: null_if_missing(csv_text.unquote(F.try_element_at("fields", F.col("position")[name])))
+        for name in LINE_HEADERS
+    }
+    lines = records.select("file_id", *[value.alias(name) for name, value in values.items()])
+    return lines.withColumn("customer_id", parse_whole_number(F.col("customer_id")))
+
+
+def _records(deliveries: DataFrame) -> DataFrame:
+    """Each data `record` of the accepted files, with its `number` and the `position` of each column in its file."""
     positions = F.struct(
         *[F.array_position("header", title).cast("int").alias(name) for name, title in LINE_HEADERS.items()]
     )
-    records = (
+    return (
         _with_header(deliveries)
         .where(F.size(_missing_columns()) == 0)
         .select("file_id", "document", positions.alias("position"))
         .select("file_id", "position", F.posexplode(csv_text.records(F.col("document"))).alias("number", "record"))
         .where(F.col("number") > 0)
-        .select("file_id", "position", csv_text.raw_fields(F.col("record")).alias("fields"))
     )
-    values = {
-        name: null_if_missing(csv_text.unquote(F.try_element_at("fields", F.col("position")[name])))
-        for name in LINE_HEADERS
-    }
-    lines = records.select("file_id", *[value.alias(name) for name, value in values.items()])
-    return lines.withColumn("customer_id", parse_whole_number(F.col("customer_id")))
 
 
 def _with_header(deliveries: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ class LineDigest:
 
     @classmethod
     def of(cls, lines: DataFrame) -> "LineDigest":
+        """Scan raw lines once. Rejected lines lose their keys, so they shrink to one row per reason."""
         keys = ["customer_id", "invoice", "stock_code", "country"]
         classified = cleaning.classify_lines(lines).select(
             "reason",

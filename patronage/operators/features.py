@@ -44,6 +44,7 @@ def merged_totals() -> list[Column]:
 
 
 def invoice_totals(kept: DataFrame, *finer_keys: Column | str) -> DataFrame:
+    """The `TOTALS` per customer and invoice. A customer's lines without an invoice form one row."""
     return kept.groupBy("customer_id", "invoice", *finer_keys).agg(*line_totals())
 
 
@@ -103,6 +104,7 @@ def customer_metrics_with_country(kept: DataFrame) -> DataFrame:
 
 
 def with_derived_features(metrics: DataFrame) -> DataFrame:
+    """Add days per order, orders per year and `monetary_value`, which is the total again."""
     return metrics.withColumns(
         {
             "avg_days_between_orders": F.col("tenure") / _at_least("number_of_orders", 1),

@@ -30,6 +30,7 @@ def overall(kept: DataFrame) -> DataFrame:
 
 
 def by_country_and_month(kept: DataFrame) -> DataFrame:
+    """Distinct counts, lines and revenue per country, null included, and month of the invoice time."""
     month = utc_month("invoice_date").alias("invoice_month")
     return kept.groupBy("country", month).agg(*distinct_counts(), *_volume())
 

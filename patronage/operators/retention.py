@@ -13,13 +13,14 @@ QUINTILES = (0.2, 0.4, 0.6, 0.8)
 def rfm_scores(metrics: DataFrame) -> DataFrame:
     """Score each customer's recency, orders and spend from 1 to 5 by exact quintile, 5 being the best.
 
-    A value equal to a cut takes the worse score, so the many customers with a single order all score 1.
+    A value equal to a cut takes the worse score, so the many customers with a single order all score 1. Spend is
+    compared in cents, since equal sums can differ in their last bits.
     """
     lower_is_better = metrics.select(
         "customer_id",
         "recency",
         F.negative("number_of_orders").alias("orders"),
-        F.negative("total_purchase_amount").alias("spend"),
+        F.negative(F.round("total_purchase_amount", 2)).alias("spend"),
     )
     cuts = column_quantiles(lower_is_better, ["recency", "orders", "spend"], QUINTILES)
 

@@ -39,6 +39,7 @@ def percentiles(settings: RunSettings) -> list[float]:
 
 
 def exact_thresholds(scores: DataFrame, score: str = "predicted_clv", settings: RunSettings = DEFAULTS) -> Thresholds:
+    """The configured quantiles of the finite scores."""
     return Thresholds(*exact_quantiles(scores, finite_or_null(score), percentiles(settings)).values)
 
 

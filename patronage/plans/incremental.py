@@ -1,5 +1,6 @@
 """Keep stored customer features and scores current without recomputing them."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.utc import utc_quarter
 from patronage.operators import cleaning, features, scores
 from patronage.plans.report import JobResult, finish
+from patronage.session import run_concurrently
 from patronage.sources import files
 from patronage.sources.schemas import CUSTOMER_SCORES, LOADED_LINES, SCORE_UPDATES
 from patronage.sources.tables import read_table
@@ -39,9 +41,9 @@ class FeatureStore:
     def apply(self, lines: DataFrame, load_key: Column | None = None) -> int:
         """Merge the lines that are not applied yet, as one load or one per `load_key`, and count the loads.
 
-        `load_key` must rise with `loaded_at`. Each load reads only its own range of `loaded_at`.
+        `load_key` must rise with `loaded_at`. Each load reads only its own range of `loaded_at`, and does so
+        while the load before it is being merged.
         """
-        self._merge_landed_loads()
         applied = self._invoices.latest_version()
         loads = lines.where(_loaded_after(applied)).groupBy([] if load_key is None else [load_key])
         ends = loads.agg(F.max(F.unix_micros("loaded_at")).alias("mark")).dropna()
@@ -49,14 +51,16 @@ class FeatureStore:
         kept = cleaning.clean_lines(lines)
         for previous, mark in pairwise([applied, *marks]):
             load = kept.where(_loaded_after(previous) & ~_loaded_after(mark))
-            self._invoices.commit(mark, features.invoice_totals(load))
-            self._merge_landed_loads()
+            land = partial(self._invoices.commit, mark, features.invoice_totals(load))
+            run_concurrently(lines.sparkSession, [land, self._merge_landed_loads])
+        self._merge_landed_loads()
         return len(marks)
 
     def _merge_landed_loads(self) -> None:
         """Bring the customers up to the invoices. This also completes a run that stopped between the two."""
+        unmerged = self._invoices.commits_after(self._customers.latest_version())
         landed = self._invoices.commits()
-        for pending in self._invoices.commits_after(self._customers.latest_version()):
+        for pending in unmerged:
             load = self._invoices.read_commits([pending])
             earlier = self._invoices.read_commits(landed[: landed.index(pending)])
             # An invoice that continues from an earlier load takes its order back. The history is only probed
@@ -80,9 +84,11 @@ class ScoreStore:
         return self._table.latest_version() is not None
 
     def store_baseline(self, baseline: DataFrame) -> None:
+        """Add undated scores. A customer's highest counts until they have a dated one."""
         self._table.commit(self._table.next_version(), scores.baseline_entries(baseline))
 
     def merge(self, updates: DataFrame) -> None:
+        """Add dated scores. An older one never replaces a newer one, however late it comes."""
         self._table.commit(self._table.next_version(), scores.update_entries(updates))
 
     def read(self) -> DataFrame:

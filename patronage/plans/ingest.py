@@ -26,6 +26,7 @@ def file_checks(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def raw_lines(spark: SparkSession, output: str) -> VersionedTable:
+    """The records of all accepted files so far. Its path can be given to `preprocess`."""
     return VersionedTable(spark, files.join(output, "raw_lines"), _LINES_DDL)
 
 

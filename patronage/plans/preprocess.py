@@ -34,12 +34,12 @@ def preprocess(spark: SparkSession, lines: str, output: str, file_format: str =
         "preprocess",
         output,
         stored,
-        rejections=cleaning.waterfall(digest.outcomes()),
-        kept_lines=digest.overview(),
-        missing_values=profiling.null_profile(stored),
-        rule_violations=profiling.quality_checks(stored),
-        metrics=profiling.describe(stored, METRICS),
-        first_customers=profiling.first_customers(stored),
+        rejections=lambda: cleaning.waterfall(digest.outcomes()),
+        kept_lines=digest.overview,
+        missing_values=lambda: profiling.null_profile(stored),
+        rule_violations=lambda: profiling.quality_checks(stored),
+        metrics=lambda: profiling.describe(stored, METRICS),
+        first_customers=lambda: profiling.first_customers(stored),
     )
 
 

@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
@@ -29,8 +30,8 @@ class JobResult:
 def finish(job: str, output: str, table: DataFrame, **sections: Any) -> JobResult:
     """Compute the report's sections, log them and store them as `<job>_report.json` in `output`.
 
-    Sections are summaries for people. One that is a DataFrame shows at most `MAX_ROWS_SHOWN` rows; a job that
-    reports on anything longer stores that as a table as well.
+    Sections are plain values, DataFrames or functions that give them, and are computed side by side. They are for
+    people: a DataFrame shows at most `MAX_ROWS_SHOWN` rows, and a job stores anything longer as a table as well.
     """
     spark = table.sparkSession
     contents = run_concurrently(spark, [partial(_plain, content) for content in sections.values()])
@@ -46,6 +47,8 @@ def _plain(content: Any) -> Any:
     match content:
         case DataFrame():
             return [_plain(row.asDict()) for row in content.take(MAX_ROWS_SHOWN)]
+        case Callable():
+            return _plain(content())
         case dict():
             return {key: _plain(value) for key, value in content.items()}
         case list() | tuple():

@@ -76,6 +76,7 @@ def run_stamp(run_time: datetime | None = None) -> str:
 
 
 def export_paths(output: str, stamp: str) -> dict[str, str]:
+    """Where `export_run` puts the detail and the summary."""
     return {part: table_path(output, f"tier_{part}_{stamp}", "csv") for part in ("detail", "summary")}
 
 

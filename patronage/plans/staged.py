@@ -66,6 +66,7 @@ class StagedRun:
         return self.table(stage)
 
     def is_finished(self, stage: str) -> bool:
+        """Whether the stage's stored output is complete and stems from the present inputs and settings."""
         upstream = STAGES[stage]
         is_current = self._state(stage).get("origin") == self._origin(stage)
         return is_current and (upstream is None or self.is_finished(upstream))

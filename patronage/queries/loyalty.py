@@ -27,7 +27,7 @@ RFM_SCORES_SQL = f"""
 WITH {WEB_CUSTOMERS_CTE}
 SELECT customer_id, {SCORE_TEMPLATE.format(merit="-recency")} AS recency_score,
     {SCORE_TEMPLATE.format(merit="number_of_orders")} AS orders_score,
-    {SCORE_TEMPLATE.format(merit="total_purchase_amount")} AS spend_score
+    {SCORE_TEMPLATE.format(merit="round(total_purchase_amount, 2)")} AS spend_score
 FROM customers
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructField, S
 from patronage.errors import InvalidSettingsError, MissingInputError, require_columns
 from patronage.functions.parsing import null_if_missing, parse_whole_number
 from patronage.sources import files
-from patronage.sources.schemas import INVOICE_FILES, TableSpec
+from patronage.sources.schemas import INVOICE_FILES, RUN_CONFIGS, TableSpec
 from patronage.sources.versioned import list_commits, since_last_full
 
 CATALOG_PREFIX = "table:"
@@ -88,6 +88,14 @@ def collect_settings(configs: DataFrame) -> list[Row]:
     return rows
 
 
+def read_config(spark: SparkSession, location: str, config_id: int) -> dict[str, float | int | None]:
+    """One row of a table of run configurations, as overrides for `RunSettings`."""
+    row = read_table(spark, location, RUN_CONFIGS).where(F.col("config_id") == config_id).drop("config_id").first()
+    if row is None:
+        raise InvalidSettingsError(f"There is no configuration {config_id} in {location}")
+    return row.asDict()
+
+
 def _is_csv(location: str) -> bool:
     return location.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 

@@ -15,6 +15,8 @@ _MARKER = "_COMMITTED"
 
 
 class Commit(NamedTuple):
+    """A finished folder, holding either the whole table or only what changed."""
+
     version: int
     is_full: bool
     folder: str
@@ -76,6 +78,7 @@ class VersionedTable:
         return self.spark.read.schema(self.ddl).parquet(*[commit.folder for commit in commits])
 
     def read(self) -> DataFrame:
+        """The table as of its latest commit. Later commits leave the returned DataFrame as it is."""
         live = self.live_commits()
         rows = self.read_commits(live)
         return self.combine(rows).select(rows.columns) if self.combine and len(live) > 1 else rows

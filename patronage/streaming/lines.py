@@ -35,6 +35,7 @@ class LineCleaner(StreamJob):
         return self._stream(LOADED_LINES).writeStream.foreachBatch(self._store)
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
+        # Each table reads the batch for itself, which costs less than caching lines with their long descriptions.
         run_concurrently(
             self.spark,
             [

@@ -95,6 +95,15 @@ def test_any_well_formed_export_is_read_back(spark, contents):
     assert_unpacked(unpack_records(frame(spark, deliveries, INVOICE_FILES)), deliveries)
 
 
+def test_a_large_file_is_spread_over_tasks_and_loses_no_record(spark, monkeypatch):
+    monkeypatch.setattr("patronage.operators.deliveries.LARGE_FILE_BYTES", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    unpacked = unpack_records(frame(session, awkward_files(), INVOICE_FILES))
+    assert_unpacked(unpacked, awkward_files())
+    assert len(set(unpacked.where("file_id = 0").selectExpr("spark_partition_id()").collect())) > 1
+
+
 def test_a_very_long_quoted_field(spark):
     description = 'a "b", c\n' * 50_000
     quoted = description.replace('"', '""')

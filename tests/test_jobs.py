@@ -225,3 +225,21 @@ def test_command_line_passes_locations_and_settings(command_line, awkward_dir, t
 def test_command_line_reports_bad_input_with_its_exit_status(command_line, tmp_path, caplog):
     assert command_line(f"score --model {tmp_path} --customers {tmp_path} --output {tmp_path}") == 1
     assert "There is no saved model" in caplog.text
+
+
+def test_command_line_takes_settings_from_a_stored_configuration(command_line, awkward_dir, tmp_path):
+    scores, configs = paths(awkward_dir, "customer_scores", "run_configs")
+    export = f"export --scores {scores} --output {tmp_path} --run-time 2025-01-02T03:04:05 --config-table {configs}"
+    swapped, unknown = 3, 99
+    assert command_line(f"{export} --config-id {swapped}") == command_line(f"{export} --config-id {unknown}") == 1
+    assert command_line(f"{export} --config-id {swapped} --high-percentile 0.7") == 0
+    summary = read_csv_folder(tmp_path / "tier_summary_20250102_030405.csv")
+    assert summary.clv_segment.tolist() == ["High Value", "Low Value"]
+
+
+def test_command_line_runs_streams_and_queries(command_line, awkward_dir, tmp_path, capsys):
+    (raw,) = paths(awkward_dir, "invoice_lines")
+    assert command_line(f"stream-rejections --source {raw} --output {tmp_path}") == 0
+    assert "retention_pct" in capsys.readouterr().out
+    assert command_line(f"query --name tier_distribution --data-dir {awkward_dir} --output {tmp_path}") == 0
+    assert len(pd.read_parquet(tmp_path / "tier_distribution.parquet")) == 3
