@@ -60,6 +60,30 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
+_HELP = {
+    "baseline": "undated scores that the job starts from",
+    "configs": "table of the settings to try",
+    "customers": "table with one row of metrics per customer",
+    "data_dir": "folder that holds one <table>.parquet per table",
+    "deliveries": "glob of CSV exports, or a table of their contents",
+    "file_format": "format of the tables that are written",
+    "lines": "raw invoice lines",
+    "max_files_per_batch": "largest number of new files that one batch takes",
+    "model": "folder of the saved model",
+    "months": "replace only the months in which these days fall",
+    "name": "name of the query",
+    "new_customers": "features of the customers to score",
+    "output": "folder for the results",
+    "playbook": "table of marketing actions per tier",
+    "rewrite_every": "batches between full copies of a keyed table",
+    "run_time": "time that names the exports; default: now, in UTC",
+    "scores": "table of customer_id and predicted_clv",
+    "source": "folder, glob or table in which new rows arrive",
+    "stage": "run only this stage, even if it is finished",
+    "strict": "fail on unparsable dates and numbers instead of dropping their lines",
+    "updates": "later scores with their scored_at",
+}
+
 _SPECIAL_OPTIONS = {
     "file_format": {"choices": FILE_FORMATS},
     "stage": {"choices": list(staged.STAGES)},
@@ -124,7 +148,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     details = _SPECIAL_OPTIONS.get(parameter.name, {"type": int if parameter.annotation is int else str})
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-    command.add_argument(_flag(parameter.name), **details, **presence)
+    command.add_argument(_flag(parameter.name), help=_HELP.get(parameter.name), **details, **presence)
 
 
 def _flag(name: str) -> str:

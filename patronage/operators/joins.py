@@ -12,13 +12,15 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return df.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, n_table_rows: int | None = None) -> DataFrame:
     """Inner join of `rows` with a `table` that has one row per key.
 
-    One scan of the key column finds at most 100 candidates, among them every key with over 1% of the rows.
-    Their rows are salted by the partition they come from, which a retry does not change, and their row of
-    `table` is copied once per salt.
+    A table that was counted and found small is broadcast. Otherwise one scan of the key column finds at most 100
+    candidates, among them every key with over 1% of the rows. Their rows are salted by the partition they come
+    from, which a retry does not change, and their row of `table` is copied once per salt.
     """
+    if n_table_rows is not None and n_table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
     (candidates,) = rows.where(F.col(key).isNotNull()).freqItems([key], DOMINANT_SHARE).first()
     is_dominant = F.col(key).isin(candidates)
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -80,7 +80,7 @@ class TierHistory(StreamJob):
         # Of the scores before `since` only the last matters. They share a null instant and collapse into it.
         instant = F.when(F.col("scored_at") >= F.col("since"), F.col("scored_at"))
         affected = (
-            lookup_join(stored, earliest, "customer_id")
+            lookup_join(stored, earliest, "customer_id", earliest.count())
             .select(*_SCORE, instant.alias("instant"))
             .unionByName(updates.withColumn("instant", F.col("scored_at")))
             .groupBy("customer_id", "instant")
