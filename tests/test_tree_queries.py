@@ -4,6 +4,7 @@ Every test runs twice: on hand-made tables with the ensembles cut to three trees
 sample data with all their 100 or 200 trees.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import cache
 from math import sqrt
@@ -16,6 +17,23 @@ from patronage import queries
 from patronage.models.learners import BoostedTrees, RandomForest
 from tests.comparing import assert_tiered_by_quantiles, assert_tiered_by_thresholds
 
+TRAINING_QUERIES = (
+    "tune_boosted_model",
+    "staged_run_with_restart",
+    "train_save_predict_job",
+    "end_to_end_value_job",
+    "forecast_future_spend",
+    "model_comparison_job",
+    "cross_validated_r2",
+    "end_to_end_run_summary",
+    "boosted_holdout_predictions",
+    "prediction_intervals",
+    "tree_feature_importance",
+    "recursive_feature_elimination",
+    "feature_selection_job",
+    "forest_holdout_predictions",
+)
+
 
 def with_three_trees(fit):
     return lambda learner, *arguments: fit(replace(learner, n_trees=min(learner.n_trees, 3)), *arguments)
@@ -32,7 +50,11 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
-    return cache(lambda name: queries.catalogue()[name](spark, data_dir).toPandas())
+    """A query's result by name. The queries that train are started together, since each leaves most cores idle."""
+    run = cache(lambda name: queries.catalogue()[name](spark, data_dir).toPandas())
+    with ThreadPoolExecutor(5) as pool:
+        started = {name: pool.submit(run, name) for name in TRAINING_QUERIES}
+    return lambda name: started[name].result() if name in started else run(name)
 
 
 @pytest.fixture(scope="module")
