@@ -38,6 +38,12 @@ def is_empty_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path) and not file_system.listStatusIterator(path).hasNext()
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def signature(spark: SparkSession, location: str) -> str:
     """Text that changes when a file or a table folder is rewritten."""
     file_system, path = _resolve(spark, location)
@@ -46,16 +52,19 @@ def signature(spark: SparkSession, location: str) -> str:
     return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"
 
 
-def write_json(spark: SparkSession, location: str, content: Any) -> None:
-    encoded = json.dumps(content, indent=2).encode()
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(encoded)
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, location: str, content: Any) -> None:
+    write_bytes(spark, location, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The content of a JSON file, or None if it is absent or was only half written."""
     if not is_file(spark, location):
