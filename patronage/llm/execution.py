@@ -23,6 +23,7 @@ SMALL_FILE_BYTES = 32 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE_ARCHIVE = "patronage-for-workers.zip"
+_MORE_PARTITIONS_THAN_ANY_JOB = 2**24
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -38,6 +39,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def for_skewed_join(aggregated: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows among which one key may dominate.
+
+    Spark splits the skewed partitions of a join only if both sides come straight from a shuffle. An aggregate on the
+    join key would skip its own, so it is made to forget its partitioning. No partitions are merged by this.
+    """
+    return aggregated.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table of a few small files to all cores. A larger one has enough splits and is not shuffled."""
     spark = table.sparkSession

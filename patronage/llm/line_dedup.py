@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.columns import WHITESPACE, digest, or_empty, row_key, select_texts, whole_row
-from patronage.llm.execution import materialize
+from patronage.llm.execution import for_skewed_join, materialize
 
 MAX_FREQUENT_LINES = 100_000
 
@@ -127,7 +127,8 @@ def _apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     lines = F.split(text, "\n")
     kept_text = F.when(F.col("keep_bitmap").isNull(), text).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     # Hashing the bitmaps spares the texts a sort.
-    joined = docs.select(row_key(), whole_row()).join(bitmaps.drop("doc_id").hint("shuffle_hash"), "row_key", "left")
+    hashed = for_skewed_join(bitmaps.drop("doc_id")).hint("shuffle_hash")
+    joined = docs.select(row_key(), whole_row()).join(hashed, "row_key", "left")
     return joined.select(
         "row",
         F.size(lines).cast("long").alias("n_lines"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.errors import require_columns
 from patronage.llm.columns import let, row_key, select_texts
-from patronage.llm.execution import materialize
+from patronage.llm.execution import for_skewed_join, materialize
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def find_secrets(
     return (
         _with_spans(matches.drop("holder").distinct())
         .where("is_long_enough")
-        .join(ownership, "value_hash")
+        .join(for_skewed_join(ownership), "value_hash")
         .withColumn("verdict", verdict)
         .where(is_base | (F.col("verdict") == "live"))
         .withColumn("covered_to", F.coalesce(F.max("end").over(earlier), F.lit(0)))
@@ -93,7 +93,7 @@ def findings_per_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
     lists = findings.groupBy("row_key").agg(ordered["finding"].alias("findings"))
     return (
         select_texts(docs, row_key())
-        .join(lists, "row_key", "left")
+        .join(for_skewed_join(lists), "row_key", "left")
         .select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
     )
 

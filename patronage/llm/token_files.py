@@ -65,12 +65,13 @@ class TokenFiles:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        if not files.exists(self.spark, files.join(self.folder, "manifest", "*.parquet")):
+            raise MissingInputError(f"There are no finished token files in {self.folder}")
+
     def manifest(self) -> DataFrame:
         """One row per shard."""
-        location = files.join(self.folder, "manifest")
-        if not files.exists(self.spark, location):
-            raise MissingInputError(f"There are no finished token files in {self.folder}")
-        return self.spark.read.schema(MANIFEST_COLUMNS).parquet(location)
+        return self.spark.read.schema(MANIFEST_COLUMNS).parquet(files.join(self.folder, "manifest"))
 
     def documents(self) -> DataFrame:
         """`doc_id`, `start`, `n_tokens` and `token_ids`. Filters on `doc_id` and the choice of columns reach Parquet."""
