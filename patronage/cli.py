@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage import queries
@@ -65,29 +66,35 @@ _HELP = {
     "configs": "table of the settings to try",
     "customers": "table with one row of metrics per customer",
     "data_dir": "folder that holds one <table>.parquet per table",
+    "date_formats": "forms in which invoice dates are written, such as yyyy-MM-dd; the first that fits counts",
     "deliveries": "glob of CSV exports, or a table of their contents",
     "file_format": "format of the tables that are written",
     "lines": "raw invoice lines",
     "max_files_per_batch": "largest number of new files that one batch takes",
+    "merge_every": "number of a table's folders that are merged into one",
     "model": "folder of the saved model",
     "months": "replace only the months in which these days fall",
+    "n_clusters": "number of k-means segments",
     "name": "name of the query",
     "new_customers": "features of the customers to score",
     "output": "folder for the results",
     "playbook": "table of marketing actions per tier",
-    "rewrite_every": "batches between full copies of a keyed table",
     "run_time": "time that names the exports; default: now, in UTC",
+    "score_column": "column that holds the scores",
     "scores": "table of customer_id and predicted_clv",
     "source": "folder, glob or table in which new rows arrive",
     "stage": "run only this stage, even if it is finished",
+    "steady_sums": "learn from amounts cut to single precision, for features that each run sums anew",
     "strict": "fail on unparsable dates and numbers instead of dropping their lines",
+    "text_ids": "keep customer ids as text, also those that are no whole numbers",
     "updates": "later scores with their scored_at",
 }
 
 _SPECIAL_OPTIONS = {
     "file_format": {"choices": FILE_FORMATS},
     "stage": {"choices": list(staged.STAGES)},
-    "strict": {"action": "store_true"},
+    "date_formats": {"nargs": "+", "metavar": "FORMAT"},
+    **dict.fromkeys(("steady_sums", "strict", "text_ids"), {"action": "store_true"}),
     "months": {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
     "run_time": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
 }
@@ -125,6 +132,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     except PatronageError as error:
         log.error("%s", error)
         return 1
+    except PySparkException as error:
+        # Some input is only found to be bad while a task reads it.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        log.error("%s", error.getMessageParameters()["errorMessage"])
+        return 1
     return 0
 
 

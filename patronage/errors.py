@@ -29,6 +29,14 @@ class UnparsableInputError(PatronageError, ValueError):
     """A strict run met dates or numbers that cannot be read."""
 
 
+class ChangedInputError(PatronageError, ValueError):
+    """A file or a load that was already taken in has other content now."""
+
+
+class UnsupportedInputError(PatronageError, ValueError):
+    """An input cannot be read in the way that was asked for without losing rows."""
+
+
 class InvalidSettingsError(PatronageError, ValueError):
     """A setting is unknown, missing or out of range."""
 

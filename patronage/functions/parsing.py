@@ -3,18 +3,37 @@
 Spark's casts accept too much ("1d", "0x1p3", a bare year), so a pattern decides first what may be cast.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronage.errors import InvalidSettingsError
 from patronage.functions.numeric import finite_or_null
 
 # The ways in which CSV exports spell a missing value.
 MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None", "<NA>")
 
+ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
+DATE_FORMATS = (ISO_FORMAT, "M/d/yyyy H:mm")
+
 _NOT_IN_A_DECIMAL = "[^-+. eE0123456789]"
 _WHOLE_NUMBER = r"\A *+([+-]?+\d++)(?:\.0*+)?+ *+\z"
-_YEAR_FIRST = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
+
+# The fields that a date form can have: the part of the time that each gives, and the digits that it takes.
+_DATE_FIELDS = {
+    "yyyy": ("year", r"(?!0000)\d{4}"),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "d": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "mm": ("minute", r"\d\d"),
+    "ss": ("second", r"\d\d"),
+    "SSS": ("fraction", r"\d{1,9}"),
+}
 
 
 def null_if_missing(text: Column) -> Column:
@@ -32,10 +51,37 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), F.regexp_extract(text, _WHOLE_NUMBER, 1)).try_cast("bigint")
 
 
-def parse_utc_time(text: Column) -> Column:
-    """A timestamp from `yyyy-MM-dd HH:mm:ss` or `M/d/yyyy H:mm`, read as UTC in any session time zone."""
-    text = F.trim(text)
-    year_first = F.when(text.rlike(_YEAR_FIRST) & ~text.startswith("0000"), text).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00")
-    )
-    return F.concat(year_first, F.lit("Z")).try_cast("timestamp")
+def text_id(text: Column) -> Column:
+    """An id as it is written, except that "17.0", which is how spreadsheets export it, is "17"."""
+    return F.regexp_replace(text, r"\A(\d++)\.0\z", "$1")
+
+
+def parse_utc_time(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """A timestamp from the first of `formats` in which the text is a real time, read as UTC in any session time zone.
+
+    A form is made of yyyy, MM or M, dd or d, and optionally HH or H, mm, ss and SSS. Other letters go in single quotes.
+    """
+    if not formats:
+        raise InvalidSettingsError("Give at least one date format")
+    return F.coalesce(*[_parse_in_format(F.trim(text), form) for form in formats])
+
+
+def _parse_in_format(text: Column, form: str) -> Column:
+    pattern, parts = "", []
+    for match in re.finditer(r"'[^']*'|([A-Za-z])\1*|.", form):
+        if match[1] and match[0] not in _DATE_FIELDS:
+            raise InvalidSettingsError(f"The date format {form} has the unknown field {match[0]}")
+        if match[1]:
+            part, digits = _DATE_FIELDS[match[0]]
+            parts.append(part)
+            pattern += f"({digits})"
+        else:
+            pattern += re.escape(match[0].strip("'"))
+    if not {"year", "month", "day"} <= set(parts):
+        raise InvalidSettingsError(f"The date format {form} needs a year, a month and a day")
+
+    groups = dict.fromkeys(("hour", "minute", "second", "fraction"), "00")
+    groups |= {part: f"${number}" for number, part in enumerate(parts, start=1)}
+    whole, in_iso_order = rf"\A{pattern}\z", "{year}-{month}-{day} {hour}:{minute}:{second}.{fraction}".format(**groups)
+    iso = text if form == ISO_FORMAT else F.regexp_replace(text, whole, in_iso_order)
+    return F.concat(F.when(text.rlike(whole), iso), F.lit("Z")).try_cast("timestamp")

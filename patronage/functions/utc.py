@@ -38,3 +38,14 @@ def utc_month(time: Column | str) -> Column:
 def utc_quarter(time: Column | str) -> Column:
     """The first day of the instant's calendar quarter."""
     return F.trunc(utc_date(time), "quarter")
+
+
+def from_utc_clock(value: Column) -> Column:
+    """The instant at which clocks in UTC show a date's midnight, or a time that has no zone."""
+    return F.concat(value.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def utc_text(time: Column | str) -> Column:
+    """An instant as `yyyy-MM-dd HH:mm:ss` in UTC, with the fraction of its second if it has one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")

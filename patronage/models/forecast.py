@@ -6,6 +6,7 @@ from patronage.functions.numeric import all_finite
 from patronage.models import splits
 from patronage.models.learners import BoostedTrees
 from patronage.models.value_model import ValueModel
+from patronage.operators.features import with_steady_sums
 from patronage.operators.history import HORIZON_DAYS, split_at_cutoff
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.vocabulary import MODEL_INPUTS
@@ -18,6 +19,6 @@ def forecast_spend(kept: DataFrame, settings: RunSettings = DEFAULTS, horizon_da
     """
     customers = splits.with_split(split_at_cutoff(kept, horizon_days), settings)
     learnable = splits.training_rows(customers).where(all_finite([*MODEL_INPUTS, "future_spend"]))
-    model = ValueModel.fit(learnable, MODEL_INPUTS, BoostedTrees.of(settings), label="future_spend")
+    model = ValueModel.fit(with_steady_sums(learnable), MODEL_INPUTS, BoostedTrees.of(settings), label="future_spend")
     predicted = model.predict(customers, "predicted_spend")
     return predicted.select("customer_id", "is_test", "future_spend", "predicted_spend")

@@ -1,39 +1,29 @@
-"""k-means with restarts, in a few passes over the data.
-
-Spark ML's k-means has no restarts, and running it ten times reads the table many hundreds of times. Here
-Spark first totals all points on a grid of bounded size. The restarts are tried on the grid's weighted cells,
-and only the winner is iterated on the points themselves, one aggregate per step.
-"""
+"""k-means with restarts: Spark ML's, fitted from several seeds side by side."""
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
-from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import InvalidSettingsError
+from patronage.models.training_rows import balanced_tasks
+from patronage.operators.moments import fit_scales
+from patronage.session import checkpoint, run_concurrently
 from patronage.vocabulary import DEFAULT_SEED
 
 N_STARTS = 10
-MAX_GRID_CELLS = 50_000
-
-_CELLS_PER_UNIT_VOLUME = 256
-_MAX_STEPS = 300
-# Iteration ends when a step gains less than this share of the summed squared distance.
-_TOLERANCE = 1e-4
-# A grid is laid again, finer, when the clusters turn out this much tighter than it assumed.
-_REGRID_RATIO = 8
-
-
-class _Groups(NamedTuple):
-    """Groups of points: their sizes, their means, and the summed squared distance of the points to those means."""
 
-    sizes: np.ndarray
-    means: np.ndarray
-    scatter: float
+_BREAK_EVEN_POINTS = 50_000
+# Iteration ends when no centre moves by more than this share of the points' typical distance to their centre.
+_TOLERANCE = 0.005
+# The starts are run again, with a finer tolerance, when the clusters turn out this much tighter than assumed.
+_TIGHTER_RATIO = 8
 
 
 def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
@@ -47,79 +37,39 @@ def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def fit_centres(
-    df: DataFrame, coordinates: Sequence[str], k: int, n_starts: int = N_STARTS, seed: int = DEFAULT_SEED
-) -> np.ndarray:
-    """The centres of `k` clusters of finite points, by falling first coordinate.
+class Points:
+    """The distinct finite points of a table, weighted by their repeats and checkpointed for any number of fits.
 
-    There are fewer if there are fewer distinct points. A table without rows gets one centre at the origin.
+    Their layout depends on the points alone, so a seed gives the same start whatever order the rows came in.
     """
-    points = df.select([F.col(name).cast("double") for name in coordinates])
-    everything = _total(points, [])
-    n = everything.sizes.sum()
-    if n == 0:
-        return np.zeros((1, len(coordinates)))
-
-    centres, radius, assumed_radius = everything.means, math.sqrt(everything.scatter / n), math.inf
-    while 0 < radius < assumed_radius / _REGRID_RATIO:
-        grid = _grid(points, centres, radius)
-        rng = np.random.default_rng(abs(seed))
-        cost, centres = min((_one_start(grid, k, rng) for _ in range(n_starts)), key=lambda start: start[0])
-        assumed_radius, radius = radius, math.sqrt((cost + grid.scatter) / n)
-
-    for _ in range(_MAX_STEPS):
-        clusters = _total(points, [nearest_centre(coordinates, centres)])
-        gain = clusters.sizes @ _squared_distances(clusters.means, centres).min(axis=1)
-        centres = clusters.means
-        if gain <= _TOLERANCE * clusters.scatter:
-            break
-    return centres[np.argsort(-centres[:, 0], kind="stable")]
-
-
-def _total(points: DataFrame, keys: list[Column]) -> _Groups | None:
-    """Total the points by `keys`, or return None if that makes more than `MAX_GRID_CELLS` groups."""
-    names = points.columns
-    keyed = points.groupBy([key.alias(f"key_{index}") for index, key in enumerate(keys)])
-    totals = keyed.agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, names)).alias("mean"),
-        reduce(add, map(F.var_pop, names)).alias("variance"),
-    )
-    rows = sorted(totals.where(F.col("size") > 0).take(MAX_GRID_CELLS + 1))
-    if len(rows) > MAX_GRID_CELLS:
-        return None
-    sizes, means, variances = (np.array([row[name] for row in rows], float) for name in ("size", "mean", "variance"))
-    return _Groups(sizes, means, float(sizes @ variances))
-
-
-def _grid(points: DataFrame, centres: np.ndarray, radius: float) -> _Groups:
-    """Cells that are fine within `radius` of a centre and widen with the distance, so long tails need few."""
-    names = points.columns
-    home = nearest_centre(names, centres)
-    offsets = [F.col(name) - F.lit(centres[:, axis].tolist())[home] for axis, name in enumerate(names)]
-    resolution = _CELLS_PER_UNIT_VOLUME ** (1 / len(names))
-    while True:
-        grid = _total(points, [home, *[F.rint(F.asinh(offset / radius) * resolution) for offset in offsets]])
-        if grid is not None:
-            return grid
-        resolution /= 2
-
-
-def _one_start(grid: _Groups, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
-    """k-means++ seeding and Lloyd steps on the weighted cells. Returns the cost and the centres."""
-    cells, weights = grid.means, grid.sizes
-    centres, odds = cells[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, cells[rng.choice(len(cells), p=odds / odds.sum())]])
-        odds = weights * _squared_distances(cells, centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        homes = _squared_distances(cells, centres).argmin(axis=1)
-        members = (homes == np.unique(homes)[:, None]) * weights
-        previous, centres = centres, members / members.sum(axis=1, keepdims=True) @ cells
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ _squared_distances(cells, centres).min(axis=1)), centres
-
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
+    def __init__(self, df: DataFrame, coordinates: Sequence[str]):
+        scales = list(fit_scales(df, coordinates).values())
+        self._n_rows = scales[0].n
+        self._mean = np.array([[scale.mean or 0.0 for scale in scales]])
+        self._radius = math.hypot(*[scale.std or 0.0 for scale in scales])
+        distinct = df.groupBy([F.col(name).cast("double").alias(name) for name in coordinates]).count()
+        laid_out = distinct.repartition(balanced_tasks(self._n_rows, _BREAK_EVEN_POINTS), *coordinates)
+        vectors = array_to_vector(F.array(*coordinates)).alias("features")
+        self._weighted = checkpoint(laid_out.sortWithinPartitions(*coordinates).select(vectors, "count"))
+
+    def fit_centres(self, k: int, seed: int = DEFAULT_SEED, n_starts: int = N_STARTS) -> np.ndarray:
+        """The centres of `k` clusters from the start with the least cost, by falling first coordinate.
+
+        There are fewer if there are fewer distinct points. A table without rows gets one centre at the origin.
+        """
+        if k < 1:
+            raise InvalidSettingsError("The number of clusters must be at least 1")
+        centres, radius, assumed = self._mean, self._radius, math.inf
+        while k > 1 and 0 < radius < assumed / _TIGHTER_RATIO:
+            starts = [partial(self._one_start, k, seed + start, _TOLERANCE * radius) for start in range(n_starts)]
+            outcomes = run_concurrently(self._weighted.sparkSession, starts, max_workers=n_starts)
+            cost, centres = min(outcomes, key=lambda outcome: outcome[0])
+            assumed, radius = radius, math.sqrt(cost / self._n_rows)
+        return np.array(sorted(centres.tolist(), reverse=True))
+
+    def _one_start(self, k: int, seed: int, tolerance: float) -> tuple[float, np.ndarray]:
+        # An outlier takes all draws of a seeding step for itself, so there is one step per cluster.
+        learner = KMeans(k=k, weightCol="count", seed=seed, initSteps=k, maxIter=300, tol=tolerance)
+        model = learner.fit(self._weighted)
+        return model.summary.trainingCost, np.array(model.clusterCenters())

@@ -1,6 +1,8 @@
-"""The three regressors behind one interface: `learner.fit(rows, inputs, label).predict(df)`."""
+"""The three regressors behind one interface: `learner.fit(rows, inputs, label).predict(df)`.
+
+`rows` is a DataFrame, or `TrainingRows` where several fits share them.
+"""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -17,18 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import EmptyInputError
+from patronage.models.training_rows import BOOSTING_BREAK_EVEN_ROWS, FOREST_BREAK_EVEN_ROWS, TrainingRows
 from patronage.operators.moments import Scale, correlations, fit_scales
-from patronage.session import checkpoint
 from patronage.settings import DEFAULTS, RunSettings
 
 PREDICTION = "predicted_clv"
 
 _VECTOR = "_inputs"
 _NOTHING_TO_LEARN = "There are no usable customers to learn from"
-_ROWS_PER_LARGE_TASK = 2_000_000
-# Rows that cost about as much to visit as one task's histograms cost to send. A forest visits a row once per tree.
-_FOREST_BREAK_EVEN_ROWS = 700
-_BOOSTING_BREAK_EVEN_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +78,10 @@ class LeastSquares:
     correlation system by pseudo-inverse stays exact in both cases.
     """
 
-    def fit(self, rows: DataFrame, inputs: Sequence[str], label: str = "clv") -> LinearModel:
+    n_tasks = 0
+
+    def fit(self, rows: DataFrame | TrainingRows, inputs: Sequence[str], label: str = "clv") -> LinearModel:
+        rows = rows.rows if isinstance(rows, TrainingRows) else rows
         columns = [*inputs, label]
         scales = fit_scales(rows, columns)
         if scales[label].n == 0:
@@ -105,8 +106,14 @@ class RandomForest:
     seed: int = DEFAULTS.random_state
     max_depth: int = 8
     max_bins: int = 128
+    n_tasks: int = DEFAULTS.training_tasks
 
-    def fit(self, rows: DataFrame, inputs: Sequence[str], label: str = "clv") -> TreeModel:
+    @classmethod
+    def of(cls, settings: RunSettings) -> "RandomForest":
+        """The forest for elimination and comparison under these settings."""
+        return cls(settings.trial_trees, settings.random_state, n_tasks=settings.training_tasks)
+
+    def fit(self, rows: DataFrame | TrainingRows, inputs: Sequence[str], label: str = "clv") -> TreeModel:
         forest = RandomForestRegressor(
             featuresCol=_VECTOR,
             labelCol=label,
@@ -116,36 +123,59 @@ class RandomForest:
             featureSubsetStrategy="all",
             seed=self.seed,
         )
-        return TreeModel(forest.fit(_training_set(rows, inputs, label, _FOREST_BREAK_EVEN_ROWS)), tuple(inputs))
+        laid_out = _prepared(rows, [label, *inputs], self.n_tasks).in_tasks(FOREST_BREAK_EVEN_ROWS)
+        return TreeModel(forest.fit(_assemble(laid_out, inputs)), tuple(inputs))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees on squared error. Value sits in the tails of the inputs, hence the fine bins."""
+    """Gradient-boosted trees on squared error.
+
+    Spark gives the first tree full weight. With fine bins it singles out the largest customers, and hands their value
+    to whoever resembles them, so the default bins are coarse.
+    """
 
     n_trees: int = DEFAULTS.n_estimators
     seed: int = DEFAULTS.random_state
     max_depth: int = DEFAULTS.max_depth
     learning_rate: float = DEFAULTS.learning_rate
-    max_bins: int = 256
+    subsample: float = DEFAULTS.subsample
+    feature_share: float = DEFAULTS.feature_share
+    min_leaf_size: int = DEFAULTS.min_leaf_size
+    max_bins: int = DEFAULTS.max_bins
+    n_tasks: int = DEFAULTS.training_tasks
 
     @classmethod
     def of(cls, settings: RunSettings) -> "BoostedTrees":
         """The learner of the value model under these settings."""
-        return cls(settings.n_estimators, settings.random_state, settings.max_depth, settings.learning_rate)
+        return cls(
+            n_trees=settings.n_estimators,
+            seed=settings.random_state,
+            max_depth=settings.max_depth,
+            learning_rate=settings.learning_rate,
+            subsample=settings.subsample,
+            feature_share=settings.feature_share,
+            min_leaf_size=settings.min_leaf_size,
+            max_bins=settings.max_bins,
+            n_tasks=settings.training_tasks,
+        )
 
-    def fit(self, rows: DataFrame, inputs: Sequence[str], label: str = "clv") -> TreeModel:
+    def fit(self, rows: DataFrame | TrainingRows, inputs: Sequence[str], label: str = "clv") -> TreeModel:
         boosting = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=label,
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            minInstancesPerNode=self.min_leaf_size,
             # Spark fits each tree to twice the residual, so half the step corrects `learning_rate` of the error.
             stepSize=self.learning_rate / 2,
             seed=self.seed,
         )
-        return TreeModel(boosting.fit(_training_set(rows, inputs, label, _BOOSTING_BREAK_EVEN_ROWS)), tuple(inputs))
+        laid_out = _prepared(rows, [label, *inputs], self.n_tasks).in_tasks(BOOSTING_BREAK_EVEN_ROWS)
+        return TreeModel(boosting.fit(_assemble(laid_out, inputs)), tuple(inputs))
 
 
 Learner = LeastSquares | RandomForest | BoostedTrees
@@ -155,19 +185,8 @@ def _assemble(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR).transform(df)
 
 
-def _training_set(rows: DataFrame, inputs: Sequence[str], label: str, break_even_rows: int) -> DataFrame:
-    """Lay the rows out in a way that depends on the rows alone, and checkpoint them.
-
-    Spark's trees draw their random numbers per partition and position, so this is what makes a model repeatable
-    across clusters and input layouts. Every partition sends its histograms at every tree level; their number
-    therefore grows with the square root of the work, until the size of a task sets the limit. It is a power of
-    two, which fills the cores evenly.
-    """
-    n_rows = rows.count()
-    if n_rows == 0:
+def _prepared(rows: DataFrame | TrainingRows, columns: Sequence[str], n_tasks: int) -> TrainingRows:
+    prepared = rows if isinstance(rows, TrainingRows) else TrainingRows.of(rows, columns, n_tasks)
+    if prepared.n_rows == 0:
         raise EmptyInputError(_NOTHING_TO_LEARN)
-    balanced = math.sqrt(n_rows / break_even_rows)
-    n_partitions = 2 ** round(math.log2(max(2, balanced, n_rows / _ROWS_PER_LARGE_TASK)))
-    columns = ["customer_id", label, *inputs]
-    laid_out = rows.select(columns).repartition(n_partitions, "customer_id").sortWithinPartitions(columns)
-    return checkpoint(_assemble(laid_out, inputs).select(label, _VECTOR))
+    return prepared

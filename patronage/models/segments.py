@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import is_finite
-from patronage.models.kmeans import fit_centres, nearest_centre
+from patronage.models.kmeans import Points, nearest_centre
 from patronage.operators.moments import standardize
 from patronage.session import run_concurrently, small_table
 from patronage.vocabulary import DEFAULT_SEED, TIERS
@@ -21,11 +22,18 @@ def segment_name(rank: Column) -> Column:
     return F.coalesce(F.try_element_at(F.lit(list(TIERS)), rank), F.concat(F.lit("Segment_"), rank))
 
 
+def score_points(scores: DataFrame, score: str = "predicted_clv") -> Points:
+    return Points(scores.where(is_finite(score)), [score])
+
+
 def with_score_clusters(scores: DataFrame, k: int = len(TIERS), seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cluster the valid scores, and add the columns of `with_nearest_cluster`."""
+    return with_nearest_cluster(scores, score_points(scores).fit_centres(k, seed))
+
+
+def with_nearest_cluster(scores: DataFrame, centres: np.ndarray, score: str = "predicted_clv") -> DataFrame:
     """Add `cluster_rank` (1 for the highest scores) and its name `kmeans_segment`; both null for invalid scores."""
-    is_valid = is_finite("predicted_clv")
-    centres = fit_centres(scores.where(is_valid), ["predicted_clv"], k, seed=seed)
-    ranked = scores.withColumn("cluster_rank", F.when(is_valid, nearest_centre(["predicted_clv"], centres) + 1))
+    ranked = scores.withColumn("cluster_rank", F.when(is_finite(score), nearest_centre([score], centres) + 1))
     return ranked.withColumn("kmeans_segment", segment_name(F.col("cluster_rank")))
 
 
@@ -47,9 +55,11 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 
 def profiles_for_each_k(scores: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """The `cluster_profiles` for several numbers of clusters, told apart by the column `k`."""
+    points = score_points(scores)
 
     def profiles(k: int) -> DataFrame:
-        return cluster_profiles(with_score_clusters(scores, k, seed)).select(F.lit(k).alias("k"), "*")
+        clustered = with_nearest_cluster(scores, points.fit_centres(k, seed))
+        return cluster_profiles(clustered).select(F.lit(k).alias("k"), "*")
 
     return reduce(DataFrame.union, run_concurrently(scores.sparkSession, [partial(profiles, k) for k in ks]))
 
@@ -75,7 +85,7 @@ def with_behaviour_segments(customers: DataFrame, k: int = len(TIERS), seed: int
     """Add `kmeans_segment` to usable customers: clusters of standardized `BEHAVIOUR`, ranked by their mean `clv`."""
     coordinates = [f"{name}_z" for name in BEHAVIOUR]
     points = standardize(customers, BEHAVIOUR, suffix="_z")
-    centres = fit_centres(points, coordinates, k, seed=seed)
+    centres = Points(points, coordinates).fit_centres(k, seed)
     clustered = points.withColumn("cluster", nearest_centre(coordinates, centres))
     values = clustered.groupBy("cluster").agg(F.avg("clv").alias("mean_clv")).collect()
     best_first = [row.cluster for row in sorted(values, key=lambda row: (-row.mean_clv, row.cluster))]

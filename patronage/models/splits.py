@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.hashing import uniform_draw
+from patronage.functions.parsing import parse_whole_number
 from patronage.operators.target import usable_customers
 from patronage.settings import DEFAULTS, RunSettings
 
 N_FOLDS = 5
 
 
-def with_split(customers: DataFrame, settings: RunSettings = DEFAULTS, n_folds: int = N_FOLDS) -> DataFrame:
-    """Add `is_test`, and for the other rows a `fold_no` from 1 to `n_folds`."""
-    is_test = uniform_draw("holdout", settings.random_state, "customer_id") < settings.test_size
-    fold = F.ceil(uniform_draw("fold", settings.random_state, "customer_id") * n_folds).cast("int")
+def with_split(customers: DataFrame, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Add `is_test`, and for the other rows a `fold_no` from 1 to `N_FOLDS`."""
+    key = [F.col("customer_id")]
+    if dict(customers.dtypes)["customer_id"] == "string":
+        # Nulls do not enter a hash, so the text "17" is drawn like the number 17.
+        number = parse_whole_number(key[0])
+        key = [number, F.when(number.isNull(), key[0])]
+    is_test = uniform_draw("holdout", settings.random_state, *key) < settings.test_size
+    fold = F.ceil(uniform_draw("fold", settings.random_state, *key) * N_FOLDS).cast("int")
     return customers.withColumns({"is_test": is_test, "fold_no": F.when(~is_test, fold)})
 
 
-def labelled_split(metrics: DataFrame, settings: RunSettings = DEFAULTS, n_folds: int = N_FOLDS) -> DataFrame:
+def labelled_split(metrics: DataFrame, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The usable customers with their target `clv` and their place in the split."""
-    return with_split(usable_customers(metrics), settings, n_folds)
+    return with_split(usable_customers(metrics), settings)
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Clean raw invoice lines: keep valid purchases and account for everything else."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.errors import UnparsableInputError, require_columns
 from patronage.functions.numeric import percent, sum_or_zero
-from patronage.functions.parsing import parse_decimal, parse_utc_time
+from patronage.functions.parsing import DATE_FORMATS, parse_decimal, parse_utc_time
+from patronage.functions.utc import utc_text
 from patronage.vocabulary import LINE_HEADERS
 
 # The rules in the order in which they are applied. A line counts under the first one that it breaks.
@@ -16,29 +18,30 @@ REJECTIONS = ("cancelled", "null_customer", "invalid_date", "invalid_numeric", "
 KEPT = "kept"
 OUTCOMES = (*REJECTIONS, KEPT)
 
-_PARSERS = {"invoice_date": parse_utc_time, "quantity": parse_decimal, "price": parse_decimal}
+_PARSED = ("invoice_date", "quantity", "price")
 _OFFENDERS_IN_ERROR = 5
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Uncancelled purchases of known customers, with typed date, quantity and price and their `total_amount`."""
-    kept = _with_parsed(_customer_orders(lines)).where(~reduce(or_, _value_rules().values()))
-    typed = {name: F.col(f"parsed_{name}") for name in _PARSERS}
+    kept = _with_parsed(_customer_orders(lines), date_formats).where(~reduce(or_, _value_rules().values()))
+    typed = {name: F.col(f"parsed_{name}") for name in _PARSED}
     amount = typed["quantity"] * typed["price"]
     return kept.withColumns(typed).select(*lines.columns, amount.alias("total_amount"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Every line with its `reason` (one of `OUTCOMES`) and the `parsed_*` form of date, quantity and price."""
     require_columns(lines, LINE_HEADERS, "the invoice lines")
     rules = _identity_rules() | _value_rules()
     reason = F.coalesce(*[F.when(rules[name], name) for name in REJECTIONS], F.lit(KEPT))
-    return _with_parsed(lines).withColumn("reason", reason)
+    return _with_parsed(lines, date_formats).withColumn("reason", reason)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that `clean_lines` drops, unchanged and with their `reason`."""
-    return classify_lines(lines).where(F.col("reason") != KEPT).select(*lines.columns, "reason")
+def rejected_lines(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """The lines that `clean_lines` drops, unchanged and with their `reason`. A typed date is spelled out."""
+    rejected = classify_lines(lines, date_formats).where(F.col("reason") != KEPT).select(*lines.columns, "reason")
+    return rejected.withColumn("invoice_date", utc_text("invoice_date")) if _has_typed_dates(lines) else rejected
 
 
 def count_outcomes(lines: DataFrame) -> DataFrame:
@@ -67,14 +70,15 @@ def waterfall(outcomes: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*steps)))
 
 
-def unparsable_values(lines: DataFrame) -> DataFrame:
+def unparsable_values(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The distinct dates and numbers that are filled in but unreadable, on lines that would otherwise count."""
-    candidates = _with_parsed(_customer_orders(lines))
-    offends = {name: (F.col(name) != "") & F.col(f"parsed_{name}").isNull() for name in _PARSERS}
+    candidates = _with_parsed(_customer_orders(lines), date_formats)
+    offends = {name: (F.col(name).cast("string") != "") & F.col(f"parsed_{name}").isNull() for name in _PARSED}
     loaded_at = F.col("loaded_at") if "loaded_at" in lines.columns else F.lit(None).cast("timestamp")
     return (
         candidates.where(reduce(or_, offends.values()))
-        .select(loaded_at.alias("loaded_at"), *[F.when(offends[name], F.col(name)).alias(name) for name in offends])
+        .withColumns({name: F.when(offends[name], F.col(name).cast("string")) for name in offends})
+        .withColumn("loaded_at", loaded_at)
         .unpivot("loaded_at", list(offends), "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull())
         .groupBy("column_name", "raw_value")
@@ -82,9 +86,9 @@ def unparsable_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def require_parsable(lines: DataFrame) -> None:
+def require_parsable(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> None:
     """Raise `UnparsableInputError`, quoting the most frequent offenders, if there are `unparsable_values`."""
-    offenders = unparsable_values(lines).orderBy(F.desc("n_lines"), "column_name", "raw_value")
+    offenders = unparsable_values(lines, date_formats).orderBy(F.desc("n_lines"), "column_name", "raw_value")
     if worst := offenders.take(_OFFENDERS_IN_ERROR):
         listed = ", ".join(f"{row.column_name}={row.raw_value!r} ({row.n_lines} lines)" for row in worst)
         raise UnparsableInputError(f"The invoice lines hold unparsable values, such as {listed}")
@@ -113,8 +117,15 @@ def _customer_orders(lines: DataFrame) -> DataFrame:
     return lines.where(~reduce(or_, _identity_rules().values()))
 
 
-def _with_parsed(lines: DataFrame) -> DataFrame:
+def _has_typed_dates(lines: DataFrame) -> bool:
+    return dict(lines.dtypes)["invoice_date"] == "timestamp"
+
+
+def _with_parsed(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    date, quantity, price = map(F.col, _PARSED)
+    time = date if _has_typed_dates(lines) else parse_utc_time(date, date_formats)
+    values = zip(_PARSED, (time, parse_decimal(quantity), parse_decimal(price)), strict=True)
     # Catalyst copies a projected expression into every filter on it, but it cannot push a filter through a
     # generator. Passing the parsed values through a one-row generator has each text parsed exactly once.
-    parsed = F.struct(*[parse(F.col(name)).alias(f"parsed_{name}") for name, parse in _PARSERS.items()])
+    parsed = F.struct(*[value.alias(f"parsed_{name}") for name, value in values])
     return lines.select("*", F.inline(F.array(parsed)))

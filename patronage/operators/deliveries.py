@@ -1,58 +1,93 @@
-"""Check and unpack CSV exports that are delivered as rows of (file_id, file_name, content)."""
+"""Check and unpack CSV exports, be they rows of (file_id, file_name, content) or files in a folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import csv_text
-from patronage.functions.parsing import null_if_missing, parse_whole_number
+from patronage.functions.parsing import null_if_missing, parse_whole_number, text_id
 from patronage.sources.schemas import INVOICE_LINES
 from patronage.vocabulary import LINE_HEADERS
 
 LARGE_FILE_BYTES = 4 * 2**20
 
 
+class Unpacked(NamedTuple):
+    """The `check_headers` of some files, and the records of the accepted ones as raw lines with their `file_id`."""
+
+    checks: DataFrame
+    lines: DataFrame
+
+
 def check_headers(deliveries: DataFrame) -> DataFrame:
     """Per file: whether it is `accepted`, and its `missing_columns` and `extra_columns`."""
-    extra = F.filter("header", lambda name: ~name.isin(*LINE_HEADERS.values()))
-    return _with_header(deliveries).select(
-        "file_id",
-        "file_name",
-        (F.size(_missing_columns()) == 0).alias("accepted"),
-        _missing_columns().alias("missing_columns"),
-        extra.alias("extra_columns"),
-    )
+    return _verdicts(_with_header(deliveries))
 
 
-def unpack_records(deliveries: DataFrame) -> DataFrame:
-    """The data records of the accepted files as raw invoice lines, each with its `file_id`.
+@contextmanager
+def unpack_contents(deliveries: DataFrame, text_ids: bool = False) -> Iterator[Unpacked]:
+    """Checks and lines from one scan of the contents, which is kept for as long as the block lasts.
 
     Ordinary files are unpacked where they are read. A large file is only cut into records there, and those are
     spread over all tasks for the costlier work on their fields.
     """
-    is_large = F.length("content") > LARGE_FILE_BYTES
-    spread = _records(deliveries.where(is_large)).repartition("file_id", "number")
-    records = _records(deliveries.where(~is_large)).union(spread)
-    records = records.withColumn("fields", csv_text.raw_fields(F.col("record")))
-    values = {
-        name: null_if_missing(csv_text.unquote(F.try_element_at("fields", F.col("position")[name])))
-        for name in LINE_HEADERS
-    }
-    lines = records.select("file_id", *[value.alias(name) for name, value in values.items()])
-    return lines.withColumn("customer_id", parse_whole_number(F.col("customer_id")))
-
-
-def _records(deliveries: DataFrame) -> DataFrame:
-    """Each data `record` of the accepted files, with its `number` and the `position` of each column in its file."""
-    positions = F.struct(
-        *[F.array_position("header", title).cast("int").alias(name) for name, title in LINE_HEADERS.items()]
-    )
-    return (
+    records = F.when(_is_accepted(), csv_text.records(F.col("document"))).otherwise(F.array(F.lit("")))
+    is_header = F.col("number") == 0
+    scanned = (
         _with_header(deliveries)
-        .where(F.size(_missing_columns()) == 0)
-        .select("file_id", "document", positions.alias("position"))
-        .select("file_id", "position", F.posexplode(csv_text.records(F.col("document"))).alias("number", "record"))
-        .where(F.col("number") > 0)
+        .withColumns({"position": _positions(), "is_large": F.length("content") > LARGE_FILE_BYTES})
+        .select("*", F.posexplode(records).alias("number", "record"))
+        .withColumns({name: F.when(is_header, F.col(name)) for name in ("file_name", "header")})
+        .select("file_id", "file_name", "header", "position", "is_large", "number", "record")
     )
+    with _kept(scanned):
+        data = scanned.where(~is_header)
+        spread = data.where("is_large").repartition("file_id", "number")
+        split = data.where("NOT is_large").union(spread).withColumn("fields", csv_text.raw_fields(F.col("record")))
+        yield Unpacked(_verdicts(scanned.where(is_header)), _lines(split, text_ids, quoted=True))
+
+
+@contextmanager
+def unpack_records(exports: DataFrame, records: DataFrame, text_ids: bool = False) -> Iterator[Unpacked]:
+    """The same from `inbox.list_exports` and `inbox.read_records`. Both must be of a bounded number of files."""
+    with _kept(records):
+        first = records.groupBy("uri").agg(F.min("number").alias("number"))
+        headers = records.join(F.broadcast(first), ["uri", "number"]).toDF("uri", "header_number", "header")
+        headers = exports.join(headers, "uri", "left").withColumn("header", F.coalesce("header", F.array()))
+        accepted = headers.where(_is_accepted()).withColumn("position", _positions())
+        data = records.join(F.broadcast(accepted), "uri").where(F.col("number") > F.col("header_number"))
+        yield Unpacked(_verdicts(headers), _lines(data, text_ids, quoted=False))
+
+
+@contextmanager
+def _kept(scanned: DataFrame) -> Iterator[None]:
+    scanned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        scanned.unpersist()
+
+
+def _verdicts(headers: DataFrame) -> DataFrame:
+    return headers.select(
+        "file_id",
+        "file_name",
+        _is_accepted().alias("accepted"),
+        _missing_columns().alias("missing_columns"),
+        F.filter("header", lambda name: ~name.isin(*LINE_HEADERS.values())).alias("extra_columns"),
+    )
+
+
+def _lines(records: DataFrame, text_ids: bool, quoted: bool) -> DataFrame:
+    """Raw lines from the `fields` of each record and the `position` of each column in its file."""
+    fields = {name: F.try_element_at("fields", F.col("position")[name]) for name in LINE_HEADERS}
+    values = [null_if_missing(csv_text.unquote(text) if quoted else text).alias(name) for name, text in fields.items()]
+    parse_id = text_id if text_ids else parse_whole_number
+    return records.select("file_id", *values).withColumn("customer_id", parse_id(F.col("customer_id")))
 
 
 def _with_header(deliveries: DataFrame) -> DataFrame:
@@ -60,5 +95,14 @@ def _with_header(deliveries: DataFrame) -> DataFrame:
     return decoded.withColumn("header", csv_text.header(F.col("document")))
 
 
+def _positions() -> Column:
+    places = {name: F.array_position("header", title).cast("int") for name, title in LINE_HEADERS.items()}
+    return F.struct(*[F.nullif(place, F.lit(0)).alias(name) for name, place in places.items()])
+
+
 def _missing_columns() -> Column:
     return F.array_except(F.lit(list(LINE_HEADERS.values())), "header")
+
+
+def _is_accepted() -> Column:
+    return F.size(_missing_columns()) == 0

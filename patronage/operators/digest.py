@@ -1,11 +1,12 @@
 """Everything that preprocessing needs from the raw lines, gathered in a single scan."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numeric import sum_or_zero
+from patronage.functions.parsing import DATE_FORMATS
 from patronage.operators import cleaning, features, overview
 from patronage.session import checkpoint
 
@@ -21,10 +22,10 @@ class LineDigest:
     rows: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "LineDigest":
+    def of(cls, lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> "LineDigest":
         """Scan raw lines once. Rejected lines lose their keys, so they shrink to one row per reason."""
         keys = ["customer_id", "invoice", "stock_code", "country"]
-        classified = cleaning.classify_lines(lines).select(
+        classified = cleaning.classify_lines(lines, date_formats).select(
             "reason",
             *[F.when(F.col("reason") == cleaning.KEPT, F.col(key)).alias(key) for key in keys],
             F.col("parsed_invoice_date").alias("invoice_date"),
@@ -44,12 +45,4 @@ class LineDigest:
 
     def overview(self) -> DataFrame:
         """The same as `overview.overall` of the kept lines."""
-        is_kept = F.col("reason") == cleaning.KEPT
-        return self.rows.agg(
-            F.min(F.when(is_kept, F.col("first_purchase"))).alias("first_time"),
-            F.max(F.when(is_kept, F.col("last_purchase"))).alias("last_time"),
-            *overview.distinct_counts(),
-            F.count_distinct("country").alias("n_countries"),
-            sum_or_zero(F.when(is_kept, F.col("total_transactions"))).alias("n_lines"),
-            sum_or_zero(F.when(is_kept, F.col("total_purchase_amount"))).alias("revenue"),
-        )
+        return overview.of_totals(self.rows, counts=F.col("reason") == cleaning.KEPT)

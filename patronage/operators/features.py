@@ -16,6 +16,9 @@ from patronage.vocabulary import FEATURES, METRICS
 
 DAYS_PER_YEAR = 365.25
 
+# The columns whose last bits depend on the order in which line amounts were added.
+SUMMED = ("total_purchase_amount", "avg_order_value", "monetary_value", "clv", "future_spend")
+
 TOTALS = ("total_purchase_amount", "total_transactions", "first_purchase", "last_purchase")
 TOTALS_DDL = (
     "total_purchase_amount double, total_transactions bigint, first_purchase timestamp, last_purchase timestamp"
@@ -23,11 +26,11 @@ TOTALS_DDL = (
 CUSTOMER_TOTALS_DDL = f"customer_id bigint, number_of_orders bigint, {TOTALS_DDL}"
 
 
-def line_totals() -> list[Column]:
-    """Aggregates that turn kept lines into totals."""
+def line_totals(counted: str = "*") -> list[Column]:
+    """Aggregates that turn kept lines into totals. Rows in which `counted` is null are no lines."""
     return [
         F.sum("total_amount").alias("total_purchase_amount"),
-        F.count("*").alias("total_transactions"),
+        F.count(counted).alias("total_transactions"),
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
     ]
@@ -120,6 +123,17 @@ def training_table(kept: DataFrame) -> DataFrame:
     return customers.select("customer_id", *FEATURES, "recency_adjusted", "clv")
 
 
+def with_steady_sums(customers: DataFrame) -> DataFrame:
+    """Customers just rolled up from lines, with the `SUMMED` columns among theirs cut to single precision.
+
+    Sums of doubles differ in their last bits with the order of the lines, and a tree can branch differently on those
+    bits. A model that learns from these values is the same whatever that order was. A value too large stays as it is.
+    """
+    present = [name for name in SUMMED if name in customers.columns]
+    nearest_floats = {name: finite_or_null(F.col(name).cast("float")).cast("double") for name in present}
+    return customers.withColumns({name: F.coalesce(value, name) for name, value in nearest_floats.items()})
+
+
 def repair_metrics(metrics: DataFrame) -> DataFrame:
     """The customer table as it is stored: no NaN or infinity, no impossible spans of days, two derived features."""
     repaired = metrics.withColumns(

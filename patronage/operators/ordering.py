@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.utc import epoch_hour
@@ -24,6 +24,23 @@ def with_row_numbers(df: DataFrame, name: str, order_by: str | None = None) -> D
     return placed.join(shift_per_partition, "_part").select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
+def with_running_totals(df: DataFrame, order: Column, totals: dict[str, str]) -> DataFrame:
+    """Add, under each name in `totals`, the sum of its column over the rows up to this one in `order`.
+
+    Each range of rows is summed by itself and shifted by the ranges before it, of which there is one per partition.
+    """
+    placed = checkpoint(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        placed.groupBy("_part")
+        .agg(*[F.sum(column).alias(name) for name, column in totals.items()])
+        .select("_part", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in totals])
+    )
+    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()}
+    return placed.join(F.broadcast(shifts), "_part").withColumns(running).drop("_part")
+
+
 def with_previous_value(events: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
     """Each event's key, time and value, with the value before it under `name`. Key and time must be unique.
 

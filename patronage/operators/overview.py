@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import sum_or_zero
 from patronage.functions.utc import utc_month
+from patronage.operators import features
 
 WHOLE_PERIOD = "all"
 
@@ -19,13 +20,26 @@ def distinct_counts() -> list[Column]:
 
 
 def overall(kept: DataFrame) -> DataFrame:
-    """One row: date range, distinct customers, invoices, products and countries, lines and revenue."""
-    return kept.agg(
-        F.min("invoice_date").alias("first_time"),
-        F.max("invoice_date").alias("last_time"),
+    """One row: date range, distinct customers, invoices, products and countries, lines and revenue.
+
+    Spark copies a row for each distinct count, so lines are first totalled per invoice and per product and country.
+    """
+    groups = [["customer_id", "invoice"], ["stock_code", "country"]]
+    totals = kept.groupingSets(groups, *groups[0], *groups[1]).agg(
+        (F.grouping("invoice") == 0).alias("is_invoice"), *features.line_totals()
+    )
+    return of_totals(totals, counts=F.col("is_invoice"))
+
+
+def of_totals(totals: DataFrame, counts: Column) -> DataFrame:
+    """`overall` from `features.line_totals` in several groupings, of which the one that `counts` has each line once."""
+    return totals.agg(
+        F.min(F.when(counts, F.col("first_purchase"))).alias("first_time"),
+        F.max(F.when(counts, F.col("last_purchase"))).alias("last_time"),
         *distinct_counts(),
         F.count_distinct("country").alias("n_countries"),
-        *_volume(),
+        sum_or_zero(F.when(counts, F.col("total_transactions"))).alias("n_lines"),
+        sum_or_zero(F.when(counts, F.col("total_purchase_amount"))).alias("revenue"),
     )
 
 

@@ -29,10 +29,10 @@ def figures_per_name(
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """Missing (null or NaN) and infinite values in each column of a numeric table."""
+    """Missing (null or NaN) and infinite values in each column. A text is missing only if it is null."""
 
     def figures(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
+        value = (F.length(name) if (name, "string") in df.dtypes else F.col(name)).cast("double")
         return {
             "n_rows": F.count("*"),
             "n_missing": F.count_if(nan_to_null(value).isNull()),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import as_column, is_finite
 from patronage.operators.joins import broadcast_if_small
+from patronage.operators.ordering import with_running_totals
 from patronage.session import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -136,6 +137,50 @@ def quantiles_by_group(df: DataFrame, key: str, value: str, probabilities: Mappi
     )
 
 
+def upper_tails(df: DataFrame, value: str, probabilities: DataFrame) -> DataFrame:
+    """For each distinct `probability` of a table: its `quantile`, and the `tail_size` and `tail_total` from there up.
+
+    Only finite values count, and without any there are no rows. There can be any number of probabilities: all cells
+    that hold a wanted rank fall apart into their distinct values in the same pass, and the others stay one row each.
+    """
+    values = df.where(is_finite(value)).select(F.col(value).cast("double").alias("value"))
+    values = values.withColumn("magnitude", _magnitude())
+    figures = [F.count("*").alias("size"), F.min("value").alias("low"), F.sum("value").alias("total")]
+    coarse = checkpoint(values.groupBy("magnitude").agg(*figures))
+    n = coarse.agg(F.sum("size")).first()[0] or 0
+
+    position = F.col("probability").cast("decimal(18, 17)") * (n - 1)
+    bounds = [bound(position).cast("bigint") for bound in (F.floor, F.ceil)]
+    ranks = checkpoint(probabilities.select("probability").distinct().withColumn("rank", F.explode(F.array(*bounds))))
+    # With one block of ranks per wanted rank, matching cells and ranks by block costs as much as reading both.
+    ranks_per_block = max(1, n // max(ranks.count(), 1))
+
+    def block(rank: Column) -> Column:
+        return F.call_function("div", rank, F.lit(ranks_per_block))
+
+    def holders(cells: DataFrame) -> DataFrame:
+        first = n - F.col("tail_size")
+        last = first + F.col("size") - 1
+        return (
+            with_running_totals(cells, F.desc("low"), {"tail_size": "size", "tail_total": "total"})
+            .withColumn("block", F.explode(F.sequence(block(first), block(last))))
+            .join(ranks.withColumn("block", block(F.col("rank"))), "block")
+            .where(F.col("rank").between(first, last))
+        )
+
+    wanted = F.broadcast(holders(coarse).select("magnitude", F.lit(True).alias("is_wanted")).distinct())
+    fine = values.join(wanted, "magnitude", "left").groupBy("magnitude", F.when(F.col("is_wanted"), F.col("value")))
+    tail = F.struct("low", "tail_size", "tail_total")
+    below, above = F.min(tail), F.max(tail)
+    quantile = below["low"] + (above["low"] - below["low"]) * (position % 1).cast("double")
+    return (
+        holders(fine.agg(*figures))
+        .groupBy("probability")
+        .agg(quantile.alias("quantile"), F.when(quantile > below["low"], above).otherwise(below).alias("tail"))
+        .select("probability", "quantile", "tail.tail_size", "tail.tail_total")
+    )
+
+
 def _magnitude() -> Column:
     """A first-pass cell: a sign and a step on the log scale. All doubles fit into fewer than 100,000 cells."""
     log_of_smallest_double = -745

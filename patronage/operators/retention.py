@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from patronage.functions.numeric import cuts_at_or_below, percent
 from patronage.functions.utc import utc_month
 from patronage.operators.quantiles import column_quantiles
+from patronage.session import checkpoint
 
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 
@@ -38,18 +39,32 @@ def overdue_customers(customers: DataFrame, patience: float = 2.0) -> DataFrame:
 
 
 def cohort_value_curves(kept: DataFrame) -> DataFrame:
-    """Per month of first purchase and later month with purchases: who still buys, and the value realised so far."""
+    """Per month of first purchase and month since: who still buys, and the value realised so far.
+
+    Every curve runs without gaps to the latest month of the data. In a month without purchases the value stays level.
+    """
     monthly = kept.groupBy("customer_id", utc_month("invoice_date").alias("month")).agg(
         F.sum("total_amount").alias("revenue")
     )
     # Both windows span one row per month, however many lines a customer or customers a cohort has.
     cohort = F.min("month").over(Window.partitionBy("customer_id"))
     so_far = Window.partitionBy("cohort_month").orderBy("months_since")
-    size = F.first("n_active").over(so_far)
-    return (
+    active = checkpoint(
         monthly.withColumn("cohort_month", cohort)
-        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("n_active"), F.sum("revenue").alias("revenue"))
+    )
+
+    def months_since(month: Column) -> Column:
+        return F.months_between(month, "cohort_month").cast("int")
+
+    until_the_end = F.sequence(F.lit(0), months_since(F.lit(active.agg(F.max("month")).first()[0]).cast("date")))
+    calendar = active.select("cohort_month").distinct().withColumn("months_since", F.explode(until_the_end))
+    size = F.first("n_active").over(so_far)
+    return (
+        calendar.join(active.withColumn("months_since", months_since(F.col("month"))), calendar.columns, "left")
+        .drop("month")
+        .fillna(0, ["n_active", "revenue"])
         .withColumns(
             {
                 "cohort_size": size,

@@ -10,10 +10,22 @@ from patronage.operators.quantiles import QUARTILES, column_quantiles, exact_qua
 from patronage.operators.target import usable_customers
 from patronage.session import checkpoint
 from patronage.settings import DEFAULTS, RunSettings
+from patronage.sources.versioned import Rollup
 from patronage.vocabulary import NEW_CUSTOMER
 
 STANDING_DDL = "customer_id bigint, baseline_clv double, predicted_clv double, scored_at timestamp"
 
+# One row per customer: their best baseline score, and their latest score with ties to the highest. Both are maxima, so
+# entries may come in any order, in any batches and any number of times.
+STANDINGS = Rollup(
+    ["customer_id"],
+    {
+        "baseline_clv": "max(baseline_clv)",
+        "predicted_clv": "max(struct(scored_at, predicted_clv)).predicted_clv",
+        "scored_at": "max(scored_at)",
+    },
+)
+
 
 def summary(scores: DataFrame) -> DataFrame:
     """One row: count, mean, sample deviation, exact quartiles and range of the finite scores."""
@@ -73,22 +85,9 @@ def update_entries(updates: DataFrame) -> DataFrame:
     return dated.select("customer_id", double(None).alias("baseline_clv"), "predicted_clv", "scored_at")
 
 
-def standings(entries: DataFrame) -> DataFrame:
-    """One row per customer: their best baseline score, and their latest score with ties to the highest.
-
-    Both are maxima, so entries may come in any order, in any batches and any number of times.
-    """
-    latest = F.max(F.struct("scored_at", "predicted_clv"))
-    return entries.groupBy("customer_id").agg(
-        F.max("baseline_clv").alias("baseline_clv"),
-        latest["predicted_clv"].alias("predicted_clv"),
-        latest["scored_at"].alias("scored_at"),
-    )
-
-
 def migration(scores: DataFrame, updates: DataFrame, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Customers per pair of old and new tier. Old and new scores each have their own thresholds."""
-    customers = checkpoint(standings(baseline_entries(scores).unionByName(update_entries(updates))))
+    customers = checkpoint(STANDINGS(baseline_entries(scores).unionByName(update_entries(updates))))
     found = column_quantiles(customers, ["baseline_clv", "predicted_clv"], tiers.percentiles(settings))
     old_tier, new_tier = (tiers.Thresholds(*quantiles.values).tier_of(name) for name, quantiles in found.items())
     return customers.groupBy(

@@ -1,5 +1,6 @@
 """One job from raw invoice lines to value tiers for new customers."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.errors import require_columns
+from patronage.functions.parsing import DATE_FORMATS
 from patronage.models import splits
 from patronage.models.evaluation import errors_by_subset
 from patronage.models.learners import BoostedTrees
@@ -20,7 +22,7 @@ from patronage.plans.segmentation import export_paths, export_run, run_stamp
 from patronage.session import checkpoint, run_concurrently, small_table
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.sources import files
-from patronage.sources.schemas import INVOICE_LINES, SCORING_INPUT
+from patronage.sources.schemas import SCORING_INPUT, invoice_lines
 from patronage.sources.tables import read_table
 from patronage.vocabulary import FEATURES, HIGH_TIER, LOW_TIER, MEDIUM_TIER
 
@@ -44,6 +46,8 @@ def run_end_to_end(
     settings: RunSettings = DEFAULTS,
     strict: bool = False,
     run_time: datetime | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    text_ids: bool = False,
 ) -> JobResult:
     """Clean, roll up, select features, train, score, tier and export. Any step that fails stops the run.
 
@@ -52,19 +56,20 @@ def run_end_to_end(
     unparsable date or number is an error instead of a dropped line.
     """
     stamp = run_stamp(run_time)
-    raw = read_table(spark, lines, INVOICE_LINES)
+    raw = read_table(spark, lines, invoice_lines(text_ids))
     arrivals = read_table(spark, new_customers, SCORING_INPUT) if new_customers else None
     if strict:
-        cleaning.require_parsable(raw)
+        cleaning.require_parsable(raw, date_formats)
 
-    customers = features.training_table(cleaning.clean_lines(raw))
+    customers = features.training_table(cleaning.clean_lines(raw, date_formats))
     require_kept_lines(customers, lines)
     split = splits.labelled_split(customers, settings)
     ranking = rank_by_f_score(split, FEATURES, settings.n_features)
     to_score = customers if arrivals is None else arrivals
     require_columns(to_score, ranking.selected, "the customers to score")
 
-    model = ValueModel.fit(splits.training_rows(split), ranking.selected, BoostedTrees.of(settings))
+    training = features.with_steady_sums(splits.training_rows(split))
+    model = ValueModel.fit(training, ranking.selected, BoostedTrees.of(settings))
     model_path = files.join(output, "model")
     model.save(spark, model_path)
 

@@ -1,84 +1,122 @@
 """Keep stored customer features and scores current without recomputing them."""
 
-from functools import partial
-from itertools import pairwise
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.utc import utc_quarter
+from patronage.errors import ChangedInputError
+from patronage.functions.parsing import DATE_FORMATS
+from patronage.functions.utc import utc_quarter, utc_text
 from patronage.operators import cleaning, features, scores
+from patronage.operators.joins import broadcast_if_small
 from patronage.plans.report import JobResult, finish
-from patronage.session import run_concurrently
+from patronage.session import small_table
 from patronage.sources import files
 from patronage.sources.schemas import CUSTOMER_SCORES, LOADED_LINES, SCORE_UPDATES
 from patronage.sources.tables import read_table
-from patronage.sources.versioned import VersionedTable
+from patronage.sources.versioned import Rollup, VersionedTable
 from patronage.vocabulary import METRICS
 
 _INVOICE = ["customer_id", "invoice"]
+_LEDGER_DDL = "loaded_at timestamp, n_lines bigint, run_key string"
+_CUSTOMER_TOTALS = Rollup(
+    ["customer_id"],
+    {
+        **{name: f"sum({name})" for name in ("number_of_orders", "total_purchase_amount", "total_transactions")},
+        "first_purchase": "min(first_purchase)",
+        "last_purchase": "max(last_purchase)",
+    },
+)
 
 
 class FeatureStore:
-    """Customer totals that loads of lines are merged into.
+    """Customer totals that loads of lines are merged into. A load is all lines with one `loaded_at`.
 
-    A load's version is its latest `loaded_at` in microseconds. The latest version is thus the mark up to which
-    lines have been applied, which assumes that the lines of one `loaded_at` become visible together.
+    A ledger lists the loads that have been applied, so they can come in any order and any number of times. A run
+    writes only the totals of its own lines. Of the history it reads only the ranges of invoice numbers that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._invoices = VersionedTable(
-            spark, files.join(path, "invoice_totals"), f"customer_id bigint, invoice string, {features.TOTALS_DDL}"
-        )
-        self._customers = VersionedTable(
-            spark, files.join(path, "customer_totals"), features.CUSTOMER_TOTALS_DDL, combine=_add_up
+    def __init__(self, spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS):
+        self._spark, self._path, self._date_formats = spark, path, date_formats
+        invoice_ddl = f"customer_id bigint, invoice string, {features.TOTALS_DDL}"
+        self.invoices = VersionedTable(spark, files.join(path, "invoice_totals"), invoice_ddl, sort_by="invoice")
+        self.customers = VersionedTable(
+            spark, files.join(path, "customer_totals"), features.CUSTOMER_TOTALS_DDL, _CUSTOMER_TOTALS
         )
 
     def read(self) -> DataFrame:
         """The current metrics. Recency moves with every load, for all customers, so it is derived here."""
-        return features.with_metrics(self._customers.read()).select("customer_id", *METRICS)
+        return features.with_metrics(self.customers.read()).select("customer_id", *METRICS)
+
+    def applied_loads(self) -> DataFrame:
+        """`loaded_at` and `n_lines` of each load in the store. A commit notes its ledger, and how far it has come."""
+        if (note := self.invoices.note()) is None:
+            return small_table(self._spark, [], _LEDGER_DDL).limit(0).drop("run_key")
+        return self._ledger(note["ledger"]).where(F.col("run_key") <= note["run_key"]).drop("run_key")
 
-    def apply(self, lines: DataFrame, load_key: Column | None = None) -> int:
-        """Merge the lines that are not applied yet, as one load or one per `load_key`, and count the loads.
+    def apply(self, lines: DataFrame, run_key: Column | None = None) -> int:
+        """Merge the loads that are not applied yet, in one run or one per `run_key` of `loaded_at`, and count the runs.
 
-        `load_key` must rise with `loaded_at`. Each load reads only its own range of `loaded_at`, and does so
-        while the load before it is being merged.
+        Raises `ChangedInputError` if a load that was applied comes again with another number of lines.
         """
-        applied = self._invoices.latest_version()
-        loads = lines.where(_loaded_after(applied)).groupBy([] if load_key is None else [load_key])
-        ends = loads.agg(F.max(F.unix_micros("loaded_at")).alias("mark")).dropna()
-        marks = sorted(row.mark for row in ends.collect())
-        kept = cleaning.clean_lines(lines)
-        for previous, mark in pairwise([applied, *marks]):
-            load = kept.where(_loaded_after(previous) & ~_loaded_after(mark))
-            land = partial(self._invoices.commit, mark, features.invoice_totals(load))
-            run_concurrently(lines.sparkSession, [land, self._merge_landed_loads])
-        self._merge_landed_loads()
-        return len(marks)
-
-    def _merge_landed_loads(self) -> None:
+        self._merge_latest_run()
+        ledger_name = self._write_ledger(lines, F.lit("all") if run_key is None else run_key)
+        pending = self._ledger(ledger_name).where(F.col("run_key") != "")
+        micros = F.unix_micros("loaded_at")
+        runs = sorted(pending.groupBy("run_key").agg(F.count("*"), F.min(micros), F.max(micros)).collect())
+        for key, n_loads, *span in runs:
+            first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+            in_span = lines.where(F.col("loaded_at").between(first, last) | F.col("loaded_at").isNull())
+            loads = pending.where(F.col("run_key") == key).select(F.col("loaded_at").alias("load"))
+            own = in_span.join(broadcast_if_small(loads, n_loads), F.col("loaded_at").eqNullSafe(F.col("load")), "semi")
+            totals = features.invoice_totals(cleaning.clean_lines(own, self._date_formats))
+            self.invoices.commit(self.invoices.next_version(), totals, {"ledger": ledger_name, "run_key": key})
+            self._merge_latest_run()
+        return len(runs)
+
+    def _ledger(self, name: str) -> DataFrame:
+        return self._spark.read.schema(_LEDGER_DDL).parquet(files.join(self._path, name))
+
+    def _write_ledger(self, lines: DataFrame, run_key: Column) -> str:
+        """Store the applied loads under the empty run key, and the new ones under theirs. Only `loaded_at` is read."""
+        offered = lines.groupBy("loaded_at").agg(F.count("*").alias("n_offered")).toDF("offered_at", "n_offered")
+        loads = self.applied_loads().join(offered, F.col("loaded_at").eqNullSafe(F.col("offered_at")), "full")
+        key = F.when(F.col("n_lines").isNull(), F.concat_ws(":", F.lit("new"), run_key)).otherwise("")
+        name = f"ledgers/{uuid.uuid4().hex}"
+        (
+            loads.withColumn("loaded_at", F.coalesce("loaded_at", "offered_at"))
+            .withColumns({"run_key": key, "n_lines": F.coalesce("n_lines", "n_offered")})
+            .write.parquet(files.join(self._path, name))
+        )
+        changed = self._spark.read.parquet(files.join(self._path, name)).where(F.col("n_lines") != F.col("n_offered"))
+        if example := changed.select(utc_text("loaded_at"), "n_lines", "n_offered").first():
+            raise ChangedInputError("The load of {} was applied with {} lines and now has {}".format(*example))
+        return name
+
+    def _merge_latest_run(self) -> None:
         """Bring the customers up to the invoices. This also completes a run that stopped between the two."""
-        unmerged = self._invoices.commits_after(self._customers.latest_version())
-        landed = self._invoices.commits()
-        for pending in unmerged:
-            load = self._invoices.read_commits([pending])
-            earlier = self._invoices.read_commits(landed[: landed.index(pending)])
-            # An invoice that continues from an earlier load takes its order back. The history is only probed
-            # with the load, which Spark broadcasts if its files are small enough.
-            continued = earlier.join(load, _INVOICE, "left_semi").select(_INVOICE).distinct()
-            changes = load.withColumn("number_of_orders", F.col("invoice").isNotNull().cast("bigint")).unionByName(
-                continued.withColumn("number_of_orders", F.lit(-1)), allowMissingColumns=True
-            )
-            self._customers.commit(pending.version, changes)
+        if self.invoices.latest_version() == self.customers.latest_version():
+            return
+        *history, latest = self.invoices.segments()
+        run = self.invoices.read_segments([latest])
+        earlier = self.invoices.read_segments(history).where(_within_invoice_ranges(run))
+        # An invoice that continues from an earlier run takes its order back.
+        continued = earlier.join(run, _INVOICE, "left_semi").select(_INVOICE).distinct()
+        changes = run.withColumn("number_of_orders", F.col("invoice").isNotNull().cast("bigint")).unionByName(
+            continued.withColumn("number_of_orders", F.lit(-1)), allowMissingColumns=True
+        )
+        self.customers.commit(latest.version, changes)
 
 
 class ScoreStore:
-    """One current score per customer. A merge writes a new version, and merging the same rows again is harmless."""
+    """One current score per customer. A merge stores only its own, and merging the same rows again is harmless."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(
-            spark, files.join(path, "current_scores"), scores.STANDING_DDL, combine=scores.standings
-        )
+        self._table = VersionedTable(spark, files.join(path, "current_scores"), scores.STANDING_DDL, scores.STANDINGS)
 
     def exists(self) -> bool:
         return self._table.latest_version() is not None
@@ -101,11 +139,13 @@ class ScoreStore:
         return self._table.read().select("customer_id", "predicted_clv", "scored_at", change.alias("change_type"))
 
 
-def update_features(spark: SparkSession, lines: str, output: str) -> JobResult:
+def update_features(
+    spark: SparkSession, lines: str, output: str, date_formats: Sequence[str] = DATE_FORMATS
+) -> JobResult:
     """Apply the new lines to the feature store in `output`, one calendar quarter of `loaded_at` after another."""
-    store = FeatureStore(spark, output)
-    n_loads = store.apply(read_table(spark, lines, LOADED_LINES), load_key=utc_quarter("loaded_at"))
-    return finish("update_features", output, store.read(), n_loads_applied=n_loads)
+    store = FeatureStore(spark, output, date_formats)
+    n_runs = store.apply(read_table(spark, lines, LOADED_LINES), run_key=utc_quarter("loaded_at"))
+    return finish("update_features", output, store.read(), n_runs=n_runs)
 
 
 def update_scores(spark: SparkSession, baseline: str, updates: str, output: str) -> JobResult:
@@ -120,10 +160,11 @@ def update_scores(spark: SparkSession, baseline: str, updates: str, output: str)
     return finish("update_scores", output, current, changes=changes)
 
 
-def _loaded_after(mark: int | None) -> Column:
-    return F.lit(True) if mark is None else F.col("loaded_at") > F.timestamp_micros(F.lit(mark))
+def _within_invoice_ranges(run: DataFrame) -> Column:
+    """A filter for Parquet that all invoices of a run pass: one range per first character, and so at most 128.
 
-
-def _add_up(totals: DataFrame) -> DataFrame:
-    orders = F.sum("number_of_orders").alias("number_of_orders")
-    return totals.groupBy("customer_id").agg(orders, *features.merged_totals())
+    A single range would span the whole history as soon as the run held one empty or lettered invoice number.
+    """
+    series = run.where(F.col("invoice").isNotNull()).groupBy(F.least(F.ascii("invoice"), F.lit(127)))
+    ranges = series.agg(F.min("invoice"), F.max("invoice")).collect()
+    return reduce(or_, [F.col("invoice").between(low, high) for _, low, high in ranges], F.lit(False))

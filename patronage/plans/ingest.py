@@ -1,22 +1,30 @@
 """Land delivered CSV exports as one table of raw invoice lines."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.deliveries import check_headers, unpack_records
+from patronage.errors import ChangedInputError, InvalidSettingsError
+from patronage.operators.deliveries import Unpacked, unpack_contents, unpack_records
 from patronage.operators.joins import broadcast_if_small
 from patronage.plans.report import JobResult, finish
 from patronage.session import checkpoint
-from patronage.sources import files
-from patronage.sources.tables import read_deliveries
+from patronage.sources import files, inbox
+from patronage.sources.schemas import INVOICE_FILES
+from patronage.sources.tables import is_csv, read_table
 from patronage.sources.versioned import VersionedTable
 
+# A folder with more new files than this is landed in several commits.
+FILES_PER_COMMIT = 20_000
+
 _CHECKS_DDL = (
-    "file_id bigint, file_name string, accepted boolean, missing_columns array<string>, extra_columns array<string>"
+    "file_id bigint, file_name string, accepted boolean, missing_columns array<string>, extra_columns array<string>, "
+    "n_bytes bigint"
 )
 _LINES_DDL = (
     "file_id bigint, invoice string, stock_code string, description string, quantity string, "
-    "invoice_date string, price string, customer_id bigint, country string"
+    "invoice_date string, price string, customer_id {}, country string"
 )
 
 
@@ -25,46 +33,73 @@ def file_checks(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, files.join(output, "file_checks"), _CHECKS_DDL)
 
 
-def raw_lines(spark: SparkSession, output: str) -> VersionedTable:
+def raw_lines(spark: SparkSession, output: str, text_ids: bool = False) -> VersionedTable:
     """The records of all accepted files so far. Its path can be given to `preprocess`."""
-    return VersionedTable(spark, files.join(output, "raw_lines"), _LINES_DDL)
+    return VersionedTable(spark, files.join(output, "raw_lines"), _LINES_DDL.format("string" if text_ids else "bigint"))
 
 
-def ingest_files(spark: SparkSession, deliveries: str, output: str) -> JobResult:
+def ingest_files(spark: SparkSession, deliveries: str, output: str, text_ids: bool = False) -> JobResult:
     """Check the files that no earlier run has seen, and append the records of the accepted ones.
 
-    A run first commits its list of files and then their lines under the same version. If it stops in between,
-    the next run lands those lines; no file is ever landed twice. Returns the whole raw table.
+    New files are chosen before any content is read, and their content is read once. A run first commits its list of
+    files and then their lines under the same version. If it stops in between, the next run lands those lines; no file
+    is ever landed twice. An id that is no whole number becomes null, unless `text_ids` keeps it. Returns the whole raw
+    table. Raises `ChangedInputError` if a file of a folder has changed in size since it was landed.
     """
-    delivered = read_deliveries(spark, deliveries)
-    checks, lines = file_checks(spark, output), raw_lines(spark, output)
-
-    for unfinished in checks.commits_after(lines.latest_version()):
-        listed = checks.read_commits([unfinished]).select("file_id")
-        lines.commit(unfinished.version, unpack_records(_files_among(delivered, listed)))
-
-    version, arrived = checks.next_version(), delivered
-    if version > 0:
-        unseen = delivered.select("file_id").join(checks.read(), "file_id", "left_anti")
-        arrived = _files_among(delivered, checkpoint(unseen))
-    checks.commit(version, check_headers(arrived))
-    lines.commit(version, unpack_records(arrived))
-
-    checked, landed = checks.read(), lines.read()
+    checks, lines = file_checks(spark, output), raw_lines(spark, output, text_ids)
+    if (VersionedTable.open(spark, lines.path) or lines).ddl != lines.ddl:
+        raise InvalidSettingsError(f"The lines in {output} were landed with another value of text_ids")
+    offered = _list_deliveries(spark, deliveries)
+    if is_csv(deliveries):
+        _require_unchanged(offered, checks.read())
+
+    if checks.latest_version() != lines.latest_version():
+        unfinished = offered.join(checks.read_segments(checks.segments()[-1:]), "file_id", "left_semi")
+        with _unpack(deliveries, unfinished, text_ids) as unpacked:
+            lines.commit(checks.latest_version(), unpacked.lines)
+
+    unseen = checkpoint(offered.join(checks.read(), "file_id", "left_anti"))
+    n_unseen = unseen.count()
+    n_commits = -(-n_unseen // FILES_PER_COMMIT) if is_csv(deliveries) else min(n_unseen, 1)
+    # The first run commits even without files, so that other jobs find a table.
+    for part in range(n_commits or int(checks.latest_version() is None)):
+        chosen, version = unseen.where(F.pmod("file_id", max(n_commits, 1)) == part), checks.next_version()
+        with _unpack(deliveries, chosen, text_ids) as unpacked:
+            checks.commit(version, unpacked.checks.join(chosen.select("file_id", "n_bytes"), "file_id"))
+            lines.commit(version, unpacked.lines)
+
+    checked = checks.read()
     return finish(
         "ingest",
         output,
-        landed,
+        lines.read(),
         files=checked.agg(F.count("*").alias("n_files"), F.count_if(~F.col("accepted")).alias("n_refused")),
         refusals=_refusals(checked),
     )
 
 
-def _files_among(delivered: DataFrame, ids: DataFrame) -> DataFrame:
-    """Pick deliveries by id. The range of the ids lets the scan skip old content, and a broadcast keeps it in place."""
-    n_ids, lowest, highest = ids.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
-    in_range = delivered.where(F.col("file_id").between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(broadcast_if_small(ids, n_ids), "file_id", "left_semi")
+def _list_deliveries(spark: SparkSession, deliveries: str) -> DataFrame:
+    if is_csv(deliveries):
+        return inbox.list_exports(spark, deliveries)
+    ids = read_table(spark, deliveries, INVOICE_FILES).select("file_id").distinct()
+    return ids.withColumn("n_bytes", F.lit(None).cast("bigint"))
+
+
+def _unpack(deliveries: str, chosen: DataFrame, text_ids: bool) -> AbstractContextManager[Unpacked]:
+    spark = chosen.sparkSession
+    if is_csv(deliveries):
+        uris = [row.uri for row in chosen.select("uri").collect()]
+        return unpack_records(chosen, inbox.read_records(spark, deliveries, uris), text_ids)
+    # The range of the ids lets the scan skip old content, and a broadcast keeps the new content in place.
+    n_ids, lowest, highest = chosen.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    in_range = read_table(spark, deliveries, INVOICE_FILES).where(F.col("file_id").between(lowest, highest))
+    return unpack_contents(in_range.join(broadcast_if_small(chosen, n_ids), "file_id", "left_semi"), text_ids)
+
+
+def _require_unchanged(offered: DataFrame, checked: DataFrame) -> None:
+    known = offered.join(checked.select("file_id", F.col("n_bytes").alias("n_bytes_landed")), "file_id")
+    if changed := known.where(F.col("n_bytes") != F.col("n_bytes_landed")).first():
+        raise ChangedInputError(f"{changed.file_name} has changed since it was landed; deliver it under a new name")
 
 
 def _refusals(checked: DataFrame) -> DataFrame:

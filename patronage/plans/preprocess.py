@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.errors import EmptyInputError
+from patronage.functions.parsing import DATE_FORMATS
+from patronage.functions.utc import utc_month
 from patronage.operators import cleaning, features, history, profiling
 from patronage.operators.digest import LineDigest
 from patronage.plans.report import JobResult, finish
-from patronage.sources.schemas import INVOICE_LINES
+from patronage.sources.schemas import INVOICE_LINES, invoice_lines
 from patronage.sources.tables import read_table, table_path, write_table
 from patronage.vocabulary import METRICS
 
@@ -21,12 +23,19 @@ def require_kept_lines(kept: DataFrame, lines: str) -> None:
         raise EmptyInputError(f"No line of {lines} is a valid purchase")
 
 
-def preprocess(spark: SparkSession, lines: str, output: str, file_format: str = "parquet") -> JobResult:
+def preprocess(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    file_format: str = "parquet",
+    date_formats: Sequence[str] = DATE_FORMATS,
+    text_ids: bool = False,
+) -> JobResult:
     """Clean the lines, roll them up and write `customer_features`, reading the lines once.
 
     The report tells what each rule removed, what the kept lines cover, and how sound the features are.
     """
-    digest = LineDigest.of(read_table(spark, lines, INVOICE_LINES))
+    digest = LineDigest.of(read_table(spark, lines, invoice_lines(text_ids)), date_formats)
     require_kept_lines(digest.invoices(), lines)
     customers = features.repair_metrics(features.metrics_from_invoices(digest.invoices()))
     stored = write_table(customers, output, "customer_features", file_format)
@@ -43,22 +52,28 @@ def preprocess(spark: SparkSession, lines: str, output: str, file_format: str =
     )
 
 
-def quarantine(spark: SparkSession, lines: str, output: str) -> JobResult:
+def quarantine(spark: SparkSession, lines: str, output: str, date_formats: Sequence[str] = DATE_FORMATS) -> JobResult:
     """Write the lines that cleaning drops to `quarantined_lines`, unchanged and with their reason."""
-    stored = write_table(cleaning.rejected_lines(read_table(spark, lines, INVOICE_LINES)), output, "quarantined_lines")
+    rejected = cleaning.rejected_lines(read_table(spark, lines, INVOICE_LINES), date_formats)
+    stored = write_table(rejected, output, "quarantined_lines")
     return finish("quarantine", output, stored, reasons=stored.groupBy("reason").agg(F.count("*").alias("n_lines")))
 
 
-def backfill_snapshots(spark: SparkSession, lines: str, output: str, months: Sequence[date] = ()) -> JobResult:
+def backfill_snapshots(
+    spark: SparkSession, lines: str, output: str, months: Sequence[date] = (), date_formats: Sequence[str] = DATE_FORMATS
+) -> JobResult:
     """Write month-end features to `feature_snapshots`, which is partitioned by month.
 
     Only the months that are written are replaced: all of them by default, or those in which the given days fall.
     """
-    snapshots = history.monthly_snapshots(cleaning.clean_lines(read_table(spark, lines, INVOICE_LINES)))
-    if months:
-        snapshots = snapshots.where(F.col("snapshot_month").isin([day.replace(day=1) for day in months]))
+    kept = cleaning.clean_lines(read_table(spark, lines, INVOICE_LINES), date_formats)
+    if wanted := [day.replace(day=1) for day in months]:
+        so_far = kept.where(utc_month("invoice_date") <= max(wanted))
+        snapshots = history.monthly_snapshots(so_far).where(F.col("snapshot_month").isin(wanted))
+    else:
+        snapshots = history.monthly_snapshots(kept)
     path = table_path(output, "feature_snapshots")
-    by_month = snapshots.write.partitionBy("snapshot_month").option("partitionOverwriteMode", "dynamic")
-    by_month.mode("overwrite").parquet(path)
+    by_month = snapshots.hint("rebalance", "snapshot_month").write.partitionBy("snapshot_month")
+    by_month.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
     stored = spark.read.schema(snapshots.schema).parquet(path).select(snapshots.columns)
     return finish("snapshots", output, stored, months=list(months) or "all")

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 from patronage.session import run_concurrently
 from patronage.sources import files
 
-MAX_ROWS_SHOWN = 200
-
 log = logging.getLogger(__name__)
 
 
@@ -30,8 +28,8 @@ class JobResult:
 def finish(job: str, output: str, table: DataFrame, **sections: Any) -> JobResult:
     """Compute the report's sections, log them and store them as `<job>_report.json` in `output`.
 
-    Sections are plain values, DataFrames or functions that give them, and are computed side by side. They are for
-    people: a DataFrame shows at most `MAX_ROWS_SHOWN` rows, and a job stores anything longer as a table as well.
+    Sections are plain values, DataFrames or functions that give them, and are computed side by side. A DataFrame is
+    shown whole, so its size must not follow the data. Rows that do are stored, and reported by count and location.
     """
     spark = table.sparkSession
     contents = run_concurrently(spark, [partial(_plain, content) for content in sections.values()])
@@ -46,7 +44,7 @@ def _plain(content: Any) -> Any:
     """The same content in types that strict JSON can hold."""
     match content:
         case DataFrame():
-            return [_plain(row.asDict()) for row in content.take(MAX_ROWS_SHOWN)]
+            return [_plain(row.asDict()) for row in content.collect()]
         case Callable():
             return _plain(content())
         case dict():

@@ -11,8 +11,9 @@ from patronage.operators import tier_reports, tiers
 from patronage.plans.report import JobResult, finish
 from patronage.session import checkpoint, run_concurrently
 from patronage.settings import DEFAULTS, RunSettings
-from patronage.sources.schemas import CUSTOMER_SCORES, TIER_PLAYBOOK
+from patronage.sources.schemas import TIER_PLAYBOOK, customer_values
 from patronage.sources.tables import read_table, table_path, write_table
+from patronage.vocabulary import TIERS
 
 RUN_TIME_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -24,19 +25,23 @@ def segment_customers(
     output: str,
     settings: RunSettings = DEFAULTS,
     file_format: str = "parquet",
+    n_clusters: int = len(TIERS),
+    score_column: str = "predicted_clv",
 ) -> JobResult:
-    """Give every scored customer a percentile tier and a k-means segment.
+    """Give every scored customer a percentile tier and one of `n_clusters` k-means segments.
+
+    The scores are read from `score_column`, and are called `predicted_clv` in the results.
 
     Writes `customer_segments`, and per tier `tier_statistics`, `tier_profiles` and `tier_strategies`.
     """
-    scored = read_table(spark, scores, CUSTOMER_SCORES)
+    scored = read_table(spark, scores, customer_values(score_column)).toDF("customer_id", "predicted_clv")
     actions = read_table(spark, playbook, TIER_PLAYBOOK)
     thresholds = tiers.exact_thresholds(scored, settings=settings)
     tiered = tiers.with_tiers(scored, thresholds=thresholds)
     clustered, figures = run_concurrently(
         spark,
         [
-            lambda: segments.with_score_clusters(tiered, seed=settings.random_state),
+            lambda: segments.with_score_clusters(tiered, n_clusters, settings.random_state),
             lambda: checkpoint(tier_reports.score_figures(tiered)),
         ],
     )
@@ -55,7 +60,10 @@ def segment_customers(
         thresholds=asdict(thresholds),
         distribution=tier_reports.distribution(stored["customer_segments"]),
         clusters=segments.cluster_profiles(clustered).orderBy("cluster_rank"),
-        actions=stored["tier_strategies"].orderBy("clv_segment", "action_id"),
+        actions={
+            "table": table_path(output, "tier_strategies", file_format),
+            "per_tier": stored["tier_strategies"].groupBy("clv_segment").count().orderBy("clv_segment"),
+        },
     )
 
 
@@ -63,7 +71,7 @@ def export_tier_report(
     spark: SparkSession, scores: str, output: str, settings: RunSettings = DEFAULTS, run_time: datetime | None = None
 ) -> JobResult:
     """Tier stored scores and export them as in `export_run`. Returns the statistics per tier at full precision."""
-    scored = read_table(spark, scores, CUSTOMER_SCORES)
+    scored = read_table(spark, scores, customer_values("predicted_clv"))
     tiered = tiers.with_tiers(scored, thresholds=tiers.exact_thresholds(scored, settings=settings))
     stamp = run_stamp(run_time)
     statistics = export_run(tiered, output, stamp)

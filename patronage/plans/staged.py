@@ -2,13 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import InvalidSettingsError, MissingInputError
+from patronage.functions.parsing import DATE_FORMATS
 from patronage.plans import modelling
 from patronage.plans.preprocess import preprocess
 from patronage.plans.report import JobResult
@@ -16,7 +17,7 @@ from patronage.plans.segmentation import segment_customers
 from patronage.session import run_concurrently
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.sources import files
-from patronage.sources.tables import table_path
+from patronage.sources.tables import signature, table_path
 
 # Each stage, with the stage whose hand-over table it reads.
 STAGES = {"preprocess": None, "select": "preprocess", "compare": "select", "train": "select", "segment": "train"}
@@ -37,8 +38,8 @@ class StagedRun:
     """A run whose stages each write into their own part of `folder`.
 
     A stage's state file is reset before the stage starts and completed after all its output is written. It
-    names the inputs, the settings and the upstream attempt that the output came from. So half-written output
-    never counts as finished, and redoing a stage makes the stages after it due again.
+    names the state of the input files, the settings and the upstream attempt that the output came from. So half-written
+    or stale output never counts as finished, and redoing a stage makes the stages after it due again.
     """
 
     spark: SparkSession
@@ -47,6 +48,7 @@ class StagedRun:
     playbook: str
     folder: str
     settings: RunSettings = DEFAULTS
+    date_formats: Sequence[str] = DATE_FORMATS
 
     def run_all(self) -> DataFrame:
         """Run the stages that are not finished and return the segmented customers."""
@@ -85,10 +87,12 @@ class StagedRun:
     def _job(self, stage: str, source: str, output: str) -> Callable[[], JobResult]:
         spark, settings, model = self.spark, self.settings, files.join(output, "model")
         return {
-            "preprocess": lambda: preprocess(spark, source, output),
+            "preprocess": lambda: preprocess(spark, source, output, date_formats=self.date_formats),
             "select": lambda: modelling.select_features(spark, source, output, settings),
             "compare": lambda: modelling.compare_models(spark, source, output, settings),
-            "train": lambda: modelling.train_and_predict(spark, source, self.new_customers, model, output, settings),
+            "train": lambda: modelling.train_and_predict(
+                spark, source, self.new_customers, model, output, settings, steady_sums=True
+            ),
             "segment": lambda: segment_customers(spark, source, self.playbook, output, settings),
         }[stage]
 
@@ -100,9 +104,10 @@ class StagedRun:
     def _origin(self, stage: str) -> dict[str, Any]:
         upstream = STAGES[stage]
         if upstream is None:
-            return {"input": self.lines}
+            return {"input": signature(self.spark, self.lines), "date_formats": list(self.date_formats)}
+        own_input = {"train": self.new_customers, "segment": self.playbook}.get(stage)
         return {
-            "input": {"train": self.new_customers, "segment": self.playbook}.get(stage),
+            "input": own_input and signature(self.spark, own_input),
             "settings": asdict(self.settings),
             "upstream": self._state(upstream).get("attempt"),
         }
@@ -122,7 +127,8 @@ def run_staged(
     output: str,
     settings: RunSettings = DEFAULTS,
     stage: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Run all stages that are not yet finished in `output`, or only the one named."""
-    run = StagedRun(spark, lines, new_customers, playbook, output, settings)
+    run = StagedRun(spark, lines, new_customers, playbook, output, settings, date_formats)
     return run.run_stage(stage) if stage else run.run_all()

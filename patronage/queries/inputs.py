@@ -11,7 +11,7 @@ from patronage.plans.modelling import train_model
 from patronage.session import session_folder
 from patronage.sources import files
 from patronage.sources.schemas import CUSTOMER_METRICS, CUSTOMER_SCORES, INVOICE_LINES, TableSpec
-from patronage.sources.tables import read_table, table_path
+from patronage.sources.tables import read_table, signature, table_path
 from patronage.vocabulary import METRICS
 
 
@@ -127,5 +127,5 @@ def saved_model(spark: SparkSession, data_dir: str) -> str:
 
 def model_location(spark: SparkSession, data_dir: str) -> str:
     """One place per Spark application and state of the training table, so a model is never stale."""
-    signature = files.signature(spark, location(data_dir, CUSTOMER_METRICS))
-    return session_folder(spark, f"model-{hashlib.sha256(signature.encode()).hexdigest()[:32]}")
+    state = signature(spark, location(data_dir, CUSTOMER_METRICS))
+    return session_folder(spark, f"model-{hashlib.sha256(state.encode()).hexdigest()[:32]}")

@@ -61,8 +61,15 @@ members AS (
 activity AS (
     SELECT cohort_month, date_diff('month', cohort_month, invoice_date)::INT AS months_since,
         count(DISTINCT customer_id) AS n_active, sum(total_amount) AS revenue, cohort_size
-    FROM kept JOIN members USING (customer_id) GROUP BY ALL)
+    FROM kept JOIN members USING (customer_id) GROUP BY ALL),
+calendar AS (
+    SELECT cohort_month, unnest(generate_series(0, date_diff('month', cohort_month, latest)))::INT AS months_since,
+        cohort_size
+    FROM (SELECT DISTINCT cohort_month, cohort_size FROM members), (SELECT max(invoice_date) AS latest FROM kept)),
+curves AS (
+    SELECT cohort_month, months_since, coalesce(n_active, 0) AS n_active, coalesce(revenue, 0) AS revenue, cohort_size
+    FROM calendar LEFT JOIN activity USING (cohort_month, months_since, cohort_size))
 SELECT *, 100 * n_active / cohort_size AS active_pct,
     sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_size AS value_per_customer
-FROM activity
+FROM curves
 """

@@ -26,7 +26,6 @@ from patronage.queries.scoring import STANDINGS_CTE
 from patronage.session import fresh_folder, small_table
 from patronage.settings import DEFAULTS
 from patronage.sources.schemas import CUSTOMER_SCORES, RUN_CONFIGS, SCORE_UPDATES, TIER_PLAYBOOK
-from patronage.sources.tables import collect_settings
 
 
 def tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +100,7 @@ SELECT action_id, clv_segment, action_text, n_customers, mean_clv FROM tier_play
 
 def tiers_by_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and value of the tiers under every valid pair of percentiles in the run configurations."""
-    configs = collect_settings(table(spark, data_dir, RUN_CONFIGS))
-    return tier_reports.by_configuration(table(spark, data_dir, CUSTOMER_SCORES), configs)
+    return tier_reports.by_configuration(table(spark, data_dir, CUSTOMER_SCORES), table(spark, data_dir, RUN_CONFIGS))
 
 
 TIERS_BY_CONFIGURATION_SQL = f"""

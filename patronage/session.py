@@ -1,6 +1,8 @@
 """The Spark session, and the things that jobs need from it: shared storage and concurrency."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -36,20 +38,21 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them.
 
-    A cluster has to name it in `spark.checkpoint.dir`. Only a local session falls back on a temporary one.
+    A cluster has to name it in `spark.checkpoint.dir`. Only a local session falls back on a temporary one,
+    which goes when the program ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not is_local(spark):
             raise InvalidSettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="patronage-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
@@ -81,3 +84,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="patronage-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

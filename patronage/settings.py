@@ -23,6 +23,11 @@ class RunSettings:
         high_percentile: Quantile of the scores at which the high tier starts.
         low_percentile: Quantile of the scores at which the medium tier starts.
         trial_trees: Size of the ensembles that only serve to eliminate features and compare models.
+        subsample: Share of the training rows that each boosted tree sees.
+        feature_share: Share of the features that each split of a boosted tree chooses from.
+        min_leaf_size: Fewest training rows in a leaf of a boosted tree.
+        max_bins: Number of ranges into which boosting cuts each feature.
+        training_tasks: Tasks per step of tree training; 0 derives them from the number of rows.
     """
 
     test_size: float = 0.2
@@ -34,6 +39,11 @@ class RunSettings:
     high_percentile: float = 0.8
     low_percentile: float = 0.3
     trial_trees: int = 100
+    subsample: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_size: int = 1
+    max_bins: int = 32
+    training_tasks: int = 0
 
     def __post_init__(self):
         rules = {
@@ -46,6 +56,11 @@ class RunSettings:
                 0 <= self.low_percentile <= self.high_percentile <= 1
             ),
             "trial_trees >= 1": self.trial_trees >= 1,
+            "0 < subsample <= 1": 0 < self.subsample <= 1,
+            "0 < feature_share <= 1": 0 < self.feature_share <= 1,
+            "min_leaf_size >= 1": self.min_leaf_size >= 1,
+            "max_bins >= 2": self.max_bins >= 2,
+            "training_tasks >= 0": self.training_tasks >= 0,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
         if broken:

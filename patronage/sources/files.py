@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -20,10 +20,6 @@ def _statuses(spark: SparkSession, pattern: str):
     return file_system.globStatus(path) or []
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    return [status.getPath().toString() for status in _statuses(spark, pattern)]
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_statuses(spark, pattern)) > 0
 
@@ -44,12 +40,15 @@ def size(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def signature(spark: SparkSession, location: str) -> str:
-    """Text that changes when a file or a table folder is rewritten."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark spells the paths under it: absolute, and with its scheme."""
     file_system, path = _resolve(spark, location)
-    status = file_system.getFileStatus(path)
-    size = file_system.getContentSummary(path).getLength()
-    return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"
+    return file_system.makeQualified(path).toString()
+
+
+def listing(spark: SparkSession, *locations: str) -> DataFrame:
+    """`path`, `length` and `modificationTime` of the data files at or under the locations. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(locations)).drop("content")
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:

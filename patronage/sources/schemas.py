@@ -19,13 +19,17 @@ from patronage.vocabulary import DERIVED_FEATURES
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table must look like, and how its CSV form is written."""
+    """What a table must look like, and how its CSV form is written.
+
+    With `keeps_text_ids`, a `customer_id` that is stored as text stays text. Otherwise it must be a whole number.
+    """
 
     name: str
     columns: dict[str, DataType]
     optional: tuple[str, ...] = ()
     csv_encoding: str = "UTF-8"
     csv_has_line_breaks: bool = False
+    keeps_text_ids: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -73,6 +77,7 @@ CUSTOMER_METRICS = TableSpec(
         "tenure": LongType(),
         "frequency": DoubleType(),
     },
+    keeps_text_ids=True,
 )
 
 # The metrics together with whichever derived features the table has.
@@ -87,6 +92,7 @@ SCORING_INPUT = TableSpec(
     "new_customers",
     {"byte_offset": LongType(), **CUSTOMER_FEATURES.columns, "recency": DoubleType(), "tenure": DoubleType()},
     optional=("byte_offset", *CUSTOMER_FEATURES.columns),
+    keeps_text_ids=True,
 )
 
 ANONYMOUS_INPUT = replace(SCORING_INPUT, name="anonymous_customers")
@@ -115,3 +121,12 @@ RUN_CONFIGS = TableSpec(
         "low_percentile": DoubleType(),
     },
 )
+
+
+def invoice_lines(text_ids: bool) -> TableSpec:
+    return replace(INVOICE_LINES, keeps_text_ids=text_ids)
+
+
+def customer_values(column: str) -> TableSpec:
+    """A table of one number per customer, for jobs that only pass the ids on."""
+    return TableSpec("customer_values", {"customer_id": LongType(), column: DoubleType()}, keeps_text_ids=True)

@@ -5,20 +5,30 @@ a header, and Parquet otherwise. Of a folder that a job keeps as a `VersionedTab
 """
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType, TimestampType
-
-from patronage.errors import InvalidSettingsError, MissingInputError, require_columns
-from patronage.functions.parsing import null_if_missing, parse_whole_number
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from patronage.errors import InvalidSettingsError, MissingInputError, UnsupportedInputError, require_columns
+from patronage.functions.parsing import null_if_missing, parse_whole_number, text_id
+from patronage.functions.utc import from_utc_clock
 from patronage.sources import files
-from patronage.sources.schemas import INVOICE_FILES, RUN_CONFIGS, TableSpec
-from patronage.sources.versioned import list_commits, since_last_full
+from patronage.sources.schemas import RUN_CONFIGS, TableSpec
+from patronage.sources.versioned import VersionedTable
 
 CATALOG_PREFIX = "table:"
 FILE_FORMATS = ("parquet", "csv")
-MAX_SETTINGS_ROWS = 1_000
 
 _CSV_DIALECT = {
     "header": "true",
@@ -36,21 +46,23 @@ def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame
     """The declared columns of a table, with their declared types.
 
     The declaration is checked against a file's footer or header and not just handed to the reader, which would
-    fill an absent column with nulls. No type is ever guessed from the data.
+    fill an absent column with nulls. No type is ever guessed from the data. An `invoice_date` that is stored as a date
+    or a time needs no parsing and becomes a timestamp. A text id that would be lost stops the job when it is read.
 
     Raises `MissingInputError` if there is no such table, and `MissingColumnsError` if it lacks required columns.
     """
     return _conform(_read_as_stored(spark, location, spec), spec, location)
 
 
-def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    """One row per delivered export, from a table of them or from CSV files, whose path and time make the id."""
-    if not _is_csv(location):
-        return read_table(spark, location, INVOICE_FILES)
-    _require_exists(spark, location)
-    exports = spark.read.format("binaryFile").load(location)
-    file_id = F.xxhash64("path", "modificationTime")
-    return exports.select(file_id.alias("file_id"), F.col("path").alias("file_name"), "content")
+def signature(spark: SparkSession, location: str) -> str:
+    """Text that changes when a file of the table is added, removed or rewritten."""
+    if location.startswith(CATALOG_PREFIX):
+        paths = [unquote(path) for path in spark.table(_catalog_name(spark, location)).inputFiles()]
+    else:
+        require_exists(spark, location)
+        paths = [location]
+    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return f"{location}:{files.listing(spark, *paths).agg(fingerprint).first()[0] if paths else None}"
 
 
 def stream_table(spark: SparkSession, location: str, spec: TableSpec, max_files_per_batch: int) -> DataFrame:
@@ -59,12 +71,17 @@ def stream_table(spark: SparkSession, location: str, spec: TableSpec, max_files_
     if location.startswith(CATALOG_PREFIX):
         return _conform(reader.table(_catalog_name(spark, location)), spec, location)
 
+    if VersionedTable.open(spark, location):
+        raise UnsupportedInputError(
+            f"A stream cannot follow {location}, whose folders are merged over time. Stream that table's own input, "
+            "or give the table to a batch job."
+        )
     single_file = files.is_file(spark, location)
     awaits_first_file = not single_file and files.is_empty_folder(spark, location)
     reader = reader.schema(spec.schema if awaits_first_file else _read_as_stored(spark, location, spec).schema)
     # A stream reads a folder or a glob, so a single file is named by a glob that matches only itself.
     source = re.sub(r"([^/]+)$", r"{\1}", location) if single_file else location
-    stream = reader.options(**_csv_options(spec)).csv(source) if _is_csv(location) else reader.parquet(source)
+    stream = reader.options(**csv_options(spec)).csv(source) if is_csv(location) else reader.parquet(source)
     return _conform(stream, spec, location)
 
 
@@ -80,14 +97,6 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).options(**options).format(file_format).load(path)
 
 
-def collect_settings(configs: DataFrame) -> list[Row]:
-    """The rows of a hand-typed settings table by `config_id`, after checking that it is as small as one."""
-    rows = configs.orderBy("config_id").take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise InvalidSettingsError(f"One run takes at most {MAX_SETTINGS_ROWS} configurations")
-    return rows
-
-
 def read_config(spark: SparkSession, location: str, config_id: int) -> dict[str, float | int | None]:
     """One row of a table of run configurations, as overrides for `RunSettings`."""
     row = read_table(spark, location, RUN_CONFIGS).where(F.col("config_id") == config_id).drop("config_id").first()
@@ -96,11 +105,11 @@ def read_config(spark: SparkSession, location: str, config_id: int) -> dict[str,
     return row.asDict()
 
 
-def _is_csv(location: str) -> bool:
+def is_csv(location: str) -> bool:
     return location.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def _csv_options(spec: TableSpec) -> dict[str, str]:
+def csv_options(spec: TableSpec) -> dict[str, str]:
     # Without enforceSchema, a file whose header is in another order fails instead of being misread.
     return {
         **_CSV_DIALECT,
@@ -117,7 +126,7 @@ def _catalog_name(spark: SparkSession, location: str) -> str:
     return name
 
 
-def _require_exists(spark: SparkSession, location: str) -> None:
+def require_exists(spark: SparkSession, location: str) -> None:
     if not files.exists(spark, location):
         raise MissingInputError(f"There is no table at {location}")
 
@@ -125,11 +134,11 @@ def _require_exists(spark: SparkSession, location: str) -> None:
 def _read_as_stored(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(_catalog_name(spark, location))
-    _require_exists(spark, location)
-    if not _is_csv(location):
-        commits = since_last_full(list_commits(spark, location))
-        return spark.read.parquet(*[commit.folder for commit in commits] or [location])
-    reader = spark.read.options(**_csv_options(spec))
+    require_exists(spark, location)
+    if not is_csv(location):
+        versioned = VersionedTable.open(spark, location)
+        return versioned.read() if versioned else spark.read.parquet(location)
+    reader = spark.read.options(**csv_options(spec))
     as_text = StructType([StructField(name, StringType()) for name in reader.csv(location).columns])
     return reader.schema(as_text).csv(location)
 
@@ -143,9 +152,13 @@ def _conform(stored: DataFrame, spec: TableSpec, location: str) -> DataFrame:
         field = by_name.get(name) or by_letters.get(_letters(name))
         if field is not None:
             value = F.col(f"`{field.name}`")
-            if _is_csv(location) and field.dataType == StringType():
+            if is_csv(location) and field.dataType == StringType():
                 value = null_if_missing(value)
-            columns.append(_convert(value, field.dataType, declared).alias(name))
+            if name == "customer_id" and field.dataType == StringType():
+                value = text_id(value) if spec.keeps_text_ids else _whole_id(value, location)
+            else:
+                value = _convert(value, field.dataType, declared)
+            columns.append(value.alias(name))
     conformed = stored.select(*columns)
     require_columns(conformed, spec.required, location)
     return conformed
@@ -156,9 +169,15 @@ def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
         return value
     if stored == StringType() and isinstance(declared, IntegralType):
         value = parse_whole_number(value)
-    elif stored == TimestampType() and declared == StringType():
-        value = F.convert_timezone(None, F.lit("UTC"), F.date_trunc("second", value).cast("timestamp_ntz"))
-    return value.try_cast(declared)
+    elif isinstance(stored, DateType | TimestampNTZType):
+        return from_utc_clock(value)
+    return value if stored == TimestampType() else value.try_cast(declared)
+
+
+def _whole_id(text: Column, location: str) -> Column:
+    advice = F.lit(f" in {location} is no whole number. Jobs that can keep such ids have the option text_ids.")
+    refusal = F.raise_error(F.concat(F.lit("The customer id "), text, advice))
+    return F.coalesce(parse_whole_number(text), F.when(null_if_missing(F.trim(text)).isNotNull(), refusal))
 
 
 def _letters(name: str) -> str:

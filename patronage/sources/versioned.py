@@ -1,99 +1,132 @@
-"""A Parquet table that is updated in all-or-nothing steps."""
+"""A Parquet table that is updated in all-or-nothing steps, at a cost that follows the update and not the table."""
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.session import small_table
 from patronage.sources import files
 
-_MARKER = "_COMMITTED"
+# Appended rows are only merged to save on small folders. Beyond this size that is not worth a second write.
+MAX_APPENDED_MERGE_BYTES = 8 * 2**30
 
 
-class Commit(NamedTuple):
-    """A finished folder, holding either the whole table or only what changed."""
+@dataclass(frozen=True)
+class Rollup:
+    """Reduces rows to one per key, by an SQL aggregate per column. Its results can be rolled up again."""
 
-    version: int
-    is_full: bool
-    folder: str
+    keys: Sequence[str]
+    aggregates: dict[str, str]
 
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.expr(sql).alias(name) for name, sql in self.aggregates.items()])
 
-def list_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """The finished commits at `path` in order; none if there is no versioned table."""
-    found = []
-    for marker in files.glob(spark, files.join(path, "*_{full,changes}_*", _MARKER)):
-        folder = marker.rpartition("/")[0]
-        version, kind, _ = folder.rpartition("/")[2].split("_")
-        found.append(Commit(int(version), kind == "full", folder))
-    return sorted(found)
 
+class Segment(NamedTuple):
+    """A finished folder with the commits up to `version`. Its `level` tells how often they were merged."""
 
-def since_last_full(commits: list[Commit]) -> list[Commit]:
-    """The commits that make up the table now. Folders before them can be cleared by a retention policy."""
-    return commits[max((index for index, commit in enumerate(commits) if commit.is_full), default=0) :]
+    version: int
+    level: int
+    name: str
+    n_bytes: int
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table made of numbered folders, each of which counts only once it holds a commit marker.
+    """A table made of the folders that its manifest lists.
 
-    A writer that stops halfway leaves a folder that readers ignore, and committing a version again changes
-    nothing. One writer at a time is assumed.
+    A commit writes only its own rows and then the manifest, which takes turns between two files. So a writer that stops
+    halfway leaves the table as it was, and committing a version again changes nothing. One writer at a time is assumed.
 
-    Without `combine` the table is the union of its commits. With it, `combine` reduces the rows of several
-    commits to one row per key. Most commits then store only the changes, and every `rewrite_every`-th stores
-    the combined table, so that a write usually costs as much as its changes and a read spans few folders.
+    The table is the union of its segments, reduced by `rollup` if there is one. Whenever `merge_every` segments of one
+    level have gathered, they become one of the next level: segments, and rewrites of a row, grow with the logarithm of
+    the number of commits. Rows are stored in the order of `sort_by`, so that filters on it skip most of each segment.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     path: str
     ddl: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    rewrite_every: int = 1
+    rollup: Rollup | None = None
+    merge_every: int = 8
+    sort_by: str | None = None
 
-    def commits(self) -> list[Commit]:
-        return list_commits(self.spark, self.path)
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
+        """The table at `path` as its manifest describes it, or None if there is none."""
+        manifest = _read_manifest(spark, path)
+        return manifest and cls(spark, path, manifest["ddl"], manifest["rollup"] and Rollup(**manifest["rollup"]))
 
-    def commits_after(self, version: int | None) -> list[Commit]:
-        return [commit for commit in self.commits() if version is None or commit.version > version]
+    def segments(self) -> list[Segment]:
+        """In order of age. The latest commit is always a segment of its own. Other folders can be cleared away."""
+        return [Segment(*entry) for entry in self._manifest()["segments"]]
+
+    def note(self) -> Any:
+        """What was noted with the latest commit."""
+        return self._manifest()["note"]
 
     def latest_version(self) -> int | None:
-        return max((commit.version for commit in self.commits()), default=None)
+        return max((segment.version for segment in self.segments()), default=None)
 
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
-    def live_commits(self) -> list[Commit]:
-        return since_last_full(self.commits())
-
-    def read_commits(self, commits: list[Commit]) -> DataFrame:
-        """The rows of some commits as they were stored, not combined."""
-        if not commits:
+    def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of some segments as they were stored, not rolled up."""
+        if not segments:
             return small_table(self.spark, [], self.ddl).limit(0)
-        return self.spark.read.schema(self.ddl).parquet(*[commit.folder for commit in commits])
+        return self.spark.read.schema(self.ddl).parquet(*[files.join(self.path, segment.name) for segment in segments])
 
     def read(self) -> DataFrame:
         """The table as of its latest commit. Later commits leave the returned DataFrame as it is."""
-        live = self.live_commits()
-        rows = self.read_commits(live)
-        return self.combine(rows).select(rows.columns) if self.combine and len(live) > 1 else rows
+        segments = self.segments()
+        rows = self.read_segments(segments)
+        return self.rollup(rows).select(rows.columns) if self.rollup and len(segments) > 1 else rows
 
-    def commit(self, version: int, changes: DataFrame) -> bool:
+    def commit(self, version: int, changes: DataFrame, note: Any = None) -> bool:
         """Store `changes` as `version`. Returns False, doing nothing, if the table is already that far."""
-        live = self.live_commits()
-        if live and version <= live[-1].version:
+        manifest = self._manifest()
+        segments = [Segment(*entry) for entry in manifest["segments"]]
+        if segments and version <= segments[-1].version:
             return False
-        columns = StructType.fromDDL(self.ddl).names
-        rows = changes.select(columns)
-        is_full = self.combine is not None and not 0 < len(live) < self.rewrite_every
-        if is_full:
-            rows = self.combine(self.read_commits(live).unionByName(rows)).select(columns)
-        folder = files.join(self.path, f"{version}_{'full' if is_full else 'changes'}_{uuid.uuid4().hex}")
-        rows.write.parquet(folder)
-        files.write_json(self.spark, files.join(folder, _MARKER), {"version": version})
+        manifest = {
+            "number": manifest["number"] + 1,
+            "ddl": self.ddl,
+            "rollup": self.rollup and asdict(self.rollup),
+            "segments": [*self._merged(segments), self._write(changes, version, level=0)],
+            "note": note,
+        }
+        files.write_json(self.spark, _manifest_file(self.path, manifest["number"]), manifest)
         return True
+
+    def _manifest(self) -> dict[str, Any]:
+        return _read_manifest(self.spark, self.path) or {"number": 0, "segments": [], "note": None}
+
+    def _merged(self, segments: list[Segment]) -> list[Segment]:
+        count = max(self.merge_every, 2)
+        older, newest = segments[:-count], segments[-count:]
+        if len(newest) < count or newest[0].level != newest[-1].level:
+            return segments
+        if not self.rollup and sum(segment.n_bytes for segment in newest) > MAX_APPENDED_MERGE_BYTES:
+            return segments
+        return self._merged([*older, self._write(self.read_segments(newest), newest[-1].version, newest[0].level + 1)])
+
+    def _write(self, rows: DataFrame, version: int, level: int) -> Segment:
+        name = f"{version}_{level}_{uuid.uuid4().hex}"
+        rows = (self.rollup(rows) if self.rollup else rows).select(StructType.fromDDL(self.ddl).names)
+        (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet(files.join(self.path, name))
+        return Segment(version, level, name, files.size(self.spark, files.join(self.path, name)))
+
+
+def _manifest_file(path: str, number: int) -> str:
+    return files.join(path, f"_manifest_{number % 2}.json")
+
+
+def _read_manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    stored = [files.read_json(spark, _manifest_file(path, number)) for number in range(2)]
+    return max(filter(None, stored), key=lambda manifest: manifest["number"], default=None)

@@ -2,18 +2,18 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from patronage.session import is_local
+from patronage.functions.parsing import DATE_FORMATS
 from patronage.sources import files
 from patronage.sources.schemas import TableSpec
 from patronage.sources.tables import stream_table
-from patronage.sources.versioned import VersionedTable
+from patronage.sources.versioned import Rollup, VersionedTable
 
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +32,7 @@ class StreamJob(ABC):
 
     Attributes:
         max_files_per_batch: Bounds a batch, so that a backlog is worked off in steps that can be resumed.
-        rewrite_every: Batches between full copies of a keyed table. The others store only what changed.
+        merge_every: A batch stores only what it changed. This many of its folders are then merged into one.
     """
 
     spark: SparkSession
@@ -40,7 +40,7 @@ class StreamJob(ABC):
     output: str
     _: KW_ONLY
     max_files_per_batch: int = 1_000
-    rewrite_every: int = 24
+    merge_every: int = 24
 
     # Whether the state grows with the data, and therefore belongs on disk and not on the heap.
     has_large_state = False
@@ -68,16 +68,13 @@ class StreamJob(ABC):
     def _stream(self, spec: TableSpec) -> DataFrame:
         return stream_table(self.spark, self.source, spec, self.max_files_per_batch)
 
-    def _table(self, name: str, ddl: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, files.join(self.output, name), ddl, combine, self.rewrite_every)
+    def _table(self, name: str, ddl: str, rollup: Rollup | None = None, sort_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, files.join(self.output, name), ddl, rollup, self.merge_every, sort_by)
 
     @contextmanager
     def _state_store(self) -> Iterator[None]:
         """Lend the session the state settings that it has not chosen itself. A stream copies them as it starts."""
-        wanted = dict(_LARGE_STATE_SETTINGS) if self.has_large_state else {}
-        if is_local(self.spark):
-            # Each partition opens a store of its own, and the default of 200 is meant for a cluster.
-            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        wanted = _LARGE_STATE_SETTINGS if self.has_large_state else {}
         conf = self.spark.conf
         lent = [key for key in wanted if conf.get(key, None) is None]
         for key in lent:
@@ -89,11 +86,19 @@ class StreamJob(ABC):
                 conf.unset(key)
 
 
+@dataclass
+class LineStreamJob(StreamJob, ABC):
+    """A stream of invoice lines, whose dates are read in `date_formats`."""
+
+    _: KW_ONLY
+    date_formats: Sequence[str] = DATE_FORMATS
+
+
 def update_sink(aggregated: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Commit the groups that each batch updates to `table`, under the batch's number."""
 
     def commit(updated: DataFrame, batch_id: int) -> None:
-        if not table.commit(batch_id, table.combine(updated)):
+        if not table.commit(batch_id, updated):
             # The batch was stored before a stop. It still has to run, or the stream's state would not advance.
             updated.write.format("noop").mode("append").save()
 

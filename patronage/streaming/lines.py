@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.operators import cleaning
-from patronage.operators.deliveries import check_headers, unpack_records
+from patronage.operators.deliveries import unpack_contents
 from patronage.session import run_concurrently
 from patronage.sources.schemas import INVOICE_FILES, LOADED_LINES
 from patronage.sources.versioned import VersionedTable
-from patronage.streaming.job import StreamJob
+from patronage.streaming.job import LineStreamJob
 
 _TYPED_LINE = (
     "invoice string, stock_code string, description string, quantity double, invoice_date timestamp, "
@@ -17,7 +17,7 @@ _TYPED_LINE = (
 )
 
 
-class LineCleaner(StreamJob):
+class LineCleaner(LineStreamJob):
     """Append valid purchases to `kept_lines`, and all other lines with their reason to `quarantined_lines`."""
 
     @property
@@ -39,13 +39,13 @@ class LineCleaner(StreamJob):
         run_concurrently(
             self.spark,
             [
-                lambda: self.kept.commit(batch_id, cleaning.clean_lines(lines)),
-                lambda: self.quarantined.commit(batch_id, cleaning.rejected_lines(lines)),
+                lambda: self.kept.commit(batch_id, cleaning.clean_lines(lines, self.date_formats)),
+                lambda: self.quarantined.commit(batch_id, cleaning.rejected_lines(lines, self.date_formats)),
             ],
         )
 
 
-class FileLoader(StreamJob):
+class FileLoader(LineStreamJob):
     """Unpack delivered CSV exports, append their valid purchases to `kept_lines` and log each file in `load_log`.
 
     A file that lacks columns is logged as refused and does not stop the stream.
@@ -67,24 +67,16 @@ class FileLoader(StreamJob):
         return self._stream(INVOICE_FILES).writeStream.foreachBatch(self._store)
 
     def _store(self, deliveries: DataFrame, batch_id: int) -> None:
-        records = unpack_records(deliveries).persist()
-        try:
-            self.kept.commit(batch_id, cleaning.clean_lines(records))
-            self.load_log.commit(batch_id, _log_entries(deliveries, records))
-        finally:
-            records.unpersist()
+        with unpack_contents(deliveries) as (checks, lines):
+            self.kept.commit(batch_id, cleaning.clean_lines(lines, self.date_formats))
+            self.load_log.commit(batch_id, _log_entries(checks, cleaning.classify_lines(lines, self.date_formats)))
 
 
-def _log_entries(deliveries: DataFrame, records: DataFrame) -> DataFrame:
+def _log_entries(checks: DataFrame, classified: DataFrame) -> DataFrame:
     is_kept = F.col("reason") == cleaning.KEPT
-    figures = (
-        cleaning.classify_lines(records)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(is_kept).alias("n_kept"),
-            F.sum(F.when(is_kept, F.col("parsed_quantity") * F.col("parsed_price"))).alias("revenue"),
-        )
+    figures = classified.groupBy("file_id").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(is_kept).alias("n_kept"),
+        F.sum(F.when(is_kept, F.col("parsed_quantity") * F.col("parsed_price"))).alias("revenue"),
     )
-    checked = check_headers(deliveries).select("file_id", "file_name", "accepted")
-    return checked.join(figures, "file_id", "left").fillna(0, ["n_records", "n_kept", "revenue"])
+    return checks.join(figures, "file_id", "left").fillna(0, ["n_records", "n_kept", "revenue"])

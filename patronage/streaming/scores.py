@@ -1,6 +1,6 @@
 """Streams that score customers and follow their tiers. Thresholds are fixed when a stream first starts."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronage.errors import require_columns
 from patronage.models.value_model import ValueModel
 from patronage.operators import scores, tiers
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import broadcast_if_small, lookup_join
 from patronage.operators.ordering import with_previous_value
+from patronage.session import checkpoint
 from patronage.sources import files
 from patronage.sources.schemas import CUSTOMER_SCORES, SCORE_UPDATES, SCORING_INPUT
 from patronage.sources.tables import read_table
-from patronage.sources.versioned import VersionedTable
+from patronage.sources.versioned import Rollup, VersionedTable
 from patronage.streaming.job import StreamJob
 from patronage.vocabulary import NEW_CUSTOMER
 
 _BEFORE_FIRST_BATCH = -1
-_SCORE = ["customer_id", "scored_at", "predicted_clv"]
+_TIMELINE_DDL = (
+    "customer_id bigint, scored_at timestamp, from_segment string, to_segment string, predicted_clv double, "
+    "batch_id bigint"
+)
+_LATEST_ROWS = Rollup(
+    ["customer_id", "scored_at"],
+    {name: f"max_by({name}, batch_id)" for name in ("from_segment", "to_segment", "predicted_clv", "batch_id")},
+)
 
 
 @dataclass
@@ -36,7 +44,7 @@ class CustomerScorer(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         model = ValueModel.load(self.spark, self.model)
-        arrivals = self._stream(SCORING_INPUT)
+        arrivals = self._stream(replace(SCORING_INPUT, keeps_text_ids=False))
         require_columns(arrivals, ["customer_id", *model.features], self.source)
         thresholds = _pinned_thresholds(self.spark, self.baseline, self.output)
         tiered = tiers.with_tiers(model.score(arrivals), thresholds=thresholds)
@@ -47,63 +55,77 @@ class CustomerScorer(StreamJob):
 class TierHistory(StreamJob):
     """Record every change of a customer's tier as later scores arrive, starting from the scores at `baseline`.
 
-    A late score can add, alter or remove changes, so the table holds every score with the tiers before and
-    after it, and the history is the rows where the two differ. A batch rewrites a customer's rows only from
-    their earliest new score on.
+    A late score can add, alter or remove changes, so the timeline holds every score with the tiers before and
+    after it, and the history is the rows where the two differ. Scores that come in order need only each customer's
+    latest score, which is kept apart. Only late ones open the timeline, and only from the earliest of them on.
     """
 
     baseline: str
 
     @property
     def timeline(self) -> VersionedTable:
-        ddl = (
-            "customer_id bigint, scored_at timestamp, from_segment string, to_segment string, "
-            "predicted_clv double, batch_id bigint"
-        )
-        return self._table("score_timeline", ddl, _latest_rows)
+        return self._table("score_timeline", _TIMELINE_DDL, _LATEST_ROWS, sort_by="scored_at")
+
+    @property
+    def standings(self) -> VersionedTable:
+        return self._table("current_scores", scores.STANDING_DDL, scores.STANDINGS)
 
     def read(self) -> DataFrame:
-        updates = self.timeline.read().where(F.col("scored_at").isNotNull())
-        return updates.where(F.col("from_segment") != F.col("to_segment")).drop("batch_id")
+        return self.timeline.read().where(F.col("from_segment") != F.col("to_segment")).drop("batch_id")
 
     def _writer(self) -> DataStreamWriter:
-        updates = scores.update_entries(self._stream(SCORE_UPDATES)).select(_SCORE)
+        updates = scores.update_entries(self._stream(SCORE_UPDATES))
         thresholds = _pinned_thresholds(self.spark, self.baseline, self.output)
-        if self.timeline.latest_version() is None:
+        if self.standings.latest_version() is None:
             starting = scores.baseline_entries(read_table(self.spark, self.baseline, CUSTOMER_SCORES))
-            self._commit(starting.withColumnRenamed("baseline_clv", "previous_clv"), thresholds, _BEFORE_FIRST_BATCH)
+            self.standings.commit(_BEFORE_FIRST_BATCH, starting)
         return updates.writeStream.foreachBatch(partial(self._store, thresholds))
 
     def _store(self, thresholds: tiers.Thresholds, updates: DataFrame, batch_id: int) -> None:
-        earliest = updates.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
-        stored = self.timeline.read_commits(self.timeline.live_commits()).select(_SCORE)
-        # Of the scores before `since` only the last matters. They share a null instant and collapse into it.
-        instant = F.when(F.col("scored_at") >= F.col("since"), F.col("scored_at"))
-        affected = (
-            lookup_join(stored, earliest, "customer_id", earliest.count())
-            .select(*_SCORE, instant.alias("instant"))
-            .unionByName(updates.withColumn("instant", F.col("scored_at")))
-            .groupBy("customer_id", "instant")
-            .agg(F.max(F.struct("scored_at", "predicted_clv"))["predicted_clv"].alias("predicted_clv"))
-            .withColumnRenamed("instant", "scored_at")
+        """The timeline goes first, so that a batch which is run again finds the standings as they were before it."""
+        updates.persist()
+        try:
+            if self.timeline.latest_version() != batch_id:
+                linked = self._linked(updates, thresholds).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                self.timeline.commit(batch_id, linked)
+            self.standings.commit(batch_id, updates)
+        finally:
+            updates.unpersist()
+
+    def _linked(self, updates: DataFrame, thresholds: tiers.Thresholds) -> DataFrame:
+        """The timeline of the batch's customers from their earliest new score on."""
+        customers = self._customers_of(updates)
+        is_late = F.coalesce(F.col("since") <= F.col("scored_at"), F.lit(False))
+        current = F.when(F.col("predicted_clv").isNull(), NEW_CUSTOMER).otherwise(thresholds.tier_of("predicted_clv"))
+        openings = customers.where(~is_late).select("customer_id", current.alias("tier"))
+        scored = updates.drop("baseline_clv")
+
+        late = customers.where(is_late).select("customer_id", "since")
+        n_late, earliest = late.agg(F.count("*"), F.min(F.unix_micros("since"))).first()
+        if n_late:
+            stored = self.timeline.read_segments(self.timeline.segments())
+            recent = stored.where(F.col("scored_at") >= F.timestamp_micros(F.lit(earliest)))
+            overtaken = _LATEST_ROWS(lookup_join(recent, late, "customer_id", n_late).where("scored_at >= since"))
+            openings = openings.union(overtaken.groupBy("customer_id").agg(F.min_by("from_segment", "scored_at")))
+            scored = scored.union(overtaken.select(scored.columns))
+
+        steps = (
+            scored.groupBy("customer_id", "scored_at")
+            .agg(F.max("predicted_clv").alias("predicted_clv"))
+            .withColumn("tier", thresholds.tier_of("predicted_clv"))
+            .unionByName(openings, allowMissingColumns=True)
+            .withColumn("step", F.struct("tier", "predicted_clv"))
         )
-        self._commit(with_previous_value(affected, *_SCORE, name="previous_clv"), thresholds, batch_id)
-
-    def _commit(self, linked: DataFrame, thresholds: tiers.Thresholds, batch_id: int) -> None:
-        before = F.when(F.col("previous_clv").isNull(), NEW_CUSTOMER).otherwise(thresholds.tier_of("previous_clv"))
-        tiered = linked.withColumns(
-            {
-                "from_segment": before,
-                "to_segment": thresholds.tier_of("predicted_clv"),
-                "batch_id": F.lit(batch_id).cast("bigint"),
-            }
-        )
-        self.timeline.commit(batch_id, tiered)
-
+        linked = with_previous_value(steps, "customer_id", "scored_at", "step", name="previous")
+        tiers_around = {"from_segment": F.col("previous.tier"), "to_segment": F.col("step.tier")}
+        return linked.withColumns({**tiers_around, "predicted_clv": F.col("step.predicted_clv")})
 
-def _latest_rows(timeline: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("batch_id", "predicted_clv", "from_segment", "to_segment")).alias("latest")
-    return timeline.groupBy("customer_id", "scored_at").agg(latest).select("customer_id", "scored_at", "latest.*")
+    def _customers_of(self, updates: DataFrame) -> DataFrame:
+        """Per customer of the batch: the time of their earliest new score, `since`, and their standing so far."""
+        earliest = updates.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
+        stored = self.standings.read_segments(self.standings.segments())
+        own = stored.join(broadcast_if_small(earliest, earliest.count()), "customer_id", "left_semi")
+        return checkpoint(earliest.join(scores.STANDINGS(own), "customer_id", "left"))
 
 
 def _pinned_thresholds(spark: SparkSession, baseline: str, output: str) -> tiers.Thresholds:

@@ -3,9 +3,8 @@
 Each is a single streaming aggregate in update mode: lines are combined before the shuffle, and a batch touches
 only the state of its own groups. Running totals never fall, so the current one is the largest ever stored.
 
-Streams cannot count distinct values directly. The aggregate therefore also has a group for each counted value,
-which remembers the first and the last batch that brought it. Where the two are the same, the value is new
-and adds 1 to the stored count.
+Streams cannot count distinct values directly. A counted value therefore first passes a deduplication, whose state is
+its key and nothing else, and reaches the aggregate only the first time that it is seen.
 """
 
 from collections.abc import Sequence
@@ -18,14 +17,14 @@ from patronage.functions.numeric import percent
 from patronage.functions.utc import MICROS_PER_DAY, micros_between, utc_date
 from patronage.operators import cleaning, features
 from patronage.sources.schemas import INVOICE_LINES, LOADED_LINES
-from patronage.sources.versioned import VersionedTable
-from patronage.streaming.job import StreamJob, update_sink
+from patronage.sources.versioned import Rollup, VersionedTable
+from patronage.streaming.job import LineStreamJob, update_sink
 from patronage.vocabulary import METRICS
 
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
 
-class RejectionMonitor(StreamJob):
+class RejectionMonitor(LineStreamJob):
     """Count the lines lost to each rule, and the retention rate, per load day. The state is one row per day."""
 
     _COUNTS = ("n_lines", *(f"n_{outcome}" for outcome in cleaning.OUTCOMES))
@@ -33,25 +32,28 @@ class RejectionMonitor(StreamJob):
     @property
     def days(self) -> VersionedTable:
         ddl = ", ".join(["load_date date", *(f"{name} bigint" for name in self._COUNTS)])
-        return self._table("rejections_per_day", ddl, lambda rows: _fold(rows, "load_date", largest=self._COUNTS))
+        return self._table("rejections_per_day", ddl, _latest_totals("load_date", self._COUNTS))
 
     def read(self) -> DataFrame:
         return self.days.read().withColumn("retention_pct", percent("n_kept", "n_lines"))
 
     def _writer(self) -> DataStreamWriter:
         counts = [F.count_if(F.col("reason") == outcome).alias(f"n_{outcome}") for outcome in cleaning.OUTCOMES]
-        per_day = cleaning.classify_lines(self._stream(LOADED_LINES)).groupBy(utc_date("loaded_at").alias("load_date"))
+        classified = cleaning.classify_lines(self._stream(LOADED_LINES), self.date_formats)
+        per_day = classified.groupBy(utc_date("loaded_at").alias("load_date"))
         return update_sink(per_day.agg(F.count("*").alias("n_lines"), *counts), self.days)
 
 
-class CustomerFeatures(StreamJob):
-    """Keep every customer's purchase metrics current. The state is one row per customer and one per invoice."""
+class CustomerFeatures(LineStreamJob):
+    """Keep every customer's purchase metrics current. The state is one row per customer and a key per invoice."""
 
     has_large_state = True
 
     @property
     def totals(self) -> VersionedTable:
-        return self._table("customer_totals", features.CUSTOMER_TOTALS_DDL, self._combine)
+        rising = ["number_of_orders", "total_purchase_amount", "total_transactions", "last_purchase"]
+        rollup = _latest_totals("customer_id", rising, falling=["first_purchase"])
+        return self._table("customer_totals", features.CUSTOMER_TOTALS_DDL, rollup)
 
     def read(self) -> DataFrame:
         """Recency moves with every batch, for all customers, so it is derived here from the stored totals."""
@@ -59,17 +61,13 @@ class CustomerFeatures(StreamJob):
         return customers.select("customer_id", *METRICS, "first_purchase", "last_purchase")
 
     def _writer(self) -> DataStreamWriter:
-        kept = cleaning.clean_lines(self._stream(INVOICE_LINES))
-        updated = _running_totals(kept, "customer_id", features.line_totals(), {"number_of_orders": "invoice"})
+        kept = cleaning.clean_lines(self._stream(INVOICE_LINES), self.date_formats)
+        totals = features.line_totals(counted="invoice_date")
+        updated = _running_totals(kept, "customer_id", totals, {"number_of_orders": "invoice"})
         return update_sink(updated, self.totals)
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        largest = ["total_purchase_amount", "total_transactions", "last_purchase"]
-        return _fold(rows, "customer_id", largest, smallest=["first_purchase"], added=["number_of_orders"])
 
-
-class DailyOverview(StreamJob):
+class DailyOverview(LineStreamJob):
     """Keep revenue, lines, customers and invoices per invoice day, correcting past days when late lines arrive."""
 
     has_large_state = True
@@ -77,45 +75,35 @@ class DailyOverview(StreamJob):
     @property
     def days(self) -> VersionedTable:
         ddl = "invoice_day date, n_lines bigint, revenue double, n_customers bigint, n_invoices bigint, n_late bigint"
-        return self._table("daily_overview", ddl, self._combine)
+        rising = ["n_lines", "revenue", "n_customers", "n_invoices", "n_late"]
+        return self._table("daily_overview", ddl, _latest_totals("invoice_day", rising))
 
     def read(self) -> DataFrame:
         return self.days.read()
 
     def _writer(self) -> DataStreamWriter:
-        kept = cleaning.clean_lines(self._stream(LOADED_LINES)).withColumn("invoice_day", utc_date("invoice_date"))
+        kept = cleaning.clean_lines(self._stream(LOADED_LINES), self.date_formats)
+        kept = kept.withColumn("invoice_day", utc_date("invoice_date"))
         totals = [
-            F.count("*").alias("n_lines"),
+            F.count("invoice_date").alias("n_lines"),
             F.sum("total_amount").alias("revenue"),
             F.count_if(micros_between("invoice_date", "loaded_at") > LATE_AFTER_MICROS).alias("n_late"),
         ]
         updated = _running_totals(kept, "invoice_day", totals, {"n_customers": "customer_id", "n_invoices": "invoice"})
         return update_sink(updated, self.days)
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return _fold(rows, "invoice_day", largest=["n_lines", "revenue", "n_late"], added=["n_customers", "n_invoices"])
-
 
 def _running_totals(stream: DataFrame, key: str, totals: Sequence[Column], distinct: dict[str, str]) -> DataFrame:
-    """The `totals` per `key` and per key and counted column; each count in `distinct` is 1 for a value that is new.
-
-    The totals of one counted value are part of its key's totals, so folding the rows by key leaves the latter.
-    """
-    groups = [[key], *([key, column] for column in distinct.values())]
-    # In a stream `current_timestamp` is the batch's time, which is logged and stays the same on a replay.
-    aggregated = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupingSets(groups, key, *distinct.values())
-        .agg(*totals, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return aggregated.withColumns(
-        {name: (F.col("is_new") & F.col(column).isNotNull()).cast("bigint") for name, column in distinct.items()}
+    """Per `key`: the `totals`, which must skip nulls, and under each name in `distinct` the values of its column."""
+    counted = [F.struct(F.lit(name), F.col(column).cast("string")) for name, column in distinct.items()]
+    first_seen = (
+        stream.select(key, F.inline(F.array(*[pair.cast("struct<name: string, value: string>") for pair in counted])))
+        .where(F.col("value").isNotNull())
+        .dropDuplicates()
     )
+    counts = [F.count_if(F.col("name") == name).alias(name) for name in distinct]
+    return stream.unionByName(first_seen, allowMissingColumns=True).groupBy(key).agg(*totals, *counts)
 
 
-def _fold(
-    rows: DataFrame, key: str, largest: Sequence[str], smallest: Sequence[str] = (), added: Sequence[str] = ()
-) -> DataFrame:
-    rules = ((F.max, largest), (F.min, smallest), (F.sum, added))
-    return rows.groupBy(key).agg(*[rule(name).alias(name) for rule, names in rules for name in names])
+def _latest_totals(key: str, rising: Sequence[str], falling: Sequence[str] = ()) -> Rollup:
+    return Rollup([key], {name: f"max({name})" for name in rising} | {name: f"min({name})" for name in falling})

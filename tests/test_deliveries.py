@@ -2,18 +2,23 @@
 
 import csv
 import io
+import os
 import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from patronage.errors import ChangedInputError, InvalidSettingsError
 from patronage.functions.parsing import MISSING_SPELLINGS
-from patronage.operators.deliveries import check_headers, unpack_records
+from patronage.operators.deliveries import check_headers, unpack_contents
 from patronage.plans import ingest
 from patronage.queries import customers, lines
 from patronage.sources.schemas import INVOICE_FILES, INVOICE_LINES
+from patronage.sources.versioned import VersionedTable
 from patronage.vocabulary import LINE_HEADERS
 from tests.builders import HEADER, arrow_table, awkward_files, frame, store
 from tests.comparing import assert_same_rows, run_sql
@@ -38,6 +43,11 @@ def expected_lines(deliveries):
     return rows
 
 
+def unpack_records(delivered):
+    with unpack_contents(delivered) as unpacked:
+        return unpacked.lines
+
+
 def assert_unpacked(actual, deliveries):
     assert_same_rows(actual, arrow_table(expected_lines(deliveries), actual.schema.toDDL()))
 
@@ -121,9 +131,16 @@ def test_broken_quoting_does_not_stop_the_other_files(spark):
 def test_reruns_land_each_file_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     deliveries, inbox, output = awkward_files(), tmp_path / "inbox", str(tmp_path / "out")
     store(inbox, "first", arrow_table(deliveries[:1], INVOICE_FILES))
+    commit = VersionedTable.commit
+
+    def stop_before_the_lines(table, *arguments):
+        if table.path.endswith("raw_lines"):
+            raise InterruptedError
+        return commit(table, *arguments)
+
     with monkeypatch.context() as patch:
-        patch.setattr(ingest, "unpack_records", lambda files: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "commit", stop_before_the_lines)
+        with pytest.raises(InterruptedError):
             ingest.ingest_files(spark, str(inbox), output)
 
     store(inbox, "second", arrow_table(deliveries[1:], INVOICE_FILES))
@@ -132,3 +149,59 @@ def test_reruns_land_each_file_once_even_after_a_stop(spark, tmp_path, monkeypat
 
     assert_unpacked(rerun.table, deliveries)
     assert rerun.report["files"] == [{"n_files": 7, "n_refused": 3}]
+
+
+def test_checks_and_lines_come_from_one_read_of_each_file(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(content):
+        reads.add(1)
+        return content
+
+    delivered = frame(spark, awkward_files(), INVOICE_FILES)
+    with unpack_contents(delivered.withColumn("content", counted.asNondeterministic()("content"))) as unpacked:
+        assert len(unpacked.checks.collect()) == len(awkward_files())
+        assert_unpacked(unpacked.lines, awkward_files())
+    assert reads.value == len(awkward_files())
+
+
+def test_an_inbox_that_is_touched_or_restored_is_neither_read_nor_landed_again(spark, tmp_path, monkeypatch):
+    def invoices_after_ingesting(folder):
+        landed = ingest.ingest_files(spark, str(tmp_path / folder / "*" / "*.csv"), str(tmp_path / "out")).table
+        return sorted(row.invoice for row in landed.collect())
+
+    monkeypatch.setattr(ingest, "FILES_PER_COMMIT", 1)
+    for shop, invoice in (("north shop", "1"), ("south", "2")):
+        (tmp_path / "inbox" / shop).mkdir(parents=True)
+        (tmp_path / "inbox" / shop / "monday.csv").write_text(f"{HEADER}\n{invoice}")
+    assert invoices_after_ingesting("inbox") == ["1", "2"]
+
+    shutil.copytree(tmp_path / "inbox", tmp_path / "restored")
+    shop = tmp_path / "restored" / "south"
+    os.utime(shop / "monday.csv", (0, 0))
+    # A made-up, wrong checksum file: any attempt to read the old export now fails.
+    (shop / ".monday.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4))
+    (shop / "tuesday.csv").write_text(f"{HEADER}\n3")
+    assert invoices_after_ingesting("restored") == ["1", "2", "3"]
+
+    (shop / "tuesday.csv").write_text(f"{HEADER}\n3\n4")
+    with pytest.raises(ChangedInputError, match="south/tuesday.csv"):
+        invoices_after_ingesting("restored")
+
+
+def test_a_csv_file_need_not_fit_into_one_row(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    (tmp_path / "large.csv").write_bytes(awkward_files()[0][2])
+    landed = ingest.ingest_files(session, str(tmp_path / "large.csv"), str(tmp_path / "out")).table
+    assert_unpacked(landed.drop("file_id"), awkward_files()[:1])
+
+
+def test_text_ids_are_kept_on_request(spark, tmp_path):
+    typed = ["17.0", "007", "walk-in", "12.5", "NA"]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(f"1,,,,,,{customer}" for customer in typed)]))
+    landed = ingest.ingest_files(spark, str(tmp_path / "*.csv"), str(tmp_path / "out"), text_ids=True).table
+    assert [row.customer_id for row in landed.collect()] == ["17", "007", "walk-in", "12.5", None]
+    with pytest.raises(InvalidSettingsError, match="text_ids"):
+        ingest.ingest_files(spark, str(tmp_path / "*.csv"), str(tmp_path / "out"))

@@ -9,20 +9,22 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from patronage import cli
-from patronage.errors import MissingColumnsError, MissingInputError, UnparsableInputError
+from patronage.errors import ChangedInputError, MissingColumnsError, MissingInputError, UnparsableInputError
 from patronage.operators.cleaning import clean_lines
 from patronage.plans import end_to_end, ingest, modelling, preprocess, segmentation, staged
 from patronage.plans.incremental import FeatureStore, ScoreStore
 from patronage.queries import customers, inputs, lines, scoring, selection
 from patronage.settings import RunSettings
-from patronage.sources.schemas import CUSTOMER_SCORES, INVOICE_LINES, SCORE_UPDATES
-from patronage.sources.tables import table_path
+from patronage.sources.schemas import CUSTOMER_SCORES, INVOICE_LINES, SCORE_UPDATES, TIER_PLAYBOOK
+from patronage.sources.tables import read_table, table_path
 from patronage.sources.versioned import VersionedTable
-from patronage.vocabulary import METRICS
-from tests.builders import arrow_table, line, store, utc
+from patronage.vocabulary import METRICS, TIERS
+from tests.builders import HEADER, arrow_table, frame, line, store, utc
 from tests.comparing import assert_same_rows, assert_tiered_by_quantiles, run_sql
+from tests.measuring import row_traffic
 
 QUICK = RunSettings(n_estimators=3, max_depth=3, trial_trees=1)
 
@@ -152,9 +154,9 @@ def test_a_stopped_staged_run_resumes_and_ends_like_an_unbroken_one(spark, sampl
     calls = Counter()
 
     def counted(name, job):
-        def stop_after_first_training(*arguments):
+        def stop_after_first_training(*arguments, **options):
             calls[name] += 1
-            job(*arguments)
+            job(*arguments, **options)
             if name == "train_and_predict" and calls[name] == 1:
                 raise InterruptedError
 
@@ -182,10 +184,10 @@ def test_feature_store_applies_each_line_once_across_stops_and_repeats(spark, aw
 
     commit = VersionedTable.commit
 
-    def stop_before_the_customers(table, version, changes):
+    def stop_before_the_customers(table, *arguments):
         if table.path.endswith("customer_totals"):
             raise InterruptedError
-        return commit(table, version, changes)
+        return commit(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedTable, "commit", stop_before_the_customers)
@@ -196,6 +198,41 @@ def test_feature_store_applies_each_line_once_across_stops_and_repeats(spark, aw
     assert_same_rows(features.read(), run_sql(customers.INCREMENTAL_FEATURE_UPSERT_SQL, awkward_dir))
 
 
+def test_feature_store_takes_loads_in_any_order_and_refuses_a_changed_one(spark, awkward_dir, tmp_path):
+    everything = inputs.table(spark, awkward_dir, INVOICE_LINES)
+    features = FeatureStore(spark, str(tmp_path))
+    assert features.apply(everything.where(~everything.loaded_at.between(utc(2024, 1, 1), utc(2024, 4, 1)))) == 1
+    assert features.apply(everything) == 1
+    with pytest.raises(ChangedInputError, match="2024-01-10 13:00:00 was applied with 4 lines and now has 5"):
+        features.apply(everything.union(frame(spark, [line()], INVOICE_LINES)))
+    assert_same_rows(features.read(), run_sql(customers.INCREMENTAL_FEATURE_UPSERT_SQL, awkward_dir))
+
+
+def test_a_small_load_after_twenty_large_ones_neither_scans_nor_rewrites_the_store(spark, tmp_path):
+    def load(day, numbers):
+        return [line(invoice=f"{at:06}", customer_id=at // 2, loaded_at=utc(2024, 1, day)) for at in numbers]
+
+    history = [row for day in range(20) for row in load(day + 1, range(day * 2_000, (day + 1) * 2_000))]
+    features, large = FeatureStore(spark, str(tmp_path)), store(tmp_path, "large", arrow_table(history, INVOICE_LINES))
+    assert features.apply(spark.read.parquet(large), run_key=F.col("loaded_at")) == 20
+
+    lettered = line(invoice="A9", customer_id=0, loaded_at=utc(2024, 1, 21))
+    with row_traffic(spark) as traffic:
+        features.apply(frame(spark, [*load(21, [39_999, 40_000]), lettered], INVOICE_LINES))
+    assert traffic["read"] < len(history) / 10
+    assert traffic["written"] < 50
+    assert features.read().groupBy().sum("number_of_orders", "total_transactions").first() == (40_002, 40_003)
+
+
+def test_a_staged_run_is_due_again_when_a_file_arrives(spark, tmp_path):
+    store(tmp_path / "inbox", "first", arrow_table([line()], INVOICE_LINES))
+    run = staged.StagedRun(spark, str(tmp_path / "inbox"), "unused", "unused", str(tmp_path / "run"))
+    run.run_stage("preprocess")
+    assert run.is_finished("preprocess")
+    store(tmp_path / "inbox", "second", arrow_table([line(customer_id=2)], INVOICE_LINES))
+    assert not run.is_finished("preprocess")
+
+
 def test_score_store_ignores_order_and_repeats_of_updates(spark, awkward_dir, tmp_path):
     updates = inputs.table(spark, awkward_dir, SCORE_UPDATES)
     older = updates.where(updates.scored_at < utc(2025, 1, 1, 10))
@@ -205,6 +242,12 @@ def test_score_store_ignores_order_and_repeats_of_updates(spark, awkward_dir, tm
         scores.merge(batch)
     assert_same_rows(scores.read(), run_sql(scoring.UPSERT_CUSTOMER_SCORES_SQL, awkward_dir))
 
+    with row_traffic(spark) as traffic:
+        scores.merge(frame(spark, [(5, 1.0, utc(2026, 1, 1))], SCORE_UPDATES))
+    assert traffic == {"read": 0, "written": 1}
+    as_location = read_table(spark, str(tmp_path / "current_scores"), CUSTOMER_SCORES)
+    assert_same_rows(as_location, scores.read().select(as_location.columns))
+
 
 @pytest.fixture
 def command_line(spark, monkeypatch):
@@ -219,7 +262,31 @@ def test_command_line_passes_locations_and_settings(command_line, awkward_dir, t
     report = json.loads((tmp_path / "segment_customers_report.json").read_text())
     assert report["thresholds"]["high"] == pd.read_parquet(tmp_path / "tier_statistics.parquet").max_clv.max()
     assert pd.read_parquet(tmp_path / "tier_profiles.parquet").contribution_pct.sum() == pytest.approx(100)
-    assert [row["action_text"] for row in report["actions"]] == ["Call", "Visit", "Wait"]
+    assert sorted(pd.read_parquet(report["actions"]["table"]).action_text) == ["Call", "Visit", "Wait"]
+
+
+def test_segmenting_another_column_into_four_accounts_for_a_long_playbook(command_line, tmp_path):
+    values, actions = (f"c{at},{10 ** (at % 4)}" for at in range(20)), ((at, TIERS[at % 3], "Act") for at in range(330))
+    (tmp_path / "values.csv").write_text("\n".join(["CustomerID,Worth", *values]))
+    playbook = store(tmp_path, "playbook", arrow_table(actions, TIER_PLAYBOOK))
+    options = f"--scores {tmp_path}/values.csv --playbook {playbook} --output {tmp_path}"
+    assert command_line(f"segment {options} --score-column worth --n-clusters 4") == 0
+
+    report = json.loads((tmp_path / "segment_customers_report.json").read_text())
+    segments = pd.read_parquet(tmp_path / "customer_segments.parquet").set_index("customer_id").kmeans_segment
+    assert {row["clv_segment"]: row["count"] for row in report["actions"]["per_tier"]} == dict.fromkeys(TIERS, 110)
+    assert segments[["c3", "c2", "c1", "c0"]].tolist() == [*TIERS, "Segment_4"]
+
+
+def test_command_line_takes_date_formats_and_text_ids(command_line, tmp_path, caplog):
+    dates = {"A1": "2024-01-05", "B2": "2024-01-07T10:00:00", "7": "2024-01-05 10:00:00"}
+    (tmp_path / "lines.csv").write_text("\n".join([HEADER, *(f"1,,,2,{day},3,{who}," for who, day in dates.items())]))
+    job = f"preprocess --lines {tmp_path}/lines.csv --output {tmp_path} --date-formats yyyy-MM-dd yyyy-MM-dd'T'HH:mm:ss"
+    assert command_line(job) == 1
+    assert "The customer id A1" in caplog.text
+    assert command_line(f"{job} --text-ids") == 0
+    stored = pd.read_parquet(tmp_path / "customer_features.parquet")
+    assert stored.set_index("customer_id").recency.to_dict() == {"A1": 2, "B2": 0}
 
 
 def test_command_line_reports_bad_input_with_its_exit_status(command_line, tmp_path, caplog):

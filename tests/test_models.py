@@ -5,11 +5,10 @@ from math import inf, nan, sqrt
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidSettingsError, MissingColumnsError, MissingInputError
-from patronage.models import comparison, selection, splits, tuning
+from patronage.models import comparison, selection, splits, training_rows, tuning
 from patronage.models.evaluation import errors
 from patronage.models.forecast import forecast_spend
 from patronage.models.intervals import with_intervals
@@ -17,7 +16,7 @@ from patronage.models.learners import BoostedTrees, LeastSquares, RandomForest
 from patronage.models.value_model import MANIFEST, ValueModel
 from patronage.queries import inputs, tiering, training
 from patronage.settings import RunSettings
-from patronage.sources.schemas import CUSTOMER_METRICS
+from patronage.sources.schemas import CUSTOMER_METRICS, RUN_CONFIGS
 from patronage.vocabulary import MODEL_INPUTS
 from tests.builders import frame
 from tests.comparing import assert_same_rows, run_sql
@@ -105,8 +104,37 @@ def test_each_boosted_tree_corrects_the_learning_rate_of_the_error(spark):
     assert errors(fitted.predict(points)).first().mae == pytest.approx(9.0)
 
 
-def test_comparison_agrees_with_its_predictions_and_with_exact_linear_folds(split, rows):
-    outcome = comparison.compare(split, comparison.contenders(RunSettings(trial_trees=2, max_depth=3)))
+@pytest.fixture
+def layouts(monkeypatch):
+    """The number of partitions of each set of training rows that gets shuffled and checkpointed."""
+    found, checkpoint = [], training_rows.checkpoint
+
+    def recorded(rows):
+        stored = checkpoint(rows)
+        found.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(training_rows, "checkpoint", recorded)
+    return found
+
+
+def test_boosting_settings_reach_the_learner(split):
+    settings = RunSettings(n_estimators=1, max_depth=2, subsample=0.5, feature_share=0.4, min_leaf_size=7, max_bins=9)
+    ensemble = BoostedTrees.of(settings).fit(split, INPUTS).ensemble
+    assert (ensemble.getSubsamplingRate(), ensemble.getFeatureSubsetStrategy()) == (0.5, "0.4")
+    assert (ensemble.getMinInstancesPerNode(), ensemble.getMaxBins()) == (7, 9)
+
+
+def test_the_value_model_learns_in_double_precision(spark):
+    close = frame(spark, [(1, 1.0, 0.1), (2, 1.0 + 1e-12, 0.7)], "customer_id bigint, x double, clv double")
+    predicted = ValueModel.fit(close, ["x"], BoostedTrees(n_trees=1)).predict(close)
+    assert [row.predicted_clv for row in predicted.collect()] == [0.1, 0.7]
+
+
+def test_comparison_agrees_with_its_predictions_and_with_exact_linear_folds(split, rows, layouts):
+    settings = RunSettings(trial_trees=2, max_depth=3, training_tasks=3)
+    outcome = comparison.compare(split, comparison.contenders(settings))
+    assert layouts == [3]
     table, folds = outcome.table.toPandas().set_index("model"), outcome.folds.toPandas()
 
     for name, tested in outcome.test_predictions.toPandas().groupby("model"):
@@ -140,25 +168,29 @@ def test_f_score_ranking_puts_twins_in_column_order_and_constants_last(spark):
         selection.rank_by_f_score(points, ["plain"], keep=2)
 
 
-def test_elimination_drops_useless_features_first_and_the_later_of_equals(spark):
+def test_elimination_drops_useless_features_first_and_the_later_of_equals(spark, layouts):
     points = spark.range(300).selectExpr(
         "id AS customer_id", "1D AS a", "id % 17 AS strong", "2D AS b", "id % 5 AS weak", "id % 17 * 3D + id % 5 AS clv"
     )
     outcome = selection.eliminate(points, ["a", "strong", "b", "weak"], 2, RandomForest(n_trees=3, max_depth=6))
     assert outcome.ranks == {"a": 2, "strong": 1, "b": 3, "weak": 1}
+    assert len(layouts) == 1
     history = outcome.history(spark).toPandas()
     assert history[history.dropped][["round_no", "feature"]].to_numpy().tolist() == [[1, "b"], [2, "a"]]
     assert history.groupby("round_no").importance.count().tolist() == [4, 3, 2]
     assert history.groupby("round_no").importance.sum().tolist() == pytest.approx([1, 1, 1])
 
 
-def test_tuning_scores_a_short_ensemble_as_if_it_were_fitted_alone(split):
-    config = Row("config_id", *tuning.TUNED_SETTINGS)
+def test_tuning_scores_a_short_ensemble_as_if_it_were_fitted_alone(spark, split):
     typed = [(1, 1, 2, 0.5, None), (2, 3, 2, 0.5, None), (3, 3, 2, 0.5, 42), (4, 0, 2, 9.0, 1)]
-    outcome = tuning.tune(split, [config(*values) for values in typed], splits.N_FOLDS)
+    typed += [(config_id, 1, 2, 0.5, 42) for config_id in range(5, 1_501)]
+    configs = [dict(zip(("config_id", *tuning.TUNED_SETTINGS), values, strict=True)) for values in typed]
+    outcome = tuning.tune(split, frame(spark, configs, RUN_CONFIGS))
     trials = outcome.trials.toPandas().set_index("config_id")
-    alone = comparison.cross_validate(split, {"short": BoostedTrees(1, max_depth=2, learning_rate=0.5)})
+    short = BoostedTrees(1, max_depth=2, learning_rate=0.5)
+    alone = comparison.cross_validate(comparison.prepare(split, [short]), {"short": short})
 
+    assert (len(trials), len(alone)) == (1_500, 5)
     assert trials.cv_r2_mean[1] == pytest.approx(np.mean([fold.r2 for fold in alone]))
     assert trials.index[trials.is_best].tolist() == [2]
     assert outcome.best == BoostedTrees(3, max_depth=2, learning_rate=0.5)
@@ -213,3 +245,10 @@ def test_rows_without_ids_are_numbered_by_their_offset(spark, model, learnable_d
     scored = model.score(spark.read.parquet(path).repartition(3)).toPandas().sort_values("customer_id")
     assert scored.customer_id.tolist() == list(range(len(scored)))
     assert scored.byte_offset.tolist() == sorted(pd.read_parquet(path).byte_offset)
+
+
+def test_a_hundred_boosted_trees_beat_the_mean_on_the_smallest_sample(spark, sample_dir):
+    rows = training.boosted_holdout_predictions(spark, sample_dir).toPandas()
+    tested, mean = rows[rows.is_test], rows[~rows.is_test].clv.mean()
+    assert (tested.predicted_clv - tested.clv).abs().mean() < (mean - tested.clv).abs().mean()
+    assert tested.predicted_clv.rank().corr(tested.clv.rank()) >= 0.6

@@ -5,8 +5,10 @@ import re
 from datetime import date
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
+from patronage.errors import InvalidSettingsError
 from patronage.functions.numeric import cuts_at_or_below
 from patronage.functions.parsing import parse_decimal, parse_utc_time, parse_whole_number
 from patronage.functions.utc import utc_date, utc_month, utc_quarter, whole_days_between
@@ -54,6 +56,25 @@ def test_times_are_real_and_in_utc(spark):
     assert parsed(spark, parse_utc_time, expected) == expected
 
 
+def test_the_first_format_in_which_a_text_is_a_real_time_counts(spark):
+    formats = ["M/d/yyyy", "d/M/yyyy", "yyyy-MM-dd'T'HH:mm:ss.SSS", "dd.MM.yyyy", "yyyyMMdd"]
+    readable = {
+        "1/5/2024": utc(2024, 1, 5),
+        "13/5/2024": utc(2024, 5, 13),
+        "2024-01-05T10:00:00.25": utc(2024, 1, 5, 10, 0, 0, 250_000),
+        " 05.01.2024": utc(2024, 1, 5),
+        "20240105": utc(2024, 1, 5),
+    }
+    expected = readable | dict.fromkeys(["13/13/2024", "001/5/2024", "05x01x2024", "2024-01-05t10:00:00.0"])
+    assert parsed(spark, lambda text: parse_utc_time(text, formats), expected) == expected
+
+
+@pytest.mark.parametrize("formats", [[], ["yy-MM-dd"], ["HH:mm"], ["yyyy-MM-ddTHH"]])
+def test_unusable_date_formats_are_refused(spark, formats):
+    with pytest.raises(InvalidSettingsError):
+        parse_utc_time(F.lit(""), formats)
+
+
 def test_days_are_completed_24_hour_periods(spark):
     start = utc(2024, 4, 5, 23)
     ends = [utc(2024, 4, 7, 1), utc(2024, 4, 7, 22, 59, 59), utc(2024, 4, 7, 23)]

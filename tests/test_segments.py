@@ -77,11 +77,17 @@ def test_degenerate_scores(spark, scores, ranks):
     assert [row.cluster_rank for row in clustered.collect()] == ranks
 
 
-def test_a_grid_with_too_many_cells_is_coarsened_and_no_point_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_GRID_CELLS", 40)
+def test_reruns_agree_on_a_reshuffled_input(spark, sample_dir):
+    scores = spark.read.parquet(f"{sample_dir}/customer_scores.parquet")
+    first, second = (segments.score_points(rows).fit_centres(4) for rows in (scores, scores.repartition(7)))
+    assert first.tolist() == second.tolist()
+
+
+def test_centres_are_the_means_of_all_their_rows_with_repeats_counted(spark):
     rng = np.random.default_rng(3)
     blobs = [rng.normal(centre, 1, (200, 2)) for centre in ((20, 0), (0, 20), (-20, 0))]
-    centres = kmeans.fit_centres(frame(spark, np.vstack(blobs).tolist(), "x double, y double"), ["x", "y"], 3)
+    blobs[0] = np.vstack([blobs[0], *[blobs[0][:1]] * 300])
+    centres = kmeans.Points(frame(spark, np.vstack(blobs).tolist(), "x double, y double"), ["x", "y"]).fit_centres(3)
     assert centres == pytest.approx(np.array([blob.mean(axis=0) for blob in blobs]))
 
 

@@ -1,22 +1,24 @@
 """Reading, writing and shared storage. The files are made up for the tests."""
 
 import csv
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patronage.errors import InvalidSettingsError, MissingColumnsError, MissingInputError
-from patronage.operators.cleaning import clean_lines
+from patronage.operators.cleaning import clean_lines, rejected_lines, require_parsable
 from patronage.operators.ordering import with_row_numbers
 from patronage.session import fresh_folder, shared_folder
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.sources import files, tables
 from patronage.sources.schemas import CUSTOMER_SCORES, INVOICE_LINES, SCORING_INPUT
 from patronage.sources.tables import read_table, write_table
-from patronage.sources.versioned import VersionedTable
+from patronage.sources.versioned import Rollup, VersionedTable
 from patronage.vocabulary import LINE_HEADERS
-from tests.builders import frame, line, utc
+from tests.builders import arrow_table, frame, line, store, utc
 from tests.comparing import assert_same_rows
 
 
@@ -73,16 +75,9 @@ def test_rows_of_a_split_file_are_numbered_in_file_order(spark, tmp_path):
     assert sorted(with_row_numbers(export, "number").collect()) == [(number, number) for number in range(3000)]
 
 
-def test_an_oversized_settings_table_is_refused(spark):
-    with pytest.raises(InvalidSettingsError):
-        tables.collect_settings(spark.range(tables.MAX_SETTINGS_ROWS + 1).toDF("config_id"))
-
-
 def test_versioned_table_combines_changes_and_ignores_replays_and_broken_writes(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-    table = VersionedTable(spark, str(tmp_path), "key bigint, n bigint", add_up, rewrite_every=3)
+    add_up = Rollup(["key"], {"n": "sum(n)"})
+    table = VersionedTable(spark, str(tmp_path), "key bigint, n bigint", add_up, merge_every=3)
     assert table.read().collect() == []
     for version in range(5):
         assert table.commit(version, spark.range(version + 1).selectExpr("id AS key", "1L AS n"))
@@ -90,8 +85,48 @@ def test_versioned_table_combines_changes_and_ignores_replays_and_broken_writes(
     with pytest.raises(Exception, match="stopped halfway"):
         table.commit(5, spark.range(9).selectExpr("id AS key", "if(id < 8, 1L, raise_error('stopped halfway')) AS n"))
 
-    assert sorted(table.read().collect()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
-    assert [(commit.version, commit.is_full) for commit in table.live_commits()] == [(3, True), (4, False)]
+    for opened in (table, VersionedTable.open(spark, str(tmp_path))):
+        assert sorted(opened.read().collect()) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)]
+    assert [segment[:2] for segment in table.segments()] == [(2, 1), (3, 0), (4, 0)]
+
+
+def test_an_appended_table_keeps_few_folders_and_survives_a_torn_manifest(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", merge_every=2)
+    for version in range(9):
+        table.commit(version, spark.range(version, version + 1, numPartitions=1))
+    assert [segment[:2] for segment in table.segments()] == [(7, 3), (8, 0)]
+    assert sorted(row.id for row in table.read().collect()) == list(range(9))
+
+    files.write_bytes(spark, str(tmp_path / "_manifest_1.json"), b'{"number": 9, "ddl')
+    assert (table.latest_version(), table.read().count()) == (7, 8)
+
+
+@pytest.mark.parametrize(
+    ("kind", "stored", "instant"),
+    [
+        ("date", date(2024, 1, 5), utc(2024, 1, 5)),
+        ("timestamp_ntz", datetime(2024, 9, 29, 2, 30, 0, 123_000), utc(2024, 9, 29, 2, 30, 0, 123_000)),
+        ("timestamp", utc(2024, 4, 6, 13, 30, 0, 5), utc(2024, 4, 6, 13, 30, 0, 5)),
+    ],
+)
+def test_typed_dates_are_kept_as_they_are(spark, tmp_path, kind, stored, instant):
+    rows = [line(invoice_date=stored), line(invoice_date=stored, price="0"), line(invoice_date=None)]
+    ddl = INVOICE_LINES.schema.toDDL().replace("invoice_date STRING", f"invoice_date {kind}")
+    lines = read_table(spark, store(tmp_path, "lines", arrow_table(rows, ddl)), INVOICE_LINES)
+
+    assert clean_lines(lines).toArrow()["invoice_date"].to_pylist() == [instant]
+    free, undated = rejected_lines(lines).select("invoice_date", "reason").collect()
+    assert f"{instant:%Y-%m-%d %H:%M:%S.%f}".startswith(free.invoice_date)
+    assert (free.reason, undated) == ("non_positive", (None, "invalid_date"))
+    require_parsable(lines)
+
+
+def test_a_text_id_is_kept_or_refused_but_never_lost(spark, tmp_path):
+    (tmp_path / "new.csv").write_text("CustomerID,Predicted_CLV\nA1,1\n17.0,2\nNA,3\n")
+    location = str(tmp_path / "new.csv")
+    assert read_table(spark, location, SCORING_INPUT).collect() == [("A1",), ("17",), (None,)]
+    with pytest.raises(PySparkException, match="The customer id A1 .* is no whole number"):
+        read_table(spark, location, CUSTOMER_SCORES).collect()
 
 
 def test_a_half_written_manifest_reads_as_absent(spark, tmp_path):
