@@ -1,6 +1,7 @@
 """How corpus operators use the cluster: intermediate tables, and Python tasks with bounded batches."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -25,6 +26,8 @@ _SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _PACKAGE_ARCHIVE = "patronage-for-workers.zip"
 _MORE_PARTITIONS_THAN_ANY_JOB = 2**24
 
+_shipping = threading.Lock()
+
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into a table in the shared folder, and let Spark release the shuffle files that led to it."""
@@ -62,8 +65,12 @@ def prepare_workers(spark: SparkSession) -> None:
     """Ship this package to the Python workers, and bound their batches by bytes unless the session already does."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    if any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if not any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
+            _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     package = Path(patronage.__file__).parent
     if not package.is_dir():  # It was imported from an archive that spark-submit has shipped.
         return

@@ -91,7 +91,7 @@ def nearest_neighbours(
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
-    """Brute force, to measure recall: the true neighbours of at most `max_queries` queries, drawn by a hash of the id."""
+    """Brute force, to measure recall: the true neighbours of at most `max_queries` queries, drawn by a hash."""
     prepare_workers(vectors.sparkSession)
     vectors, queries, _, _ = _usable(vectors, queries)
     return _brute_force(vectors, _sample(queries, max_queries), k)

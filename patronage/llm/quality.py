@@ -91,12 +91,12 @@ def ablate_rules(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     patterns = ledger.groupBy(policy.violations().alias("bits")).agg(
         F.count("*").alias("n_documents"), F.sum("n_words").alias("n_words")
     )
-    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(RULE_BITS[rule]).alias("bit")) for rule in policy.rules])
+    rules = [F.struct(F.lit(rule).alias("rule"), F.lit(RULE_BITS[rule]).alias("bit")) for rule in policy.rules]
     bits, bit = F.col("bits"), F.col("bit")
     fails = bits.bitwiseAND(bit) != 0
     other_bits = F.when(fails, bits.bitwiseXOR(bit))
     return (
-        patterns.select("*", F.inline(rules))
+        patterns.select("*", F.inline(F.array(*rules)))
         .groupBy("rule", "bit")
         .agg(
             F.sum(F.when(fails, F.col("n_documents")).otherwise(0)).alias("n_failed"),
@@ -168,7 +168,7 @@ def _count_covered_words(ordered: Column) -> Column:
         return (F.get(ordered, index - 1)["window"] == window) | (F.get(ordered, index + 1)["window"] == window)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
     return let(F.sort_array(F.filter(ordered, is_repeated)["start"]), covered)

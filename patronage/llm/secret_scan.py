@@ -69,7 +69,9 @@ def find_secrets(
         .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
     )
     verdict = (
-        F.when(F.col("n_owners") > max_owners, "example").when(F.col("looks_generated"), "live").otherwise("placeholder")
+        F.when(F.col("n_owners") > max_owners, "example")
+        .when(F.col("looks_generated"), "live")
+        .otherwise("placeholder")
     )
     is_base = F.col("detector") < len(BASE_DETECTORS)
     earlier = Window.partitionBy("row_key").orderBy("start", "detector").rowsBetween(Window.unboundedPreceding, -1)

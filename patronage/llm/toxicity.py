@@ -9,18 +9,19 @@ A document is scored by how many of its windows save at least 1, 2, 3... bytes.
 calibrated on labelled texts that the dictionaries in question have not seen.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.errors import require_columns
+from patronage.errors import MissingInputError, require_columns
 from patronage.llm.columns import select_texts
 from patronage.llm.execution import map_texts, materialize
 from patronage.session import small_table
+from patronage.sources import files
 
 # Below 64 literal bytes Zstandard does no entropy coding, so lengths differ only by what the dictionaries match.
 WINDOW_BYTES = 62
@@ -89,6 +90,17 @@ class ToxicityModel:
 
         return map_texts(_normalized(docs), score_batch, "score double, n_windows long")
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        contents = {name: content.hex() for name, content in asdict(self.dictionaries).items()}
+        files.write_json(spark, location, {"dictionaries": contents, "weights": self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        if (stored := files.read_json(spark, location)) is None:
+            raise MissingInputError(f"There is no toxicity model at {location}")
+        contents = {name: bytes.fromhex(content) for name, content in stored["dictionaries"].items()}
+        return cls(Dictionaries(**contents), tuple(stored["weights"]))
+
 
 def train(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()) -> ToxicityModel:
     """Fit a model on at most `max_documents` documents, drawn by a hash of their id from those that `labels` covers.

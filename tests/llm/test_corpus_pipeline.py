@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from patronage.llm.execution import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import bag, documents, odd_rows
+from tests.llm.corpora import assert_documents, bag, documents, odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +29,18 @@ def test_the_quality_stage_drops_what_fails_the_base_rules_and_keeps_most(output
 
 def test_the_line_stage_rewrites_texts_and_their_lengths(outputs):
     before, after = outputs[1:3]
-    expected = [(doc_id, text, len(text)) for doc_id, _, _, text in brute_force.without_shared_lines(before)]
+    cleaned = brute_force.without_shared_lines(before)
+    expected = [(doc_id, text, len(text)) for doc_id, _, _, text in cleaned if brute_force.words(text)]
     assert bag((row.doc_id, row.text, row.n_chars) for row in after) == bag(expected)
     assert bag(after) != bag(before)
 
 
+def test_the_line_stage_drops_documents_that_are_left_without_a_word(spark):
+    shared = "a line that three documents hold"
+    docs = documents(spark, [(1, f"{shared}\n", "a"), (2, f"own\n{shared}", "a"), (3, shared, "a"), (4, None, "a")])
+    assert_documents(corpus_pipeline.deduplicate_lines(spark, docs, "unused"), [(2, "own", "a"), (3, shared, "a")])
+
+
 def test_the_near_duplicate_stage_keeps_the_first_of_each_class(outputs):
     before, after = outputs[2:4]
     leaders = {leader for *_, leader in brute_force.near_duplicate_classes(before, 80)}

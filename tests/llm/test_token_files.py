@@ -64,7 +64,7 @@ def test_a_read_of_metadata_by_id_skips_the_tokens(written, capsys):
 
 
 @pytest.mark.parametrize("encoding", ENCODINGS)
-def test_the_layout_sets_encoding_row_groups_and_page_indexes(spark, sample_rows, tokenizer, encode, tmp_path, encoding):
+def test_a_layout_sets_encoding_row_groups_and_page_indexes(spark, sample_rows, tokenizer, encode, tmp_path, encoding):
     layout = Layout(encoding, row_group_bytes=200_000, page_bytes=100_000)
     stored = write_token_files(documents(spark, sample_rows), str(tmp_path), tokenizer, END, layout)
     (footer,) = map(pq.read_metadata, Path(tmp_path, "shards").glob("*.parquet"))

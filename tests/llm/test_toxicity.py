@@ -55,6 +55,11 @@ def test_odd_rows_get_low_scores_that_depend_only_on_the_text(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "toxicity.json"))
+    assert toxicity.ToxicityModel.load(spark, str(tmp_path / "toxicity.json")) == model
+
+
 def test_without_labels_every_score_is_one_half(spark):
     untaught = toxicity.train(documents(spark, []), frame(spark, [], LABEL_COLUMNS))
     assert {row.score for row in untaught.score(documents(spark, corpus(0, 5))).collect()} == {0.5}
