@@ -5,14 +5,18 @@ pass through, and an empty table stays empty. A stage's result is written to the
 executor never sends the work back to an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import line_dedup, mixing, near_duplicates, piece_encoding, quality
+from patronage.llm.columns import WORD_PATTERN
 from patronage.llm.execution import materialize, spread
 from patronage.llm.pretokens import tokenizer_path
 from patronage.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
-from patronage.sources.tables import table_path
+from patronage.session import build_session
+from patronage.sources.tables import table_path, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,8 +25,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that three or more documents hold, and bring `n_chars` up to date. Every row stays."""
-    cleaned = line_dedup.drop_repeated_lines(spread(docs))
+    """Take out the lines that three or more documents hold, and bring `n_chars` up to date.
+
+    A document that is left without a word goes, as does one with a null text.
+    """
+    cleaned = line_dedup.drop_repeated_lines(spread(docs)).where(F.col("text").rlike(WORD_PATTERN))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -62,6 +69,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a data folder."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the new table training_tokens.parquet")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.data_dir), options.output, "training_tokens", replace=False)
+
+
+if __name__ == "__main__":
+    main()
