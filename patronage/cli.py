@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage import queries
 from patronage.errors import InvalidSettingsError, PatronageError
-from patronage.plans import end_to_end, incremental, ingest, modelling, preprocess, segmentation, staged
+from patronage.plans import (
+    end_to_end,
+    incremental,
+    ingest,
+    modelling,
+    preprocess,
+    replay,
+    segmentation,
+    service,
+    staged,
+)
 from patronage.plans.report import JobResult
 from patronage.session import build_session
 from patronage.settings import RunSettings
@@ -38,14 +48,20 @@ COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_files,
     "preprocess": preprocess.preprocess,
     "quarantine": preprocess.quarantine,
+    "split-lines": replay.split_lines,
+    "replay-quarantine": replay.replay_quarantine,
     "snapshots": preprocess.backfill_snapshots,
+    "treat-inputs": modelling.treat_inputs,
     "select-features": modelling.select_features,
     "compare-models": modelling.compare_models,
     "tune": modelling.tune_model,
     "train": modelling.train_and_predict,
     "validate": modelling.validate_model,
     "score": modelling.score_customers,
+    "score-exports": service.score_exports,
+    "retrain": service.retrain_and_promote,
     "segment": segmentation.segment_customers,
+    "choose-segments": segmentation.choose_segment_count,
     "export": segmentation.export_tier_report,
     "run": end_to_end.run_end_to_end,
     "run-staged": staged.run_staged,
@@ -62,14 +78,19 @@ COMMANDS: dict[str, Callable] = {
 }
 
 _HELP = {
+    "as_of": "use only the lines up to this time, in UTC",
     "baseline": "undated scores that the job starts from",
+    "cluster_counts": "numbers of k-means segments to compare",
     "configs": "table of the settings to try",
     "customers": "table with one row of metrics per customer",
     "data_dir": "folder that holds one <table>.parquet per table",
     "date_formats": "forms in which invoice dates are written, such as yyyy-MM-dd; the first that fits counts",
     "deliveries": "glob of CSV exports, or a table of their contents",
     "file_format": "format of the tables that are written",
+    "high_quantile": "quantile of an input above which it is clipped",
+    "kept": "the kept_lines table of split-lines",
     "lines": "raw invoice lines",
+    "low_quantile": "quantile of an input below which it is clipped",
     "max_files_per_batch": "largest number of new files that one batch takes",
     "merge_every": "number of a table's folders that are merged into one",
     "model": "folder of the saved model",
@@ -79,15 +100,18 @@ _HELP = {
     "new_customers": "features of the customers to score",
     "output": "folder for the results",
     "playbook": "table of marketing actions per tier",
+    "quarantined": "the quarantined_lines table of split-lines",
     "run_time": "time that names the exports; default: now, in UTC",
     "score_column": "column that holds the scores",
     "scores": "table of customer_id and predicted_clv",
     "source": "folder, glob or table in which new rows arrive",
     "stage": "run only this stage, even if it is finished",
     "steady_sums": "learn from amounts cut to single precision, for features that each run sums anew",
+    "store": "folder that holds all models and the decisions between them",
     "strict": "fail on unparsable dates and numbers instead of dropping their lines",
     "text_ids": "keep customer ids as text, also those that are no whole numbers",
     "updates": "later scores with their scored_at",
+    "value_column": "column by which customers are segmented",
 }
 
 _SPECIAL_OPTIONS = {
@@ -96,7 +120,8 @@ _SPECIAL_OPTIONS = {
     "date_formats": {"nargs": "+", "metavar": "FORMAT"},
     **dict.fromkeys(("steady_sums", "strict", "text_ids"), {"action": "store_true"}),
     "months": {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
-    "run_time": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
+    "cluster_counts": {"type": int, "nargs": "+", "metavar": "K"},
+    **dict.fromkeys(("as_of", "run_time"), {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"}),
 }
 
 
@@ -159,7 +184,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         group.add_argument("--config-table", help="a table of run configurations to take the other settings from")
         group.add_argument("--config-id", type=int, help="the row of that table")
         return
-    details = _SPECIAL_OPTIONS.get(parameter.name, {"type": int if parameter.annotation is int else str})
+    kind = parameter.annotation if parameter.annotation in (int, float) else str
+    details = _SPECIAL_OPTIONS.get(parameter.name, {"type": kind})
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     command.add_argument(_flag(parameter.name), help=_HELP.get(parameter.name), **details, **presence)
 

@@ -1,13 +1,15 @@
 """Customer segments from k-means, named by falling value so that they read like the tiers."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from patronage.errors import InvalidSettingsError
 from patronage.functions.numeric import is_finite
 from patronage.models.kmeans import Points, nearest_centre
 from patronage.operators.moments import standardize
@@ -64,6 +66,54 @@ def profiles_for_each_k(scores: DataFrame, ks: Sequence[int], seed: int = DEFAUL
     return reduce(DataFrame.union, run_concurrently(scores.sparkSession, [partial(profiles, k) for k in ks]))
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """k-means ranges of one column by falling mean: their lowest values and sizes, and how well they fit."""
+
+    centres: np.ndarray
+    lower_bounds: list[float]
+    sizes: list[int]
+    sum_squares: float
+    silhouette: float
+
+
+def clusterings(table: DataFrame, column: str, ks: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, Clustering]:
+    """Cluster the finite values of a column for each of `ks` that does not exceed the number of distinct ones."""
+    if not ks or min(ks) < 2:
+        raise InvalidSettingsError("Give one or more numbers of clusters, each at least 2")
+    values = table.where(is_finite(column)).select(column)
+    n_distinct = values.distinct().limit(max(ks)).count()
+    points, possible = Points(values, [column]), sorted(k for k in set(ks) if k <= n_distinct)
+
+    def measured(k: int) -> Clustering:
+        return _measure(values, column, points.fit_centres(k, seed))
+
+    found = run_concurrently(table.sparkSession, [partial(measured, k) for k in possible])
+    return dict(zip(possible, found, strict=True))
+
+
+def _measure(values: DataFrame, column: str, centres: np.ndarray) -> Clustering:
+    """The silhouette takes one pass and no pairs: a mean squared distance follows from a range's mean and variance."""
+    clustered = with_nearest_cluster(values, centres, column)
+    figures = (F.count(column).alias("n"), F.avg(column).alias("mean"), F.var_pop(column).alias("var"), F.min(column))
+    ranges = sorted(clustered.groupBy("cluster_rank").agg(*figures).collect())
+    distances = {row: (F.col(column) - row.mean) ** 2 + row.var for row in ranges}
+
+    def silhouette(own: Row) -> Column:
+        within = distances[own] * (own.n / (own.n - 1))
+        nearest = F.array_min(F.array(*[distance for other, distance in distances.items() if other != own]))
+        return F.when(F.col("cluster_rank") == own.cluster_rank, (nearest - within) / F.greatest(nearest, within))
+
+    mean_silhouette = F.avg(F.coalesce(*[silhouette(row) for row in ranges if row.n > 1], F.lit(0.0)))
+    return Clustering(
+        centres,
+        lower_bounds=[row[-1] for row in ranges],
+        sizes=[row.n for row in ranges],
+        sum_squares=sum(row.n * row.var for row in ranges),
+        silhouette=clustered.agg(mean_silhouette).first()[0],
+    )
+
+
 def method_agreement(segmented: DataFrame) -> DataFrame:
     """The valid scores per pair of `clv_segment` and `kmeans_segment`, empty pairs included."""
     keys = ["clv_segment", "kmeans_segment"]

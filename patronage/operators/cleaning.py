@@ -44,6 +44,19 @@ def rejected_lines(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS)
     return rejected.withColumn("invoice_date", utc_text("invoice_date")) if _has_typed_dates(lines) else rejected
 
 
+def with_replay_outcome(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Lines as they came, with the first `date_format` that fits, their time, `outcome` and, if released, amount."""
+    fits = [F.when(parse_utc_time(F.col("invoice_date"), [form]).isNotNull(), form) for form in date_formats]
+    is_released = F.col("reason") == KEPT
+    return classify_lines(lines, date_formats).select(
+        *lines.columns,
+        F.coalesce(*fits).alias("date_format"),
+        F.col("parsed_invoice_date").alias("invoice_time"),
+        F.when(is_released, "released").otherwise(F.col("reason")).alias("outcome"),
+        F.when(is_released, F.col("parsed_quantity") * F.col("parsed_price")).alias("total_amount"),
+    )
+
+
 def count_outcomes(lines: DataFrame) -> DataFrame:
     """`n_lines` for each `reason` that occurs."""
     return classify_lines(lines).groupBy("reason").agg(F.count("*").alias("n_lines"))

@@ -60,7 +60,11 @@ def quarantine(spark: SparkSession, lines: str, output: str, date_formats: Seque
 
 
 def backfill_snapshots(
-    spark: SparkSession, lines: str, output: str, months: Sequence[date] = (), date_formats: Sequence[str] = DATE_FORMATS
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    months: Sequence[date] = (),
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> JobResult:
     """Write month-end features to `feature_snapshots`, which is partitioned by month.
 

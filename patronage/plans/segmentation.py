@@ -1,15 +1,17 @@
 """Jobs that turn stored scores into tiers, segments and their reports."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.models import segments
 from patronage.operators import tier_reports, tiers
 from patronage.plans.report import JobResult, finish
-from patronage.session import checkpoint, run_concurrently
+from patronage.session import checkpoint, run_concurrently, small_table
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.sources.schemas import TIER_PLAYBOOK, customer_values
 from patronage.sources.tables import read_table, table_path, write_table
@@ -17,6 +19,10 @@ from patronage.vocabulary import TIERS
 
 RUN_TIME_FORMAT = "%Y%m%d_%H%M%S"
 
+_SEGMENT_COUNTS_DDL = (
+    "k int, lower_bounds array<double>, sizes array<bigint>, sum_squares double, silhouette double, is_best boolean"
+)
+
 
 def segment_customers(
     spark: SparkSession,
@@ -67,6 +73,31 @@ def segment_customers(
     )
 
 
+def choose_segment_count(
+    spark: SparkSession,
+    customers: str,
+    output: str,
+    value_column: str = "total_purchase_amount",
+    cluster_counts: Sequence[int] = (2, 3, 4, 5, 6),
+    settings: RunSettings = DEFAULTS,
+) -> JobResult:
+    """Segment customers by one column, into the number of k-means clusters with the highest silhouette.
+
+    Writes the comparison `segment_counts`, in which a tie goes to the smaller number, and `customer_segments`.
+    """
+    values = read_table(spark, customers, customer_values(value_column))
+    found = segments.clusterings(values, value_column, cluster_counts, settings.random_state)
+    best = max(found, key=lambda k: found[k].silhouette, default=None)
+    # Too few distinct values for any of the counts make one segment.
+    centres = found[best].centres if found else np.zeros((1, 1))
+    segmented = segments.with_nearest_cluster(values, centres, value_column).drop("cluster_rank")
+    write_table(segmented, output, "customer_segments")
+
+    rows = [(k, it.lower_bounds, it.sizes, it.sum_squares, it.silhouette, k == best) for k, it in found.items()]
+    compared = write_table(small_table(spark, rows, _SEGMENT_COUNTS_DDL), output, "segment_counts")
+    return finish("choose_segment_count", output, compared, value_column=value_column, counts=compared)
+
+
 def export_tier_report(
     spark: SparkSession, scores: str, output: str, settings: RunSettings = DEFAULTS, run_time: datetime | None = None
 ) -> JobResult:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import cleaning, deliveries, overview
 from patronage.plans.ingest import ingest_files
 from patronage.plans.preprocess import quarantine
+from patronage.plans.replay import replay_quarantine, split_lines
 from patronage.queries.inputs import KEPT_LINES_CTE, kept_lines, location, table
 from patronage.session import fresh_folder
+from patronage.sources import files
 from patronage.sources.schemas import INVOICE_FILES, INVOICE_LINES
 
+FURTHER_DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy H:mm:ss", "d/M/yyyy H:mm")
+
 
 def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: whether it has the required columns, and which are missing or extra."""
@@ -120,3 +124,11 @@ WITH {KEPT_LINES_CTE}
 SELECT invoice, customer_id, quantity, price, total_amount, invoice_date
 FROM kept ORDER BY invoice_date, invoice NULLS FIRST, customer_id, quantity, price LIMIT 3
 """
+
+
+def replay_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store kept and quarantined lines, read the undated ones again in four more formats, and list the outcomes."""
+    output = fresh_folder(spark, "replay")
+    split_lines(spark, location(data_dir, INVOICE_LINES), output)
+    kept, quarantined = files.join(output, "kept_lines"), files.join(output, "quarantined_lines")
+    return replay_quarantine(spark, kept, quarantined, output, FURTHER_DATE_FORMATS).table

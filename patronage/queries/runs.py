@@ -1,14 +1,20 @@
 """Whole runs, from raw invoice lines to tiered new customers."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.functions.utc import utc_text
+from patronage.operators.history import HORIZON_DAYS
 from patronage.plans.end_to_end import run_end_to_end, summary_table
 from patronage.plans.report import JobResult
+from patronage.plans.service import retrain_and_promote, score_exports
 from patronage.plans.staged import StagedRun
-from patronage.queries.inputs import location
+from patronage.queries.inputs import kept_lines, location, saved_model
 from patronage.session import fresh_folder
 from patronage.settings import DEFAULTS, RunSettings
-from patronage.sources.schemas import INVOICE_LINES, SCORING_INPUT, TIER_PLAYBOOK
+from patronage.sources.schemas import INVOICE_FILES, INVOICE_LINES, SCORING_INPUT, TIER_PLAYBOOK
 
 
 def end_to_end_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +33,21 @@ def staged_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return StagedRun(spark, *inputs, fresh_folder(spark, "staged_run")).run_all()
 
 
+def score_outlet_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and tier the outlet shops' customers straight from their CSV exports, whatever their ids look like."""
+    model, output = saved_model(spark, data_dir), fresh_folder(spark, "outlet_scores")
+    return score_exports(spark, location(data_dir, INVOICE_FILES), model, output).table
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train as of 90 days before the latest purchase and again on all lines, and serve the model that tests better."""
+    lines, store = location(data_dir, INVOICE_LINES), fresh_folder(spark, "model_store")
+    (latest,) = kept_lines(spark, data_dir).agg(utc_text(F.max("invoice_date"))).first()
+    earlier = latest and datetime.fromisoformat(latest) - timedelta(days=HORIZON_DAYS)
+    retrain_and_promote(spark, lines, store, fresh_folder(spark, "first_scores"), as_of=earlier)
+    return retrain_and_promote(spark, lines, store, fresh_folder(spark, "second_scores")).table
+
+
 def _end_to_end(spark: SparkSession, data_dir: str, settings: RunSettings) -> JobResult:
     lines, arrivals = location(data_dir, INVOICE_LINES), location(data_dir, SCORING_INPUT)
     return run_end_to_end(spark, lines, fresh_folder(spark, "run"), arrivals, settings)

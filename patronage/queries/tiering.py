@@ -7,7 +7,7 @@ from patronage.models import segments
 from patronage.operators import charts, features, history, scores, tier_reports, tiers
 from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.target import with_target
-from patronage.plans.segmentation import export_tier_report, segment_customers
+from patronage.plans.segmentation import choose_segment_count, export_tier_report, segment_customers
 from patronage.queries.inputs import (
     KEPT_LINES_CTE,
     ROLL_UP_TEMPLATE,
@@ -25,7 +25,7 @@ from patronage.queries.inputs import (
 from patronage.queries.scoring import STANDINGS_CTE
 from patronage.session import fresh_folder, small_table
 from patronage.settings import DEFAULTS
-from patronage.sources.schemas import CUSTOMER_SCORES, RUN_CONFIGS, SCORE_UPDATES, TIER_PLAYBOOK
+from patronage.sources.schemas import CUSTOMER_METRICS, CUSTOMER_SCORES, RUN_CONFIGS, SCORE_UPDATES, TIER_PLAYBOOK
 
 
 def tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,3 +298,8 @@ def behaviour_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the usable customers by recency, orders and spend, and name the clusters by their mean value."""
     segmented = segments.with_behaviour_segments(usable_store_customers(spark, data_dir))
     return segmented.select("customer_id", "clv", "kmeans_segment")
+
+
+def choose_segment_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare two to six k-means segments of the customers' total spend by silhouette, and store the best."""
+    return choose_segment_count(spark, location(data_dir, CUSTOMER_METRICS), fresh_folder(spark, "segment_count")).table

@@ -88,17 +88,18 @@ class VersionedTable:
         rows = self.read_segments(segments)
         return self.rollup(rows).select(rows.columns) if self.rollup and len(segments) > 1 else rows
 
-    def commit(self, version: int, changes: DataFrame, note: Any = None) -> bool:
-        """Store `changes` as `version`. Returns False, doing nothing, if the table is already that far."""
+    def commit(self, version: int, changes: DataFrame, note: Any = None, replace: bool = False) -> bool:
+        """Add `changes` as `version`, or `replace` all rows by them. Returns False if the table is that far."""
         manifest = self._manifest()
         segments = [Segment(*entry) for entry in manifest["segments"]]
         if segments and version <= segments[-1].version:
             return False
+        earlier = [] if replace else self._merged(segments)
         manifest = {
             "number": manifest["number"] + 1,
             "ddl": self.ddl,
             "rollup": self.rollup and asdict(self.rollup),
-            "segments": [*self._merged(segments), self._write(changes, version, level=0)],
+            "segments": [*earlier, self._write(changes, version, level=0)],
             "note": note,
         }
         files.write_json(self.spark, _manifest_file(self.path, manifest["number"]), manifest)
