@@ -1,8 +1,8 @@
 """Toxicity by compression: a window that a toxic dictionary packs tighter than an ordinary one is evidence.
 
-Two Zstandard dictionaries are trained against each other. The toxic one holds the word beginnings that toxic texts use
-far more often. The ordinary one holds the stretches of ordinary text that resemble them, so that a harmless word with
-the same ending gains nothing. Zstandard's own trainer would fill both with the common words of the language, and their
+Two Zstandard dictionaries are trained against each other. Each holds the word beginnings that its class uses far more
+often than the other. The ordinary one also holds the harmless starts of the toxic ones, so that only the telling part
+of a word saves anything. Zstandard's own trainer would fill both with the common words of the language, and their
 chance differences would drown the few bytes that an insult saves.
 
 A document is scored by how many of its windows save at least 1, 2, 3... bytes. The weight of each such threshold is
@@ -35,14 +35,15 @@ N_FOLDS = 3
 _PADDING = bytes(24)
 _SEPARATOR = b"\x01"
 _RIDGE = 0.1
+_VIEWS = range(N_FOLDS + 1)
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """`max_documents` bounds the labelled sample, and `max_fragments` the toxic dictionary.
+    """`max_documents` bounds the labelled sample, and `max_fragments` the telling word beginnings of each class.
 
-    A fragment is toxic if toxic texts use it in at least `min_contexts` different contexts, and `min_lift` times as
-    often as ordinary texts do.
+    One is telling if its class uses it in at least `min_contexts` different contexts, and `min_lift` times as often as
+    the other class does.
     """
 
     max_documents: int = 20_000
@@ -62,7 +63,8 @@ class Dictionaries:
         """Per normalized text, its number of windows and then the number that reach each saving threshold."""
         with_toxic, with_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         counts = np.empty((len(texts), 1 + len(SAVING_THRESHOLDS)), np.int64)
-        for row, content in zip(counts, map(str.encode, texts), strict=True):
+        for row, text in zip(counts, texts, strict=True):
+            content = _anchored(text.encode())
             starts = range(0, max(len(content) - WINDOW_OVERLAP, 1), WINDOW_BYTES - WINDOW_OVERLAP)
             windows = (content[start : start + WINDOW_BYTES] + _PADDING for start in starts)
             savings = np.array([len(with_ordinary(window)) - len(with_toxic(window)) for window in windows])
@@ -145,75 +147,59 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
 
 def _train_dictionaries(sample: DataFrame, settings: TrainingSettings) -> list[Dictionaries]:
     """Dictionaries for each view of the sample: without fold 0, without fold 1 and so on, and last with all folds."""
-    words = materialize(_count_contexts(sample), "toxicity-words")
-    totals = words.agg(*_summed_counts()).first()
-    views = range(N_FOLDS + 1)
-
-    def is_toxic(view: int) -> Column:
-        toxic, ordinary = F.col("toxic")[view], F.col("ordinary")[view]
-        lift = toxic * float(totals.ordinary[view]) / ((ordinary + 1) * max(totals.toxic[view], 1))
-        return (toxic >= settings.min_contexts) & (lift >= settings.min_lift)
-
-    def is_ordinary(view: int) -> Column:
-        return (F.col("ordinary")[view] >= settings.min_contexts) & ~is_toxic(view)
-
-    toxic = (
-        _count_fragments(_fragments(words, last_start=F.lit(1)))
-        .withColumn("views", F.array(*map(is_toxic, views)))
-        .where(F.array_contains("views", True))
-        .orderBy(F.col("toxic")[N_FOLDS].desc(), "fragment")
-        .take(settings.max_fragments)
-    )
-    entries = small_table(sample.sparkSession, [[row.fragment.hex()] for row in toxic], "word string")
-    anywhere = F.length("word") - MIN_MATCH + 1
-    look_alikes = _fragments(entries.select(F.unhex("word").alias("word")), anywhere).select("fragment")
-    ordinary = (
-        _count_fragments(_fragments(words, anywhere).join(F.broadcast(look_alikes), "fragment", "semi"))
-        .withColumn("views", F.array(*map(is_ordinary, views)))
-        .collect()
-    )
-    return [Dictionaries(_content(toxic, view), _content(ordinary, view)) for view in views]
+    fragments = materialize(_count_fragments(sample), "toxicity-fragments")
+    totals = fragments.where(F.col("fragment") == b" ").agg(*_summed_counts()).first()
+
+    def is_frequent(own: str, view: int) -> Column:
+        return F.col(own)[view] >= settings.min_contexts
+
+    def is_telling(own: str, other: str, view: int) -> Column:
+        lift = F.col(own)[view] / max(totals[own][view], 1) * totals[other][view] / (F.col(other)[view] + 1)
+        return is_frequent(own, view) & (lift >= settings.min_lift)
 
+    def most_telling(own: str, other: str) -> list[Row]:
+        marked = fragments.withColumn("views", F.array(*[is_telling(own, other, view) for view in _VIEWS]))
+        ranked = marked.where(F.array_contains("views", True)).orderBy(F.col(own)[N_FOLDS].desc(), "fragment")
+        return ranked.take(settings.max_fragments)
 
-def _count_contexts(sample: DataFrame) -> DataFrame:
-    """Per word, between how many different neighbours each class uses it, by view. Copies of a text add nothing."""
+    toxic, ordinary = most_telling("toxic", "ordinary"), most_telling("ordinary", "toxic")
+    starts = {(row.fragment[:length].hex(),) for row in toxic for length in range(MIN_MATCH, len(row.fragment))}
+    is_harmless = [is_frequent("ordinary", view) & ~is_telling("toxic", "ordinary", view) for view in _VIEWS]
+    wanted = small_table(sample.sparkSession, starts, "hex string").select(F.unhex("hex").alias("fragment"))
+    ordinary += fragments.join(F.broadcast(wanted), "fragment").withColumn("views", F.array(*is_harmless)).collect()
+    return [Dictionaries(_content(toxic, view), _content(ordinary, view)) for view in _VIEWS]
+
+
+def _count_fragments(sample: DataFrame) -> DataFrame:
+    """Per word beginning and view, between how many different neighbours each class uses it. Copies add nothing.
+
+    A fragment starts with the space before its word and may end with the one after it. The space alone has the totals.
+    """
 
     def in_context(word: Column, index: Column) -> Column:
         context = F.hash(F.get("words", index - 1), F.get("words", index + 1))
         return F.struct(word.alias("word"), context.alias("context"))
 
     def counts(in_class: Column) -> Column:
-        return F.array(*[F.count_if(in_class & (F.col("folds") != 1 << view)) for view in range(N_FOLDS + 1)])
+        return F.array(*[F.count_if(in_class & (F.col("folds") != 1 << view)) for view in _VIEWS])
 
-    framed = F.substring(F.concat(F.lit(" "), "word", F.lit(" ")).cast("binary"), 1, 2 * MAX_FRAGMENT_BYTES)
     return (
         sample.select("toxic", "fold", F.explode(F.array(F.split(F.trim("text"), " "))).alias("words"))
         .select("toxic", "fold", F.inline(F.transform("words", in_context)))
         .groupBy("toxic", "word", "context")
         .agg(F.bit_or(F.expr("shiftleft(1, fold)")).alias("folds"))
-        .groupBy(framed.alias("word"))
+        .groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).cast("binary").alias("word"))
         .agg(counts(F.col("toxic")).alias("toxic"), counts(~F.col("toxic")).alias("ordinary"))
+        .withColumn("length", F.explode(F.lit([1, *range(MIN_MATCH, MAX_FRAGMENT_BYTES + 1)])))
+        .where(F.col("length") <= F.length("word"))
+        .groupBy(F.substr("word", F.lit(1), "length").alias("fragment"))
+        .agg(*_summed_counts())
     )
 
 
-def _fragments(words: DataFrame, last_start: Column) -> DataFrame:
-    """Every stretch of each `word` that begins at or before `last_start` and is long enough to be matched."""
-    longest = F.least(F.length("word") - F.col("start") + 1, F.lit(MAX_FRAGMENT_BYTES))
-    return (
-        words.where(F.length("word") >= MIN_MATCH)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("length", F.explode(F.sequence(F.lit(MIN_MATCH), longest)))
-        .withColumn("fragment", F.substr("word", "start", "length"))
-    )
-
-
-def _count_fragments(fragments: DataFrame) -> DataFrame:
-    return fragments.groupBy("fragment").agg(*_summed_counts())
-
-
 def _summed_counts() -> list[Column]:
     return [
-        F.array(*[F.coalesce(F.sum(F.col(name)[view]), F.lit(0)) for view in range(N_FOLDS + 1)]).alias(name)
+        F.array(*[F.coalesce(F.sum(F.col(name)[view]), F.lit(0)) for view in _VIEWS]).alias(name)
         for name in ("toxic", "ordinary")
     ]
 
@@ -221,11 +207,18 @@ def _summed_counts() -> list[Column]:
 def _content(fragments: list[Row], view: int) -> bytes:
     content = _SEPARATOR * 8
     for fragment in sorted((row.fragment for row in fragments if row.views[view]), key=lambda f: (-len(f), f)):
-        if fragment not in content:
-            content += fragment + _SEPARATOR
+        if _anchored(fragment) not in content:
+            content += _anchored(fragment) + _SEPARATOR
     return content + _SEPARATOR * 8
 
 
+def _anchored(text: bytes) -> bytes:
+    """Each byte replaced by the sum of its word's bytes so far, so that a word within a longer one does not match."""
+    data = np.frombuffer(text, np.uint8)
+    sums = np.cumsum(data, dtype=np.int64)
+    return (sums - np.maximum.accumulate(np.where(data == ord(" "), sums - data, 0))).astype(np.uint8).tobytes()
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=MIN_MATCH, window_log=18, hash_log=16, chain_log=16, search_log=3
