@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.execution import materialize
+from patronage.llm.execution import for_skewed_join, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         rank = F.xxhash64(F.lit(len(contractions)), "component")
         lowest = F.min_by("component", rank).alias("component")
-        nearby = links.select("node", F.explode(F.array("node", "other")).alias("component")).groupBy("node").agg(lowest)
-        two_away = links.join(nearby.toDF("other", "component"), "other").groupBy("node").agg(lowest)
+        ends = links.select("other", F.explode(F.array("node", "other")).alias("component"))
+        two_away = links.join(for_skewed_join(ends.groupBy("other").agg(lowest)), "other").groupBy("node").agg(lowest)
         contractions.append(merged := materialize(two_away, "contraction"))
         links = _both_ways(
             links.where(F.col("node") < F.col("other"))

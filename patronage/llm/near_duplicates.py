@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.columns import digest, row_key, select_texts, whole_row
 from patronage.llm.components import connected_components
-from patronage.llm.execution import materialize, prepare_workers
+from patronage.llm.execution import for_skewed_join, materialize, prepare_workers
 from patronage.llm.minhash import MinHash
 
 BLOCK_NODES = 512
@@ -69,7 +69,7 @@ def _classify(docs: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     placed = nodes.join(connected_components(links), "node", "left").select(
         "text_hash", "first", F.coalesce("component", "node").alias("component")
     )
-    leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
+    leaders = for_skewed_join(placed.groupBy("component").agg(F.min("first").alias("leader")))
     leader = F.coalesce("leader", rank)
     return rows.join(placed.join(leaders, "component"), "text_hash", "left").select(
         "doc_id",
@@ -87,21 +87,21 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
         buckets = pa.array(map(minhash.buckets, sets), pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), buckets], ["n_shingles", "buckets"])
 
-    sketched = texts.select("doc_id", "row_key", digest(F.col("text")).alias("text_hash"), sketch("text").alias("sketch"))
+    sketched = texts.withColumns({"text_hash": digest(F.col("text")), "sketch": sketch("text")})
     return sketched.select("doc_id", "row_key", "text_hash", "sketch.*")
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """`hub` and `node`, such that all nodes of a shared bucket have a hub in common. A hub is among its own nodes."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = for_skewed_join(entries.groupBy("bucket").count().where(F.col("count") > 1))
     centrality = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
     entries = materialize(
         entries.join(shared.hint("shuffle_hash"), "bucket").select("bucket", "node", centrality.alias("centrality")),
         "minhash-buckets",
     )
     hubs = entries.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("hub"))
-    return entries.join(hubs, "bucket").select("hub", "node").distinct()
+    return entries.join(for_skewed_join(hubs), "bucket").select("hub", "node").distinct()
 
 
 def _verified_links(
@@ -122,15 +122,17 @@ def _verified_links(
         "text",
     )
 
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("block_share")).alias("n_blocks"))
+    sizes = _per_hub(members, n_blocks=F.ceil(F.sum("block_share")))
     blocks = F.when(F.col("node") == F.col("hub"), _up_to("n_blocks")).otherwise(F.array(_block_among("n_blocks")))
     first_pass = materialize(
         _link_tiles(members.join(sizes, "hub").withColumn("tile", F.explode(blocks)), minhash), "minhash-links"
     )
     links = first_pass.select("node", "other")
 
-    sides = first_pass.select("hub", "node", (F.col("other") != F.col("hub")).alias("outside")).distinct()
-    unsettled = sizes.where(F.col("n_blocks") > 1).join(sides.where("outside"), "hub", "semi").select("hub")
+    outside = F.col("other") != F.col("hub")
+    sides = first_pass.select("hub", "node", outside.alias("outside")).distinct()
+    outcomes = _per_hub(first_pass, n_blocks=F.count_if(F.col("node") == F.col("hub")), any_outside=F.bool_or(outside))
+    unsettled = outcomes.where((F.col("n_blocks") > 1) & F.col("any_outside")).select("hub")
     remaining = materialize(members.join(unsettled, "hub").join(sides, ["hub", "node"]), "minhash-unsettled")
     if remaining.isEmpty():
         return links
@@ -156,7 +158,7 @@ def _linkable(members: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy("hub", "node")
         .agg(F.count("*").alias("n_private"))
     )
-    smallest = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
+    smallest = _per_hub(members, smallest=F.min("n_shingles"))
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
     measured = members.join(private, ["hub", "node"], "left").join(smallest, "hub")
@@ -166,9 +168,10 @@ def _linkable(members: DataFrame, minhash: MinHash) -> DataFrame:
 def _across_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block of outside nodes with itself, with each other such block and with each block inside."""
     outside = F.col("outside")
-    sizes = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(outside, F.col("block_share")).otherwise(0))).alias("n_outside"),
-        F.ceil(F.sum(F.when(outside, 0).otherwise(F.col("block_share")))).alias("n_inside"),
+    sizes = _per_hub(
+        members,
+        n_outside=F.ceil(F.sum(F.when(outside, F.col("block_share")).otherwise(0))),
+        n_inside=F.ceil(F.sum(F.when(outside, 0).otherwise(F.col("block_share")))),
     )
     block = F.when(outside, _block_among("n_outside")).otherwise(F.col("n_outside") + _block_among("n_inside"))
     return (
@@ -188,10 +191,15 @@ def _link_tiles(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         firsts = minhash.classes([minhash.shingles(text) for text in tile["text"].take(order).to_pylist()])
         return pa.table({"hub": hub, "node": nodes[order], "other": nodes[order][firsts]})
 
-    grouped = tiles.select("hub", "tile", "node", "text").groupBy("hub", "tile")
+    # Left to itself, Spark would keep the partitioning by hub, and with it all tiles of a neighbourhood in one task.
+    grouped = tiles.select("hub", "tile", "node", "text").repartition("hub", "tile").groupBy("hub", "tile")
     return grouped.applyInArrow(link, "hub long, node long, other long")
 
 
+def _per_hub(members: DataFrame, **figures: Column) -> DataFrame:
+    return for_skewed_join(members.groupBy("hub").agg(*[figure.alias(name) for name, figure in figures.items()]))
+
+
 def _block_among(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(n_blocks))
 
