@@ -76,9 +76,12 @@ class PretokenCache:
     def _look_up(self, distinct: list[str]) -> list[bytes]:
         values = list(map(self._known.get, distinct))
         missing = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(missing, self._compute([distinct[index] for index in missing]), strict=True):
-            values[index] = self._known[distinct[index]] = value
-            self._bytes += _BYTES_PER_ENTRY + len(distinct[index]) + len(value)
+        new = [distinct[index] for index in missing]
+        computed = list(self._compute(new))
+        for index, value in zip(missing, computed, strict=True):
+            values[index] = value
+        self._known.update(zip(new, computed, strict=True))
+        self._bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, computed))
         if self._bytes > self._max_bytes:
             # Frequent pre-tokens turn up early, so the newest entries are the ones to forget.
             while self._bytes > self._max_bytes * 3 // 4:

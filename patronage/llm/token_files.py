@@ -7,6 +7,7 @@ says where each shard starts.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -74,7 +75,7 @@ class TokenFiles:
         return self.spark.read.schema(MANIFEST_COLUMNS).parquet(files.join(self.folder, "manifest"))
 
     def documents(self) -> DataFrame:
-        """`doc_id`, `start`, `n_tokens` and `token_ids`. Filters on `doc_id` and the choice of columns reach Parquet."""
+        """`doc_id`, `start`, `n_tokens` and `token_ids`. Filters on ids and the choice of columns reach Parquet."""
         return self._with_starts(self._shards())
 
     def token_range(self, start: int, stop: int) -> DataFrame:
@@ -169,17 +170,35 @@ def _require_byte_level(definition: dict) -> None:
 
 @lru_cache(maxsize=1)
 def _load(definition: bytes) -> PretokenCache:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one worker per core.
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A byte-level vocabulary spells each byte as one character. Added tokens are spelled as they are.
+    token_bytes = np.array([len(tokenizer.id_to_token(token_id)) for token_id in range(tokenizer.get_vocab_size())])
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[token_id] = len(added.content.encode())
 
     def encode(pretokens: list[str]) -> Iterator[bytes]:
+        """The library is twice as fast on running text without offsets. Lengths then tell whose ids are whose."""
         for first in range(0, len(pretokens), _PRETOKENS_PER_CALL):
             group = pretokens[first : first + _PRETOKENS_PER_CALL]
-            encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            (encoding,) = tokenizer.encode_batch_fast([_runs(group)], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, np.int32)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(group) + 1)) * ids.itemsize
+            ends = np.cumsum([0, *map(len, map(str.encode, group))])
+            bounds = np.searchsorted(token_bytes[ids].cumsum(), ends, side="right") * ids.itemsize
             packed = ids.tobytes()
-            yield from (packed[start:end] for start, end in pairwise(bounds.tolist()))
+            yield from [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
     return PretokenCache(encode, np.int32, _UNICODE_WHITESPACE)
+
+
+def _runs(pretokens: list[str]) -> list[str]:
+    """The pre-tokens in order, joined wherever the tokenizer would split them again."""
+    runs = [pretokens[:1]]
+    for before, pretoken in pairwise(pretokens):
+        if pretoken[0] in " \n" and not before[-1].isspace():
+            runs[-1].append(pretoken)
+        else:
+            runs.append([pretoken])
+    return list(map("".join, runs))
