@@ -42,6 +42,7 @@ WORK_WITHOUT_INPUT = sorted(
     {*STATEMENTS, *ROWS_WITHOUT_INPUT} - {"preprocess_transactions_job"}
     | {"approx_value_tiers", "behaviour_kmeans_segments", "kmeans_cluster_profiles", "segmentation_job"}
     | {"check_file_columns", "ingest_invoice_files_job", "stream_invoice_files", "sample_actual_vs_predicted"}
+    | {"choose_segment_count_job", "replay_quarantine_job", "treat_missing_and_outliers_job"}
 )
 
 

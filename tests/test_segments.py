@@ -102,3 +102,12 @@ def test_behaviour_segments_are_a_converged_clustering_named_by_value(spark, dat
     assert (distances.idxmin(axis=1) == customers.kmeans_segment).mean() >= 0.98
     assert distances.min(axis=1).sum() < 0.6 * (points**2).to_numpy().sum()
     assert tuple(customers.groupby("kmeans_segment").clv.mean().sort_values(ascending=False).index) == TIERS
+
+
+def test_every_number_of_segments_is_close_to_the_best(spark, sample_dir):
+    spend = pd.read_parquet(f"{sample_dir}/customer_metrics.parquet").total_purchase_amount
+    spend = spend[np.isfinite(spend)]
+    compared = tiering.choose_segment_count_job(spark, sample_dir).collect()
+    assert [(row.k, len(row.sizes), sum(row.sizes)) for row in compared] == [(k, k, len(spend)) for k in range(2, 7)]
+    assert all(row.sum_squares <= 1.1 * least_sum_of_squares(spend, row.k) for row in compared)
+    assert [row for row in compared if row.is_best] == [max(compared, key=lambda row: row.silhouette)]

@@ -19,6 +19,7 @@ from tests.comparing import assert_tiered_by_quantiles, assert_tiered_by_thresho
 
 TRAINING_QUERIES = (
     "tune_boosted_model",
+    "retrain_and_promote_job",
     "staged_run_with_restart",
     "train_save_predict_job",
     "end_to_end_value_job",
@@ -156,3 +157,19 @@ def test_staged_run(result, table):
     assert_scores_follow_the_formula(segmented, table("new_customers"), 0.5)
     assert_tiered_by_quantiles(segmented)
     assert segmented.kmeans_segment.nunique() == 3
+
+
+def test_outlet_customers_are_scored_by_the_saved_model(result):
+    scored = result("score_outlet_customers_job")
+    assert scored.customer_id.is_unique and np.isfinite(scored.predicted_clv).all()
+    assert len(scored) < 100 or rank_correlation(scored.predicted_clv, scored.clv) >= 0.4
+    assert_tiered_by_quantiles(scored)
+
+
+def test_retraining_serves_the_model_with_the_smaller_test_error(result):
+    rows = result("retrain_and_promote_job")
+    tested = rows[rows.is_test]
+    errors = {name: ((tested[name] - tested.clv) ** 2).sum() for name in ("incumbent_clv", "challenger_clv")}
+    assert rows.predicted_clv.equals(rows[min(errors, key=errors.get)])
+    assert set(rows.promoted) == {errors["challenger_clv"] < errors["incumbent_clv"]}
+    assert all(rank_correlation(tested[name], tested.clv) >= 0.5 for name in errors)
