@@ -11,7 +11,7 @@ def test_a_dominant_key_is_split_when_its_aggregate_is_joined_back(spark):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1.5)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
     rows = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     assert "skew=true" in plan_text(rows.join(for_skewed_join(rows.groupBy("key").count()), "key"))
 
