@@ -11,6 +11,8 @@ import numpy as np
 class Forest:
     """The splits of all trees in flat arrays. A node below 0 is a leaf, whose number is `~node`.
 
+    Leaves are numbered tree by tree, and `leaf_ranges` has the numbers of each tree.
+
     Rows get one more coordinate that lifts them onto a sphere of radius `max_norm`, and queries get a 0 there. The
     largest inner product is then the smallest distance (Neyshabur and Srebro 2015).
     """
@@ -20,7 +22,11 @@ class Forest:
     normals: np.ndarray
     offsets: np.ndarray
     children: np.ndarray
-    n_leaves: int
+    leaf_ranges: list[range]
+
+    @property
+    def n_leaves(self) -> int:
+        return self.leaf_ranges[-1].stop
 
     @classmethod
     def fit(cls, sample: np.ndarray, max_norm: float, n_trees: int, leaf_size: int, seed: int) -> "Forest":
@@ -42,9 +48,13 @@ class Forest:
             offsets.append(offset)
             return len(children) - 1
 
-        roots = [grow(points) for _ in range(n_trees)]
+        roots, leaf_ranges = [], []
+        for _ in range(n_trees):
+            first_leaf = n_leaves
+            roots.append(grow(points))
+            leaf_ranges.append(range(first_leaf, n_leaves))
         normals = np.reshape(normals, (-1, points.shape[1])).astype(np.float32)
-        return cls(max_norm, roots, normals, np.array(offsets), np.array(children, int).reshape(-1, 2), n_leaves)
+        return cls(max_norm, roots, normals, np.array(offsets), np.array(children, int).reshape(-1, 2), leaf_ranges)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """Each row's leaf in each tree."""

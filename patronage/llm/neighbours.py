@@ -3,6 +3,9 @@
 The trees are fitted on a bounded sample, and every row is filed under its leaf in each tree. A query walks all trees
 through one priority queue, and is then shuffled to the leaves it chose, where their rows are ranked exactly. How many
 leaves it takes to reach the wanted recall depends on the data, so that number is measured against brute force.
+
+The chosen leaves are opened tree by tree, and the best rows so far are stored after each. So the shuffle holds one copy
+of the vectors however many trees there are, and later trees return only the rows that can still enter a result.
 """
 
 import math
@@ -16,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.errors import require_columns
+from patronage.errors import InvalidSettingsError, require_columns
 from patronage.llm.execution import materialize, prepare_workers
 from patronage.llm.forest import Forest
 from patronage.session import small_table
@@ -43,6 +46,12 @@ class SearchSettings:
     part_rows: int = 4_096
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.n_trees, self.sample_rows, self.calibration_queries, self.part_rows) < 1:
+            raise InvalidSettingsError("n_trees, sample_rows, calibration_queries and part_rows must be at least 1")
+        if not 0 < self.recall <= 1:
+            raise InvalidSettingsError("The recall must be above 0 and at most 1")
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
@@ -57,8 +66,9 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     prepare_workers(spark)
     vectors, queries, n_rows, max_norm = _usable(vectors, queries)
+    best = _top(small_table(spark, [], HIT_COLUMNS).limit(0), k)
     if not n_rows:
-        return _top(small_table(spark, [], HIT_COLUMNS), k)
+        return best
 
     # Equal vectors tie for every query, so only their k + 1 smallest ids can be in any result.
     among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -70,24 +80,15 @@ def nearest_neighbours(
     leaf_rows = np.zeros(forest.value.n_leaves, np.int64)
     for leaf, count in index.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
         leaf_rows[leaf] = count
-    n_parts = F.get(F.from_json(F.lit(str((leaf_rows // settings.part_rows + 1).tolist())), "array<int>"), "leaf")
-    filed = index.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-    filed = filed.withColumn("part", F.pmod(F.hash("vec_id"), n_parts))
-
-    def visit(routed: DataFrame, leaves: Column) -> DataFrame:
-        visits = routed.select("vec_id", "embedding", "floor", F.explode(leaves).alias("leaf"))
-        return _rank_in_leaves(filed, visits.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))), k)
-
-    # The first few leaves give each query a score to beat, so that the many others return hardly any rows.
     n_probes = _calibrate(forest.value, index, queries, k, settings)
-    n_first = math.isqrt(n_probes)
     routes = _route(forest, leaf_rows, n_probes, min_rows=settings.n_trees * (k + 1))
     routed = materialize(queries.distinct().withColumn("leaves", routes), "vector-queries")
-    first_hits = visit(routed.withColumn("floor", F.lit(None).cast("double")), F.slice("leaves", 1, n_first))
-    first = materialize(_top(first_hits, k), "vector-hits")
-    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-    later = visit(routed.join(floors, "vec_id", "left"), F.slice("leaves", n_first + 1, F.size("leaves")))
-    return _top(first.drop("rank").union(later), k)
+
+    for leaves in forest.value.leaf_ranges:
+        n_parts = leaf_rows[leaves] // settings.part_rows + 1
+        hits = _search_tree(index, _with_floors(routed, best, k), leaves, n_parts.tolist(), k)
+        best = materialize(_top(best.drop("rank").union(hits), k), "vector-hits")
+    return best
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
@@ -169,6 +170,25 @@ def _route(forest: Broadcast, leaf_rows: np.ndarray, n_probes: int, min_rows: in
     return route("embedding")
 
 
+def _with_floors(routed: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Each query with the score of its `k`-th row so far as its `floor`, which is null while it has fewer rows."""
+    floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    return routed.join(floors, "vec_id", "left")
+
+
+def _search_tree(index: DataFrame, queries: DataFrame, leaves: range, n_parts: list[int], k: int) -> DataFrame:
+    """The hits in the `leaves` of one tree. A row goes to one of its leaf's `n_parts`, and a query to all of them."""
+
+    def per_leaf(table: DataFrame) -> DataFrame:
+        own = F.filter("leaves", lambda leaf: leaf.between(leaves[0], leaves[-1]))
+        return table.withColumn("leaf", F.explode(own)).drop("leaves")
+
+    parts = F.get(F.from_json(F.lit(str(n_parts)), "array<int>"), F.col("leaf") - leaves.start)
+    filed = per_leaf(index).withColumn("part", F.pmod(F.hash("vec_id"), parts))
+    visits = per_leaf(queries).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _rank_in_leaves(filed, visits, k)
+
+
 def _rank_in_leaves(filed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     """Each part of a leaf arrives before its queries and stays in memory, while any number of those stream past."""
 
@@ -232,7 +252,8 @@ def _best_hits(
 def _top(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        hits.groupBy("query_id", "vec_id")
+        hits.repartition("query_id")
+        .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
