@@ -17,21 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.errors import require_columns
+from patronage.errors import InvalidSettingsError, require_columns
 from patronage.llm.execution import map_texts, prepare_workers
 from patronage.llm.pieces import PieceVocabulary
 from patronage.llm.pretokens import PretokenCache, id_lists, read_vocabulary
 
 REMEMBERED_PAIRS = 2**18
 
+_PROBE_PIECES = 1_000
+
 
 def encode_documents(docs: DataFrame, model_path: str, add_end: bool = True, round_trip: bool = False) -> DataFrame:
     """`doc_id` and the `token_ids` that the SentencePiece library gives each text, with the end id if asked.
 
     `round_trip` adds `decoded`, the text of those ids, in the same pass. The model must be of merge type, with byte
-    fallback and without user-defined symbols. A null or empty text has only the end id and decodes to the empty text.
-    Of equally ranked merges the leftmost goes first. Rows are independent: null ids and repeated rows pass through,
-    and nothing is shuffled.
+    fallback and without user-defined symbols: each worker first compares a probe text with the library, and stops the
+    job if the ids differ. A null or empty text has only the end id and decodes to the empty text. Of equally ranked
+    merges the leftmost goes first. Rows are independent: null ids and repeated rows pass through, and nothing is
+    shuffled.
     """
     model = read_vocabulary(model_path)
 
@@ -66,6 +69,7 @@ class BacktrackingEncoder:
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
         reachable = {piece for piece in scores if len(piece) > 1 and self.merge(piece) == [piece]}
+        self.unreachable = [piece for piece in scores if len(piece) > 1 and piece not in reachable]
         self._matcher = ahocorasick.Automaton()
         self._next_shorter = {}
         for piece in reachable:
@@ -125,4 +129,9 @@ def _load_cache(model: bytes) -> PretokenCache:
     def encode(pretoken: str) -> bytes:
         return b"".join([packed.get(piece) or byte_fallback(piece) for piece in encoder.split(pretoken)])
 
+    # Run together, pieces can be split in many ways, which tells merging from any other rule.
+    pieces = list(vocabulary.ids)
+    probe = "".join([*pieces[:: len(pieces) // _PROBE_PIECES + 1], *encoder.unreachable])
+    if encode(*vocabulary.normalize([probe])) != array("i", vocabulary.processor.encode(probe)).tobytes():
+        raise InvalidSettingsError("The SentencePiece model must be of merge type and have no user-defined symbols")
     return PretokenCache(lambda pretokens: map(encode, pretokens), np.int32, vocabulary.glue())
