@@ -1,14 +1,16 @@
-"""Trie-shared token counts against a plain Viterbi search over each whole text."""
+"""Trie-shared token counts against a plain Viterbi search over each whole text, and against SentencePiece."""
 
 import math
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from patronage.llm import queries
 from patronage.llm.pieces import PieceVocabulary
 from patronage.llm.pretokens import read_vocabulary
 from patronage.llm.token_counts import ForwardTrie, UnigramModel, count_tokens, zipf_log_probabilities
-from tests.llm.corpora import documents, odd_rows, plan_of
+from tests.llm.corpora import bag, documents, odd_rows, plan_of
+from tests.llm.piece_models import unigram_model
 
 
 def viterbi(text, scores):
@@ -41,6 +43,17 @@ def test_the_sample_documents(spark, sample_dir, sample_rows, piece_model):
     assert_counts(queries.unigram_token_counts(spark, sample_dir), sample_rows, piece_model)
 
 
+def test_counts_under_a_unigram_model_equal_those_of_the_library(spark, sample_rows, piece_model, tmp_path):
+    scores = zipf_log_probabilities(list(PieceVocabulary(read_vocabulary(piece_model)).ids))
+    # Whole numbers add up exactly in the library's single precision, and make for many ties.
+    model = unigram_model({piece: round(score) for piece, score in scores.items()})
+    (tmp_path / "unigram.model").write_bytes(model)
+    library, rows = SentencePieceProcessor(model_proto=model), [*odd_rows(), *sample_rows]
+
+    counted = count_tokens(documents(spark, rows), str(tmp_path / "unigram.model")).select("doc_id", "n_tokens")
+    assert bag(counted) == bag((doc_id, len(library.encode(text or ""))) for doc_id, text, _ in rows)
+
+
 def test_an_empty_table(spark, piece_model):
     assert count_tokens(documents(spark, []), piece_model).collect() == []
 
