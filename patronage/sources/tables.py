@@ -88,10 +88,15 @@ def stream_table(spark: SparkSession, location: str, spec: TableSpec, max_files_
 def write_table(
     df: DataFrame, folder: str, name: str, file_format: str = "parquet", replace: bool = True
 ) -> DataFrame:
-    """Write `df` as the table `name` in `folder` and return it as stored. The rest of `folder` is left alone."""
+    """Write `df` as the table `name` in `folder` and return it as stored. The rest of `folder` is left alone.
+
+    Raises `InvalidSettingsError` if `df` reads the table that it would replace, which Spark would delete unread.
+    """
     if file_format not in FILE_FORMATS:
         raise InvalidSettingsError(f"The file format must be one of {', '.join(FILE_FORMATS)}")
     path = table_path(folder, name, file_format)
+    if replace and _reads_from(df, path):
+        raise InvalidSettingsError(f"{path} is both input and output. Choose another output folder.")
     options = {**_CSV_DIALECT, "multiLine": "true"} if file_format == "csv" else {}
     df.write.mode("overwrite" if replace else "error").options(**options).format(file_format).save(path)
     return df.sparkSession.read.schema(df.schema).options(**options).format(file_format).load(path)
@@ -119,6 +124,13 @@ def csv_options(spec: TableSpec) -> dict[str, str]:
     }
 
 
+def _reads_from(df: DataFrame, location: str) -> bool:
+    if not files.exists(df.sparkSession, location):
+        return False
+    prefix = files.qualified(df.sparkSession, location) + "/"
+    return any(f"{unquote(uri)}/".replace(":///", ":/", 1).startswith(prefix) for uri in df.inputFiles())
+
+
 def _catalog_name(spark: SparkSession, location: str) -> str:
     name = location.removeprefix(CATALOG_PREFIX)
     if not spark.catalog.tableExists(name):
