@@ -9,13 +9,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from patronage.errors import InvalidSettingsError, MissingInputError
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 64 * 2**20
 
-_BYTES_PER_ENTRY = 128
+_ENTRY = pa.schema({"pretoken": pa.large_string(), "tag": pa.int32(), "numbers": pa.large_binary()})
+_N_TAGS = 2**21
+_BYTE_TAGS = np.random.default_rng(0).integers(_N_TAGS, size=(16, 256), dtype=np.int32)
+_MAX_CHUNKS = 256
 
 
 def tokenizer_path(name: str) -> str:
@@ -45,18 +49,20 @@ class PretokenCache:
         self._compute = compute
         self._dtype = np.dtype(dtype)
         self._max_bytes = max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._known = _ENTRY.empty_table()  # A dict would take four times the memory per entry.
         # Indexed by the two bytes before a gap. A look-alike among longer characters only saves a cut.
         self._ends_in_glue = np.zeros((256, 256), bool)
         for encoded in map(str.encode, glue):
             self._ends_in_glue[encoded[-2] if len(encoded) > 1 else slice(None), encoded[-1]] = True
 
+    @property
+    def n_bytes(self) -> int:
+        return self._known.nbytes
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         pretokens, text_bounds = self._cut(texts)
         coded = pretokens.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, content = pa.array(self._look_up(distinct), pa.large_binary()).take(coded.indices).buffers()
+        _, offsets, content = self._look_up(coded.dictionary).take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[text_bounds] // self._dtype.itemsize
         return np.split(np.frombuffer(content, self._dtype, bounds[-1]), bounds[1:])[:-1]
 
@@ -73,24 +79,39 @@ class PretokenCache:
         pretokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return pretokens, np.searchsorted(cuts, starts)
 
-    def _look_up(self, distinct: list[str]) -> list[bytes]:
-        values = list(map(self._known.get, distinct))
-        missing = [index for index, value in enumerate(values) if value is None]
-        new = [distinct[index] for index in missing]
-        computed = list(self._compute(new))
-        for index, value in zip(missing, computed, strict=True):
-            values[index] = value
-        self._known.update(zip(new, computed, strict=True))
-        self._bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, computed))
-        if self._bytes > self._max_bytes:
-            # Frequent pre-tokens turn up early, so the newest entries are the ones to forget.
-            while self._bytes > self._max_bytes * 3 // 4:
-                pretoken, value = self._known.popitem()
-                self._bytes -= _BYTES_PER_ENTRY + len(pretoken) + len(value)
-        return values
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed numbers of each pre-token. Tags rule out most known entries before any text is compared."""
+        tags = _tags(distinct)
+        is_wanted = np.zeros(_N_TAGS, bool)
+        is_wanted[tags] = True
+        candidates = self._known.filter(is_wanted[self._known["tag"].to_numpy()])
+        places = pc.index_in(distinct, candidates["pretoken"]).fill_null(-1).to_numpy()
+
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        computed = pa.array(list(self._compute(new.to_numpy(zero_copy_only=False).tolist())), pa.large_binary())
+        self._remember(pa.table([new, tags[is_new], computed], schema=_ENTRY))
+        numbers = pa.concat_arrays([computed, *candidates["numbers"].chunks])
+        return numbers.take(np.where(is_new, is_new.cumsum() - 1, len(new) + places))
+
+    def _remember(self, entries: pa.Table) -> None:
+        known = pa.concat_tables([self._known, entries])
+        # Frequent pre-tokens turn up early, so the newest entries are the ones to forget.
+        while len(known) and known.nbytes > self._max_bytes:
+            known = known.slice(0, len(known) * 3 // 4)
+        self._known = known.combine_chunks() if known["pretoken"].num_chunks > _MAX_CHUNKS else known
 
 
 def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
     """One Arrow list of 32-bit ids per array."""
     bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int32), *ids], dtype=np.int32))
+
+
+def _tags(pretokens: pa.Array) -> np.ndarray:
+    """A small hash of each pre-token: the sum of one random number per byte and position."""
+    _, offsets, content = pretokens.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(pretokens) + 1)
+    positions = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+    byte_tags = _BYTE_TAGS[positions % len(_BYTE_TAGS), np.frombuffer(content, np.uint8, bounds[-1])]
+    return np.add.reduceat(byte_tags, bounds[:-1], dtype=np.int32) % _N_TAGS

@@ -105,6 +105,16 @@ def test_the_cache_computes_a_pretoken_once_and_forgetting_changes_nothing():
     assert [values.tolist() for values in cache(["", ""])] == [[], []]
 
 
+@pytest.mark.parametrize("max_bytes", [300, 10**6])
+def test_the_cache_keeps_its_budget_and_its_answers_over_many_batches(max_bytes):
+    cache = PretokenCache(lambda pretokens: map(str.encode, pretokens), np.uint8, " ", max_bytes)
+    rng = np.random.default_rng(0)
+    for n_words in rng.integers(0, 40, 600):
+        texts = ["", " ".join(f"wörd{number}" for number in rng.integers(0, 3_000, n_words)), "x" * 10 * n_words]
+        assert [values.tobytes().decode() for values in cache(texts)] == texts
+        assert cache.n_bytes <= max_bytes
+
+
 @pytest.mark.parametrize("kind", ["unigram", "user-defined symbol"])
 def test_a_model_that_merging_would_misread_stops_the_job(spark, piece_model, tmp_path, kind):
     model = Path(piece_model).read_bytes()
