@@ -109,6 +109,9 @@ def write_token_files(
     The ids are those of the tokenizers library with `add_special_tokens=False`. A null or empty text has only the end
     id. Rows without an id come last, rows that share one are ordered by a hash of their text, and repeated rows are
     all written. Texts are shuffled once, before they grow into ids. Existing token files are never replaced.
+
+    Raises `InvalidSettingsError` for a tokenizer that cannot be applied word by word: one that is not byte-level, or
+    that has a normalizer, a prefix space, or added tokens that hold or strip white space.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -166,6 +169,9 @@ def _require_byte_level(definition: dict) -> None:
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not is_plain or splitter.get("add_prefix_space") or definition.get("normalizer"):
         raise InvalidSettingsError("The tokenizer must be byte-level, without a normalizer or a prefix space")
+    for added in definition.get("added_tokens") or []:
+        if added["lstrip"] or added["rstrip"] or any(map(str.isspace, added["content"])):
+            raise InvalidSettingsError(f"The added token {added['content']!r} must not hold or strip white space")
 
 
 @lru_cache(maxsize=1)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from patronage.errors import InvalidSettingsError, MissingInputError
 from patronage.llm import queries
@@ -97,3 +97,24 @@ def test_an_empty_table_gives_empty_files_that_are_never_replaced(spark, tokeniz
 def test_a_tokenizer_of_another_kind_is_refused(spark, tmp_path):
     with pytest.raises(InvalidSettingsError, match="byte-level"):
         write_token_files(documents(spark, []), str(tmp_path), tokenizer_path("word_bpe_49k.json"), END)
+
+
+def with_added_token(tokenizer, added, folder):
+    library = Tokenizer.from_file(tokenizer)
+    library.add_tokens([added])
+    library.save(path := str(folder / "tokenizer.json"))
+    return library, path
+
+
+@pytest.mark.parametrize("added", [AddedToken("<mask>", lstrip=True), AddedToken("<mask>", rstrip=True), "new york"])
+def test_an_added_token_that_reaches_over_white_space_is_refused(spark, tokenizer, tmp_path, added):
+    _, path = with_added_token(tokenizer, added, tmp_path)
+    with pytest.raises(InvalidSettingsError, match="white space"):
+        write_token_files(documents(spark, []), str(tmp_path), path, END)
+
+
+def test_another_added_token_is_encoded_as_by_the_library(spark, tokenizer, tmp_path):
+    library, path = with_added_token(tokenizer, "<mäsk>", tmp_path)
+    text = "one <mäsk> two  three<mäsk>x\n<mäsk> two one"
+    stored = write_token_files(documents(spark, [(1, text, "web")]), str(tmp_path), path, END)
+    assert stored.documents().first().token_ids == [*library.encode(text, add_special_tokens=False).ids, END]
