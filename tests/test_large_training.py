@@ -8,8 +8,8 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from patronage.models import comparison, splits, training_rows
-from patronage.models.cells import WEIGHT, with_ranges
+from patronage.models import comparison, splits, training_rows, tuning
+from patronage.models.cells import WEIGHT, Cells, with_ranges
 from patronage.models.learners import BoostedTrees, RandomForest
 from patronage.models.training_rows import TrainingRows
 
@@ -97,3 +97,24 @@ def test_comparison_merges_the_rows_of_all_six_boosted_fits(split, as_large):
     assert verdict.mae == pytest.approx((alone.predicted_clv - alone.clv).abs().mean(), rel=1e-9)
     assert [n_cells <= MOST_CELLS for n_cells, _ in visited] == [True] * 6
     assert max(weight for _, weight in visited) == verdict.n_train
+
+
+def test_tuning_merges_each_fold_once_per_seed_and_finds_the_same_scores(spark, split, as_large, monkeypatch):
+    configs = spark.range(3).selectExpr(
+        "id AS config_id", "2 AS n_estimators", "int(id + 1) AS max_depth", "0.5D AS learning_rate",
+        "if(id = 0, 7, 42) AS random_state",
+    )
+
+    def scores():
+        trials = tuning.tune(split, configs, inputs=["spend"]).trials
+        return [row.cv_r2_mean for row in trials.orderBy("config_id").collect()]
+
+    def recorded(*arguments):
+        seeds.append(arguments[-1])
+        return merge(*arguments)
+
+    expected, seeds, merge = scores(), [], Cells.of
+    as_large()
+    monkeypatch.setattr(Cells, "of", recorded)
+    assert scores() == pytest.approx(expected, rel=1e-9)
+    assert sorted(seeds) == [7] * 5 + [42] * 5
