@@ -12,6 +12,7 @@ from patronage.models import comparison, splits, training_rows, tuning
 from patronage.models.cells import WEIGHT, Cells, with_ranges
 from patronage.models.learners import BoostedTrees, RandomForest
 from patronage.models.training_rows import TrainingRows
+from patronage.models.value_model import ValueModel
 
 INPUTS = ["spend", "orders", "fixed"]
 BOOSTED = BoostedTrees(n_trees=3, max_depth=3, max_bins=8)
@@ -118,3 +119,15 @@ def test_tuning_merges_each_fold_once_per_seed_and_finds_the_same_scores(spark,
     monkeypatch.setattr(Cells, "of", recorded)
     assert scores() == pytest.approx(expected, rel=1e-9)
     assert sorted(seeds) == [7] * 5 + [42] * 5
+
+
+def test_a_saved_model_of_merged_rows_scores_rows_without_ids_the_same(spark, split, as_large, tmp_path):
+    spend = F.when(F.col("customer_id") % 9 > 0, F.col("spend")).alias("spend")
+    export = split.select(F.col("customer_id").alias("byte_offset"), "fixed", "orders", spend)
+    expected = ValueModel.fit(split, INPUTS, BOOSTED).score(export).orderBy("byte_offset").toPandas()
+    visited = as_large()
+    ValueModel.fit(split, INPUTS, BOOSTED).save(spark, str(tmp_path))
+    found = ValueModel.load(spark, str(tmp_path)).score(export).orderBy("byte_offset").toPandas()
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
+    ((n_cells, weight),) = visited
+    assert n_cells <= MOST_CELLS and weight == 20_000
