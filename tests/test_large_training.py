@@ -131,3 +131,11 @@ def test_a_saved_model_of_merged_rows_scores_rows_without_ids_the_same(spark, sp
     np.testing.assert_allclose(found, expected, rtol=1e-9)
     ((n_cells, weight),) = visited
     assert n_cells <= MOST_CELLS and weight == 20_000
+
+
+def test_merged_rows_give_the_same_importances(split, as_large):
+    expected = BOOSTED.fit(split, INPUTS).importances()
+    visited = as_large()
+    assert BOOSTED.fit(split, INPUTS).importances() == pytest.approx(expected, rel=1e-9)
+    ((n_cells, weight),) = visited
+    assert n_cells <= MOST_CELLS and weight == 20_000
