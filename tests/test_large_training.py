@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.models import comparison, splits, training_rows, tuning
 from patronage.models.cells import WEIGHT, Cells, with_ranges
+from patronage.models.intervals import with_intervals
 from patronage.models.learners import BoostedTrees, RandomForest
 from patronage.models.training_rows import TrainingRows
 from patronage.models.value_model import ValueModel
@@ -139,3 +140,14 @@ def test_merged_rows_give_the_same_importances(split, as_large):
     assert BOOSTED.fit(split, INPUTS).importances() == pytest.approx(expected, rel=1e-9)
     ((n_cells, weight),) = visited
     assert n_cells <= MOST_CELLS and weight == 20_000
+
+
+def test_merged_rows_give_the_same_intervals(split, as_large):
+    def bounds():
+        return with_intervals(split, BOOSTED, inputs=INPUTS).orderBy("customer_id").toPandas().astype(float)
+
+    expected = bounds()
+    visited = as_large()
+    np.testing.assert_allclose(bounds(), expected, rtol=1e-9)
+    ((n_cells, weight),) = visited
+    assert n_cells <= MOST_CELLS and weight == split.where("fold_no > 1").count()
