@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -47,6 +48,33 @@ def as_large(monkeypatch):
     return switch
 
 
+@pytest.fixture
+def histogram_sizes(monkeypatch):
+    """The megabytes of histograms that each forest may fill in one pass."""
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def noted_fit(forest, rows):
+        sizes.append(forest.getMaxMemoryInMB())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noted_fit)
+    return sizes
+
+
+def timed(step, spans):
+    def run(*arguments):
+        start = time.monotonic()
+        outcome = step(*arguments)
+        spans.append((start, time.monotonic()))
+        return outcome
+
+    return run
+
+
+def overlap(spans):
+    return any(start < end for (_, end), (start, _) in pairwise(sorted(spans)))
+
+
 def predictions(model, rows):
     return model.predict(rows).toPandas().sort_values("customer_id").predicted_clv.to_numpy()
 
@@ -162,3 +190,20 @@ def test_merged_rows_give_the_same_predictions_and_columns(split, as_large):
     assert model.predict(split).columns == [*split.columns, "predicted_clv"]
     ((n_cells, weight),) = visited
     assert n_cells <= 5 * (32 + 1) and weight == splits.training_rows(split).count()
+
+
+def test_a_large_forest_fills_few_histograms_at_a_time_and_predicts_the_same(split, as_large, histogram_sizes):
+    forest = RandomForest(n_trees=40)
+    expected = predictions(forest.fit(split, INPUTS), split)
+    as_large()
+    np.testing.assert_allclose(predictions(forest.fit(split, INPUTS), split), expected, rtol=1e-9)
+    assert histogram_sizes == [256, 12]
+
+
+def test_large_folds_are_merged_one_at_a_time(spark, split, as_large, monkeypatch):
+    spans = []
+    as_large()
+    monkeypatch.setattr(Cells, "of", timed(Cells.of, spans))
+    training = TrainingRows.of(splits.training_rows(split), ["clv", "orders"], spark.sparkContext.defaultParallelism)
+    comparison.cross_validate(training, {"boosted": replace(BOOSTED, n_trees=1)}, ["orders"])
+    assert len(spans) == splits.N_FOLDS and not overlap(spans)
