@@ -12,17 +12,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.hashing import uniform_draw
-from patronage.models.training_rows import BOOSTING_BREAK_EVEN_ROWS, TrainingRows, balanced_tasks
+from patronage.models.training_rows import BOOSTING_BREAK_EVEN_ROWS, ROWS_PER_LARGE_TASK, TrainingRows, balanced_tasks
 from patronage.session import checkpoint, run_concurrently
 from patronage.settings import MAX_TREE_DEPTH
 
+VECTOR = "_inputs"
 WEIGHT = "_n_rows"
 
 Edges = Sequence[Sequence[float]]
@@ -30,7 +31,7 @@ Edges = Sequence[Sequence[float]]
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: the number of its range under each input's name, its mean label and its `WEIGHT`."""
+    """Per cell: the `VECTOR` of its range numbers, its mean label and its `WEIGHT`."""
 
     table: DataFrame
     n_cells: int
@@ -49,9 +50,10 @@ class Cells:
         finally:
             rows.unpersist()
         n_cells = merged.count()
-        n_tasks = training.n_tasks or _whole_waves(n_cells, spark.sparkContext.defaultParallelism)
-        laid_out = merged.repartition(n_tasks, *inputs)
-        return cls(checkpoint(laid_out.sortWithinPartitions(*inputs)), n_cells, edges)
+        n_tasks = training.n_tasks or boosting_tasks(n_cells, spark.sparkContext.defaultParallelism)
+        laid_out = merged.repartition(n_tasks, *inputs).sortWithinPartitions(*inputs)
+        assembled = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(laid_out)
+        return cls(checkpoint(assembled.select(VECTOR, label, WEIGHT)), n_cells, edges)
 
     @property
     def max_bins(self) -> int:
@@ -79,7 +81,10 @@ def _edges(rows: DataFrame, name: str, max_bins: int, seed: int) -> list[float]:
     return sorted({float(edge) for edge in re.findall(r"<= (\S+)\)", tree.toDebugString)}) or [0.0]
 
 
-def _whole_waves(n_cells: int, n_cores: int) -> int:
-    """Tasks that leave no core waiting for a last few. Nothing is drawn per cell, so they may follow the cluster."""
-    wanted = balanced_tasks(n_cells, BOOSTING_BREAK_EVEN_ROWS)
-    return wanted // n_cores * n_cores or wanted
+def boosting_tasks(n_cells: int, n_cores: int) -> int:
+    """Tasks that all run at once, unless they would be too large: each level of each tree waits for every wave.
+
+    Nothing is drawn per cell, so they may follow the cluster.
+    """
+    at_once = min(n_cores, 2 * balanced_tasks(n_cells, BOOSTING_BREAK_EVEN_ROWS))
+    return at_once * math.ceil(n_cells / (at_once * ROWS_PER_LARGE_TASK))

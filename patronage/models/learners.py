@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import EmptyInputError
-from patronage.models.cells import WEIGHT, Cells, Edges, with_ranges
+from patronage.models.cells import VECTOR, WEIGHT, Cells, Edges, with_ranges
 from patronage.models.training_rows import BOOSTING_BREAK_EVEN_ROWS, FOREST_BREAK_EVEN_ROWS, TrainingRows
 from patronage.operators.moments import Scale, correlations, fit_scales
 from patronage.settings import DEFAULTS, RunSettings
 
 PREDICTION = "predicted_clv"
 
-_VECTOR = "_inputs"
 _NOTHING_TO_LEARN = "There are no usable customers to learn from"
 
 # Each row adds to a histogram of every tree in a pass. With few at a time, they stay in the processor's cache.
@@ -69,7 +68,7 @@ class TreeModel:
     def predict(self, df: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the prediction to rows whose inputs are finite. `ValueModel` scores any row."""
         predicted = self.ensemble.transform(_assemble(df, self.inputs, self.edges))
-        return predicted.drop(_VECTOR).withColumnRenamed(self.ensemble.getPredictionCol(), output)
+        return predicted.drop(VECTOR).withColumnRenamed(self.ensemble.getPredictionCol(), output)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the reduction in squared error."""
@@ -126,7 +125,7 @@ class RandomForest:
 
     def fit(self, rows: DataFrame | TrainingRows, inputs: Sequence[str], label: str = "clv") -> TreeModel:
         forest = RandomForestRegressor(
-            featuresCol=_VECTOR,
+            featuresCol=VECTOR,
             labelCol=label,
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
@@ -179,7 +178,7 @@ class BoostedTrees:
 
     def fit(self, rows: DataFrame | TrainingRows, inputs: Sequence[str], label: str = "clv") -> TreeModel:
         boosting = GBTRegressor(
-            featuresCol=_VECTOR,
+            featuresCol=VECTOR,
             labelCol=label,
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
@@ -198,7 +197,7 @@ class BoostedTrees:
         merging = (tuple(inputs), label, self.max_bins, self.seed)
         cells = training.once(merging, lambda: _merge(training, *merging))
         boosting.setParams(weightCol=WEIGHT, maxBins=cells.max_bins)
-        return TreeModel(boosting.fit(_assemble(cells.table, inputs)), tuple(inputs), cells.edges)
+        return TreeModel(boosting.fit(cells.table), tuple(inputs), cells.edges)
 
 
 Learner = LeastSquares | RandomForest | BoostedTrees
@@ -206,7 +205,7 @@ Learner = LeastSquares | RandomForest | BoostedTrees
 
 def _assemble(df: DataFrame, inputs: Sequence[str], edges: Edges | None = None) -> DataFrame:
     if edges is None:
-        return VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR).transform(df)
+        return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(df)
     ranged, ranges = with_ranges(df, inputs, edges)
     return _assemble(ranged, ranges).drop(*ranges)
 

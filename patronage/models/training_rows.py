@@ -20,7 +20,7 @@ BOOSTING_BREAK_EVEN_ROWS = 10_000
 # From here on, visiting the rows takes a fit longer than starting its jobs does.
 LARGE_TABLE_ROWS = 250_000
 
-_ROWS_PER_LARGE_TASK = 2_000_000
+ROWS_PER_LARGE_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -85,4 +85,4 @@ def balanced_tasks(n_rows: int, break_even_rows: int) -> int:
     Their number grows with the square root of the work, until the size of a task sets the limit. It is a power of two,
     which fills the cores evenly.
     """
-    return 2 ** round(math.log2(max(1, math.sqrt(n_rows / break_even_rows), n_rows / _ROWS_PER_LARGE_TASK)))
+    return 2 ** round(math.log2(max(1, math.sqrt(n_rows / break_even_rows), n_rows / ROWS_PER_LARGE_TASK)))

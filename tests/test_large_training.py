@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from patronage.models import comparison, splits, training_rows, tuning
-from patronage.models.cells import WEIGHT, Cells, with_ranges
+from patronage.models import cells, comparison, splits, training_rows, tuning
+from patronage.models.cells import WEIGHT, Cells, boosting_tasks, with_ranges
 from patronage.models.intervals import with_intervals
 from patronage.models.learners import BoostedTrees, RandomForest
 from patronage.models.training_rows import TrainingRows
@@ -207,3 +207,18 @@ def test_large_folds_are_merged_one_at_a_time(spark, split, as_large, monkeypatc
     training = TrainingRows.of(splits.training_rows(split), ["clv", "orders"], spark.sparkContext.defaultParallelism)
     comparison.cross_validate(training, {"boosted": replace(BOOSTED, n_trees=1)}, ["orders"])
     assert len(spans) == splits.N_FOLDS and not overlap(spans)
+
+
+@pytest.mark.parametrize(
+    ("n_cells", "n_cores", "n_tasks"),
+    [(200_000, 8, 8), (1_000_000, 12, 12), (6_000_000, 12, 12), (30_000_000, 12, 24), (2_000_000, 1_000, 32)],
+)
+def test_boosting_takes_one_wave_of_tasks_of_bounded_size(n_cells, n_cores, n_tasks):
+    assert boosting_tasks(n_cells, n_cores) == n_tasks
+
+
+def test_many_cells_are_laid_out_in_one_task_per_core(spark, split, monkeypatch):
+    monkeypatch.setattr(cells, "BOOSTING_BREAK_EVEN_ROWS", 1e-4)
+    merged = Cells.of(TrainingRows.of(split, ["clv", *INPUTS]), INPUTS, "clv", 8, 42).table
+    assert merged.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert merged.agg(F.sum(WEIGHT)).first()[0] == 20_000
