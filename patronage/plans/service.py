@@ -1,7 +1,7 @@
 """Jobs around the model in service: score CSV exports with it, and replace it when a new one is better."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,19 +75,26 @@ def retrain_and_promote(
     settings: RunSettings = DEFAULTS,
     as_of: datetime | None = None,
     date_formats: Sequence[str] = DATE_FORMATS,
+    wait_for_earlier_run: Callable[[], object] | None = None,
 ) -> JobResult:
     """Train a challenger, put it into service if its squared error on held-out customers is smaller, and rescore all.
 
     Only lines up to `as_of` count, which is in UTC unless it has a zone. The hold-out hashes the customer id, so no run
     with the same settings has learned from those customers. Every model gets a folder of its own in `store`, and one
     commit records the decision and switches models: a stopped run leaves the earlier one in service.
+
+    Training needs nothing from the store, so it may overlap with an earlier run. `wait_for_earlier_run` is then called
+    before the store is read, and must return only when that run has ended, or raise if it has failed.
     """
     kept = cleaning.clean_lines(read_table(spark, lines, INVOICE_LINES), date_formats)
     if as_of is not None:
         kept = kept.where(F.col("invoice_date") <= as_of.replace(tzinfo=as_of.tzinfo or timezone.utc))
     customers = splits.with_split(features.training_table(kept), settings)
+    trained = _train_challenger(customers, store, settings)
+    if wait_for_earlier_run is not None:
+        wait_for_earlier_run()
     history = decisions(spark, store)
-    names = {"incumbent": history.note(), "challenger": _train_challenger(customers, store, settings)}
+    names = {"incumbent": history.note(), "challenger": trained}
     for role, name in names.items():
         if name is None:
             customers = customers.withColumn(f"{role}_clv", double(None))

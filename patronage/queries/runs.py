@@ -1,6 +1,7 @@
 """Whole runs, from raw invoice lines to tiered new customers."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from patronage.plans.report import JobResult
 from patronage.plans.service import retrain_and_promote, score_exports
 from patronage.plans.staged import StagedRun
 from patronage.queries.inputs import kept_lines, location, saved_model
-from patronage.session import fresh_folder
+from patronage.session import fresh_folder, in_background
 from patronage.settings import DEFAULTS, RunSettings
 from patronage.sources.schemas import INVOICE_FILES, INVOICE_LINES, SCORING_INPUT, TIER_PLAYBOOK
 
@@ -44,8 +45,9 @@ def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, store = location(data_dir, INVOICE_LINES), fresh_folder(spark, "model_store")
     (latest,) = kept_lines(spark, data_dir).agg(utc_text(F.max("invoice_date"))).first()
     earlier = latest and datetime.fromisoformat(latest) - timedelta(days=HORIZON_DAYS)
-    retrain_and_promote(spark, lines, store, fresh_folder(spark, "first_scores"), as_of=earlier)
-    return retrain_and_promote(spark, lines, store, fresh_folder(spark, "second_scores")).table
+    retrain = partial(retrain_and_promote, spark, lines, store)
+    with in_background(spark, partial(retrain, fresh_folder(spark, "first_scores"), as_of=earlier)) as first_run:
+        return retrain(fresh_folder(spark, "second_scores"), wait_for_earlier_run=first_run.result).table
 
 
 def _end_to_end(spark: SparkSession, data_dir: str, settings: RunSettings) -> JobResult:

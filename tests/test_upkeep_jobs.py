@@ -1,6 +1,8 @@
 """Replaying quarantined lines, treating inputs, choosing segments, scoring exports and retraining."""
 
 import json
+import threading
+from dataclasses import replace
 from datetime import datetime
 from math import inf, nan
 
@@ -9,9 +11,11 @@ import pandas as pd
 import pytest
 
 from patronage.errors import MissingColumnsError, MissingInputError
+from patronage.models.learners import BoostedTrees
 from patronage.models.treatment import Treatment
 from patronage.plans import modelling, replay, segmentation, service
 from patronage.queries.lines import FURTHER_DATE_FORMATS
+from patronage.queries.runs import retrain_and_promote_job
 from patronage.settings import RunSettings
 from patronage.sources.schemas import CUSTOMER_METRICS, INVOICE_FILES, INVOICE_LINES, SCORING_INPUT
 from patronage.sources.tables import table_path
@@ -145,3 +149,37 @@ def test_only_a_better_model_goes_into_service(spark, learnable_dir, tmp_path, m
     tested = equal[equal.is_test]
     (incumbent, _) = json.loads((tmp_path / "retrain_report.json").read_text())["decision"]
     assert incumbent["mae"] == pytest.approx((tested.incumbent_clv - tested.clv).abs().mean())
+
+
+def test_two_runs_train_together_and_decide_in_order(spark, learnable_dir, tmp_path, monkeypatch):
+    both_training, fit, retrain, cutoffs = threading.Barrier(2), BoostedTrees.fit, service.retrain_and_promote, []
+
+    def fit_together(learner, *arguments):
+        both_training.wait(timeout=120)
+        return fit(replace(learner, n_trees=1, max_depth=2), *arguments)
+
+    def noted_retrain(*arguments, as_of=None, **options):
+        cutoffs.append(as_of)
+        return retrain(*arguments, as_of=as_of, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BoostedTrees, "fit", fit_together)
+        patch.setattr("patronage.queries.runs.retrain_and_promote", noted_retrain)
+        together = retrain_and_promote_job(spark, learnable_dir).orderBy("customer_id").toPandas()
+
+    lines, settings = table_path(learnable_dir, INVOICE_LINES.name), RunSettings(n_estimators=1, max_depth=2)
+    for as_of in sorted(cutoffs, key=lambda cutoff: cutoff is None):
+        in_turn = retrain(spark, lines, str(tmp_path / "store"), str(tmp_path), settings, as_of).table
+    assert together.incumbent_clv.notna().all()
+    pd.testing.assert_frame_equal(together, in_turn.orderBy("customer_id").toPandas(), rtol=1e-9)
+
+
+def test_nothing_is_promoted_after_an_earlier_run_that_failed(spark, learnable_dir, tmp_path):
+    def failed_run():
+        raise MissingInputError("The earlier run had no lines")
+
+    lines, models = table_path(learnable_dir, INVOICE_LINES.name), str(tmp_path / "store")
+    stump = RunSettings(n_estimators=1, max_depth=1)
+    with pytest.raises(MissingInputError, match="earlier run"):
+        service.retrain_and_promote(spark, lines, models, str(tmp_path), stump, wait_for_earlier_run=failed_run)
+    assert service.model_in_service(spark, models) is None
