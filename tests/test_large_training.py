@@ -232,3 +232,15 @@ def test_elimination_on_a_large_table_finds_the_same_importances(split, as_large
     assert found.dropped == expected.dropped == ["fixed"]
     assert found.importances == [pytest.approx(shares, rel=1e-9) for shares in expected.importances]
     assert histogram_sizes == [256, 256, 12, 12]
+
+
+def test_large_boosted_trees_do_not_share_the_cluster_with_the_forest(spark, split, as_large, monkeypatch):
+    spans, learners = [], {"forest": RandomForest(n_trees=2, max_depth=3), "boosted": BOOSTED}
+    training = TrainingRows.of(split, ["clv", *INPUTS], spark.sparkContext.defaultParallelism)
+    expected = comparison.fit_all(training, learners, INPUTS)
+    as_large()
+    for learner in (RandomForest, BoostedTrees):
+        monkeypatch.setattr(learner, "fit", timed(learner.fit, spans))
+    for name, model in comparison.fit_all(training, learners, INPUTS).items():
+        assert model.importances() == pytest.approx(expected[name].importances(), rel=1e-9)
+    assert len(spans) == 2 and not overlap(spans)
