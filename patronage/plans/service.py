@@ -49,7 +49,7 @@ def score_exports(
     landed = ingest_files(spark, deliveries, output, text_ids=True)
     digest = LineDigest.of(landed.table, date_formats)
     customers = with_target(features.with_derived_features(features.metrics_from_invoices(digest.invoices())))
-    predicted = checkpoint(value_model.predict(customers).select("customer_id", "clv", PREDICTION))
+    predicted = checkpoint(value_model.predict(customers, stored=True).select("customer_id", "clv", PREDICTION))
     tiered = tiers.with_tiers(predicted, thresholds=tiers.exact_thresholds(predicted, settings=settings))
     stored = write_table(tiered, output, "scored_customers")
     sections = {"rejections": cleaning.waterfall(digest.outcomes()), "tiers": tier_reports.distribution(stored)}
