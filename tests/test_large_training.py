@@ -244,3 +244,13 @@ def test_large_boosted_trees_do_not_share_the_cluster_with_the_forest(spark, spl
     for name, model in comparison.fit_all(training, learners, INPUTS).items():
         assert model.importances() == pytest.approx(expected[name].importances(), rel=1e-9)
     assert len(spans) == 2 and not overlap(spans)
+
+
+def test_the_inputs_of_a_very_large_table_are_cut_one_at_a_time_and_at_the_same_edges(split, monkeypatch):
+    spans, training = [], TrainingRows.of(split, ["clv", *INPUTS])
+    expected = Cells.of(training, INPUTS, "clv", 8, 42)
+    monkeypatch.setattr(cells, "ROWS_PER_LARGE_TASK", 50)
+    monkeypatch.setattr(cells, "_edges", timed(cells._edges, spans))
+    found = Cells.of(training, INPUTS, "clv", 8, 42)
+    assert (found.edges, found.n_cells) == (expected.edges, expected.n_cells)
+    assert len(spans) == len(INPUTS) and not overlap(spans)
