@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import EmptyInputError
@@ -24,10 +24,20 @@ def with_intervals(
     the value, so they are measured relative to the prediction: small customers get narrow intervals.
     """
     outside, _ = splits.fold(split, _CALIBRATION_FOLD)
-    predicted = learner.fit(outside, inputs).predict(split)
+    predicted = learner.fit(outside, inputs).predict(split, stored=True)
     predicted = checkpoint(predicted.select("customer_id", "is_test", "fold_no", "clv", PREDICTION))
     _, calibration = splits.fold(predicted, _CALIBRATION_FOLD)
+    calibration = calibration.select("clv", PREDICTION).persist()
+    try:
+        reach = _reach(calibration, coverage)
+    finally:
+        calibration.unpersist()
+    prediction = F.col(PREDICTION)
+    return predicted.drop("fold_no").withColumns({"lower_clv": prediction - reach, "upper_clv": prediction + reach})
 
+
+def _reach(calibration: DataFrame, coverage: float) -> Column:
+    """Half the width of a row's interval. Its two quantiles take several passes over `calibration`."""
     prediction = F.col(PREDICTION)
     error = F.abs(F.col("clv") - prediction)
     n, (typical_error,) = exact_quantiles(calibration, error, [0.5])
@@ -37,5 +47,4 @@ def with_intervals(
     # The k-th smallest of n errors bounds a further error with probability k / (n + 1).
     level = min(1.0, max(0.0, (coverage * (n + 1) - 1) / max(n - 1, 1)))
     (factor,) = exact_quantiles(calibration, error / expected_error, [level]).values
-    reach = expected_error * factor
-    return predicted.drop("fold_no").withColumns({"lower_clv": prediction - reach, "upper_clv": prediction + reach})
+    return expected_error * factor

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from patronage.models import cells, comparison, selection, splits, training_rows, tuning
+from patronage.models import cells, comparison, intervals, selection, splits, training_rows, tuning
 from patronage.models.cells import WEIGHT, Cells, boosting_tasks, with_ranges
 from patronage.models.intervals import with_intervals
 from patronage.models.learners import BoostedTrees, RandomForest
@@ -254,3 +254,14 @@ def test_the_inputs_of_a_very_large_table_are_cut_one_at_a_time_and_at_the_same_
     found = Cells.of(training, INPUTS, "clv", 8, 42)
     assert (found.edges, found.n_cells) == (expected.edges, expected.n_cells)
     assert len(spans) == len(INPUTS) and not overlap(spans)
+
+
+def test_intervals_pick_their_calibration_rows_in_one_pass(spark, split, monkeypatch):
+    visits, checkpoint = spark.sparkContext.accumulator(0), intervals.checkpoint
+
+    def counted(rows):
+        return spark.createDataFrame(checkpoint(rows).rdd.map(lambda row: visits.add(1) or row), rows.schema)
+
+    monkeypatch.setattr(intervals, "checkpoint", counted)
+    with_intervals(split, BOOSTED, inputs=INPUTS)
+    assert visits.value == 20_000
