@@ -73,14 +73,14 @@ def run_end_to_end(
     model_path = files.join(output, "model")
     model.save(spark, model_path)
 
-    predictions = checkpoint(model.score(to_score))
+    predictions = checkpoint(model.score(to_score, stored=True))
     thresholds = tiers.exact_thresholds(predictions, settings=settings)
     tiered = tiers.with_tiers(predictions, thresholds=thresholds)
     statistics, quality, outcome = run_concurrently(
         spark,
         [
             lambda: export_run(tiered, output, stamp),
-            lambda: _model_quality(model.predict(split)),
+            lambda: _model_quality(model.predict(split, stored=True)),
             lambda: _outcome(tiered),
         ],
     )
